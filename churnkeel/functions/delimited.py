@@ -2,7 +2,7 @@
 
 import re
 
-from churnkeel.functions.sql import literal
+from churnkeel.functions.sql import literal, one_of
 
 # The spellings of "no value" in delivered customer files.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -43,7 +43,7 @@ def sniff_delimiter(header: str) -> str:
 
 def has_value(field: str) -> str:
     """Whether a field exists and is no null token."""
-    return f"coalesce({field} NOT IN ({', '.join(map(literal, NULL_TOKENS))}), false)"
+    return f"coalesce(NOT {one_of(field, NULL_TOKENS)}, false)"
 
 
 def _finite(real: str) -> str:

@@ -1,8 +1,25 @@
 """The Yeo-Johnson power transform (Yeo and Johnson, Biometrika 2000)."""
 
+import math
+
 from churnkeel.functions.sql import literal
 
 
+def signed_log(value: str) -> str:
+    """sign(x) * ln(1 + |x|). It keeps order, and the transform depends on a value only through it."""
+    return f"(signum({value}) * log1p(abs({value})))"
+
+
+def signed_log_of(value: float) -> float:
+    return math.copysign(math.log1p(abs(value)), value)
+
+
+def yeo_johnson_of_log(log: str, power: str) -> str:
+    """The transform from a :func:`signed_log`, for a power that may differ from row to row."""
+    rate = f"({power} - IF({log} < 0, 2, 0))"
+    return f"IF({rate} = 0, {log}, expm1({rate} * {log}) / {rate})"
+
+
 def _half(magnitude: str, power: float) -> str:
     """((1 + m)^power - 1) / power, in a form that stays accurate for a power near 0."""
     if power == 0:

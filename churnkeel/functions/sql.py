@@ -53,6 +53,12 @@ def struct(items: Iterable[str]) -> str:
     return f"struct({', '.join(items)})"
 
 
+def one_of(value: str, options: Iterable[object]) -> str:
+    """Whether the value is among the options; false if there are none."""
+    listed = ", ".join(map(literal, options))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def total(terms: Iterable[str]) -> str:
     """The sum of the terms as a balanced tree, so that long sums do not nest deeply."""
     terms = list(terms)

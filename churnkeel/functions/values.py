@@ -11,6 +11,8 @@ from churnkeel.functions.sql import literal, quote
 REAL_TYPES = ("double", "float")
 WHOLE_TYPES = ("bigint", "int", "smallint", "tinyint")
 
+_TRAILING_ZEROS = r"(?<!\.)0+\z"
+
 
 def is_real(sql_type: str) -> bool:
     return sql_type in REAL_TYPES or sql_type.startswith("decimal")
@@ -39,19 +41,9 @@ def text_form(value: str, sql_type: str) -> str:
     if not is_real(sql_type):
         return f"string({value})"
     real = f"(double({value}) + 0D)"
-    brief = f"format_string('%.14E', {real})"
-    scientific = f"IF(double({brief}) = {real}, {brief}, string({real}))"
-    digits = "rtrim('0', translate(substring_index(s, 'E', 1), '-.', ''))"
-    point = "(int(substring_index(s, 'E', -1)) + 1)"
-    expanded = f"""concat(
-        IF(startswith(s, '-'), '-', ''),
-        IF({point} > 0, rpad({digits}, {point}, '0'), '0'), '.', repeat('0', -{point}),
-        coalesce(nullif(substr({digits}, greatest({point}, 0) + 1), ''), '0'))"""
-    return (
-        f"IF(abs({real}) BETWEEN 1E7D AND 1.7976931348623157E308D"
-        f" OR (abs({real}) < 1E-3D AND {real} <> 0),"
-        f" transform(array({scientific}), s -> {expanded})[0], string({real}))"
-    )
+    # A cast writes very large and very small numbers with an exponent; 340 places hold any double.
+    spelled_out = f"regexp_replace(format_string('%.340f', {real}), {literal(_TRAILING_ZEROS)}, '')"
+    return f"IF(abs({real}) >= 1E7 OR (abs({real}) < 1E-3 AND {real} <> 0), {spelled_out}, string({real}))"
 
 
 def parse_category(category: str, sql_type: str) -> str | int | float | None:

@@ -1,32 +1,21 @@
 """Jobs that judge the deployed model from its predictions."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.jobs.logs import RunLog, ScoringRunLog, SegmentMetricsLog, long_figures
-from churnkeel.jobs.outputs import chart_points, publish_by
+from churnkeel.jobs.outputs import chart_points, publish_rows, publish_summaries
 from churnkeel.operators import runs, segments
 from churnkeel.operators.metrics import METRICS, QUALITY, evaluate, usable
 from churnkeel.plans.frames import derive, local_frame, project
 from churnkeel.plans.joins import Lookup, settle
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.tasks import concurrently
-from churnkeel.schema import ID, PREDICTIONS, SCORE, SCORING_RUNS, TARGET
-from churnkeel.sources import files
+from churnkeel.schema import ID, SCORE, SCORING_RUNS, TARGET
+from churnkeel.sources.predictions import read_predictions
 from churnkeel.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
-
-def _read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Absent predictions count as none, and an absent label or score column as unknown values."""
-    if files.exists(spark, path):
-        return read_table(spark, path, PREDICTIONS)
-    logger.warning("there are no predictions at %s", path)
-    return local_frame(spark, [], PREDICTIONS)
-
 
 def monitor_weeks(spark: SparkSession, predictions: str, output: str) -> DataFrame:
     """Judge the last scoring run of every week with the full metric set.
@@ -34,7 +23,7 @@ def monitor_weeks(spark: SparkSession, predictions: str, output: str) -> DataFra
     A run without labels or scores is 'skipped'. Each week's report under ``<output>/reports/weekly``
     and each judged run's chart points under ``<output>/reports/charts`` replace earlier ones.
     """
-    rows = _read_predictions(spark, predictions)
+    rows = read_predictions(spark, predictions)
     weeks = Lookup.of(runs.last_run_of_each_week(rows))
     judged = materialize(project(weeks.attach(usable(rows), ["run_id"], "left_semi"), "run_id", ID, TARGET, SCORE))
 
@@ -43,13 +32,13 @@ def monitor_weeks(spark: SparkSession, predictions: str, output: str) -> DataFra
         report = settle(derive(joined, status="IF(n IS NULL, 'skipped', 'ok')", n="coalesce(n, 0)"))
         concurrently(
             spark,
-            lambda: publish_by(report, f"{output}/reports/weekly", "json", "week_start", "week"),
+            lambda: publish_summaries(report, f"{output}/reports/weekly", "week_start", "week"),
             lambda: RunLog(spark, output).record_metrics("weekly_monitoring", report, METRICS),
         )
         return report
 
     def write_chart(name: str, points: DataFrame) -> None:
-        publish_by(points, f"{output}/reports/charts/{name}", "csv")
+        publish_rows(points, f"{output}/reports/charts/{name}")
 
     def write_charts() -> None:
         concurrently(spark, *(partial(write_chart, *chart) for chart in chart_points(judged, ["run_id"]).items()))
@@ -63,21 +52,21 @@ def report_segments(spark: SparkSession, predictions: str, output: str, column:
 
     Runs without labels or scores are skipped; a run's new summary replaces its old one.
     """
-    report = settle(segments.segment_report(usable(_read_predictions(spark, predictions)), column, ["run_id"]))
-    publish_by(report, f"{output}/reports/segments", "json")
+    report = settle(segments.segment_report(usable(read_predictions(spark, predictions)), column, ["run_id"]))
+    publish_summaries(report, f"{output}/reports/segments")
     return report
 
 
 def log_run_metrics(spark: SparkSession, predictions: str, output: str) -> DataFrame:
     """Compute the full metric set of every run, and add it to the run log once per run."""
-    report = settle(evaluate(_read_predictions(spark, predictions), ["run_id"]))
+    report = settle(evaluate(read_predictions(spark, predictions), ["run_id"]))
     RunLog(spark, output).record_metrics("evaluation", report, ["n", *METRICS])
     return report
 
 
 def log_segment_metrics(spark: SparkSession, predictions: str, output: str, column: str = "area") -> DataFrame:
     """Add each run's size, mean score, churn rate and lift per value of ``column`` to the segment metrics table."""
-    report = segments.by_column(usable(_read_predictions(spark, predictions)), column, ["run_id"])
+    report = segments.by_column(usable(read_predictions(spark, predictions)), column, ["run_id"])
     figures = dict(zip(("count", *segments.FIGURES[1:]), segments.FIGURES))
     log = SegmentMetricsLog(spark, output)
     log.record(long_figures(report.withColumnRenamed(column, "segment"), ["run_id", "segment"], figures))
@@ -94,5 +83,5 @@ def log_scoring_runs(spark: SparkSession, predictions: str, output: str, earlier
     if earlier_log:
         log.import_once(read_table(spark, earlier_log, SCORING_RUNS))
     known = project(log.read(), "log_id", is_new="false")
-    log.record(runs.run_records(_read_predictions(spark, predictions)))
+    log.record(runs.run_records(read_predictions(spark, predictions)))
     return derive(log.read().join(known, "log_id", "left"), is_new="is_new IS NULL")

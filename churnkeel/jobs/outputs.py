@@ -38,13 +38,18 @@ def only_warn(step: str) -> Iterator[None]:
         logger.warning("%s failed", step, exc_info=True)
 
 
-def publish_by(rows: DataFrame, root: str, file_format: str, key: str = "run_id", prefix: str = "run") -> FolderTable:
-    """Write one folder per key, replacing the earlier folders of these keys only."""
-    table = FolderTable(rows.sparkSession, root, dict(rows.dtypes), file_format, key, prefix)
+def publish_rows(rows: DataFrame, root: str) -> FolderTable:
+    """Write any number of rows as one CSV folder per run, replacing the earlier folders of these runs only."""
+    table = FolderTable(rows.sparkSession, root)
     table.publish(rows)
     return table
 
 
+def publish_summaries(rows: DataFrame, root: str, key: str = "run_id", prefix: str = "run") -> None:
+    """Write a few rows per key as one JSON folder each, replacing the earlier folders of these keys only."""
+    FolderTable(rows.sparkSession, root, "json", key, prefix).publish(rows, summary=True)
+
+
 def chart_points(predictions: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The points of the four standard charts of a model, by chart name."""
     points, gains = concurrently(

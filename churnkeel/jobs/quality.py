@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.functions.sql import literal
+from churnkeel.functions.sql import one_of
 from churnkeel.jobs.datasets import snapshot_baseline
 from churnkeel.jobs.logs import RunLog
 from churnkeel.jobs.outputs import checked_run_id, only_warn
 from churnkeel.models.preprocessing import fit_from_counts
-from churnkeel.operators.frequencies import value_counts
+from churnkeel.operators.frequencies import of_features, value_counts
 from churnkeel.operators.profile import Profile
-from churnkeel.operators.psi import DriftBaseline
+from churnkeel.operators.psi import DriftBaseline, exact_cuts
 from churnkeel.operators.roles import CATEGORICAL, NUMERICAL, candidate_columns, infer_roles
 from churnkeel.plans.frames import derive
 from churnkeel.plans.joins import settle
@@ -44,7 +44,8 @@ def check_quality(
     features = roles.features.within(current.columns)
 
     def report_drift(folder: str) -> DataFrame:
-        drift = settle(DriftBaseline(stored, features).psi(current))
+        cuts = exact_cuts(of_features(counts, features.measures))
+        drift = settle(DriftBaseline(stored, features, cuts=cuts).psi(current))
         highest_first = drift.select("feature", "psi").coalesce(1).sortWithinPartitions(-drift.psi, "feature")
         formats.writer(highest_first, "csv").save(f"{folder}/psi")
         return drift
@@ -71,6 +72,6 @@ def check_quality(
     by_feature = drift.collect()
     sizes = {"baseline_rows": roles.row_count, "current_rows": max((row.row_count for row in by_feature), default=0)}
     RunLog(spark, output).record("quality", run_id, sizes, {f"psi_{row.feature}": row.psi for row in by_feature})
-    is_measure = f"array_contains(CAST({literal(features.measures)} AS array<string>), feature)"
+    is_measure = one_of("feature", features.measures)
     result = derive(drift.join(summary, "feature"), role=f"IF({is_measure}, '{NUMERICAL}', '{CATEGORICAL}')")
     return result.select("feature", "role", "psi", "missing_count", "missing_pct", "n_unique")

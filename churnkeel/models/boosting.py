@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from churnkeel.models.preprocessing import MATRIX, Preprocessing
-from churnkeel.plans.frames import derive, union
+from churnkeel.plans.frames import project, union
 from churnkeel.schema import SCORE, TARGET
 from churnkeel.session import shared_folder
 
@@ -19,8 +19,9 @@ _VECTOR = "_vector"
 _PROBABILITIES = "_probabilities"
 _HELD_OUT = "_held_out"
 _TREES_PER_CHECKPOINT = 20
-# Training ends when a tree lowers the validation loss by less than this fraction.
-_MIN_IMPROVEMENT = 1e-4
+_MIN_ROWS_PER_TASK = 8000
+# Training ends when a tree lowers the validation loss by less than this fraction per unit of learning rate.
+_MIN_IMPROVEMENT = 0.02
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Boosting:
             featureSubsetStrategy=str(float(self.colsample_bytree)),
             minInstancesPerNode=max(1, int(self.min_child_samples), math.ceil(4 * self.min_child_weight)),
             minInfoGain=8 * self.gamma / rows,
-            validationTol=_MIN_IMPROVEMENT,
+            validationTol=_MIN_IMPROVEMENT * self.learning_rate,
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=seed,
         )
@@ -100,11 +101,14 @@ def fit_boosted(
 ) -> BoostedModel:
     """Fit trees on labelled matrix rows; the rows of ``stop_on`` may only end the training early."""
     shared_folder(train.sparkSession)
-    estimator = settings.estimator(max(train.count(), 1), seed)
+    rows = max(train.count(), 1)
+    estimator = settings.estimator(rows, seed)
+    parts = [project(train, TARGET, MATRIX, **{_HELD_OUT: "false"})]
     if stop_on is not None and not stop_on.isEmpty():
-        train = union([derive(train, **{_HELD_OUT: "false"}), derive(stop_on, **{_HELD_OUT: "true"})])
+        parts.append(project(stop_on, TARGET, MATRIX, **{_HELD_OUT: "true"}))
         estimator.setValidationIndicatorCol(_HELD_OUT)
-    trees = estimator.fit(_with_vectors(train))
+    # Every tree level is a Spark job, so tasks should be worth their launch and carry no long lineage.
+    trees = estimator.fit(_with_vectors(union(parts).coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)).checkpoint()))
     trees.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
     return BoostedModel(preprocessing, trees)
 

@@ -1,30 +1,77 @@
 """Holding saved models against each other on the same rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.scores import DECISION_THRESHOLD, LABELLED
-from churnkeel.functions.sql import literal
+from churnkeel.functions.power import signed_log, signed_log_of, yeo_johnson_of_log
+from churnkeel.functions.scores import DECISION_THRESHOLD, LABELLED, sigmoid
+from churnkeel.functions.sql import literal, quote, total
+from churnkeel.functions.values import category_number, number
 from churnkeel.models.forest import Forest
 from churnkeel.models.learning import Model
+from churnkeel.models.linear import LinearModel
 from churnkeel.models.registry import Version
 from churnkeel.operators.metrics import summarize
-from churnkeel.plans.frames import aggregate, project
+from churnkeel.plans.frames import aggregate, derive, project, union
 from churnkeel.plans.lineage import materialize, spread
 from churnkeel.plans.reshape import melt
 from churnkeel.schema import SCORE, TARGET
 
+# Stands in where a version does not use a measure.
+_NO_TERM = {"fill": 0.0, "low": 0.0, "high": 0.0, "power": 0.0, "center": 0.0, "spread": 1.0, "weight": 0.0}
+
 
 def backtest(dataset: DataFrame, versions: Sequence[Version]) -> DataFrame:
-    """The metrics of every version on all labelled rows. One scan feeds all models."""
-    scored, columns = spread(dataset.where(LABELLED)), [f"score{i}" for i in range(len(versions))]
-    for version, column in zip(versions, columns):
-        scored = version.model.score(scored, column)
-    long = melt(materialize(scored.select(TARGET, *columns)), columns, [TARGET])
-    numbers = literal([version.number for version in versions])
-    labelled = project(long, TARGET, model_version=f"bigint({numbers}[slot])", **{SCORE: "double(value)"})
-    return summarize(labelled, ["model_version"])
+    """The metrics of every version on all labelled rows."""
+    rows = spread(dataset.where(LABELLED))
+    linear = [version for version in versions if isinstance(version.model, LinearModel)]
+    scored = [_score_linear_versions(rows, linear)] + [
+        project(version.model.score(rows), TARGET, SCORE, model_version=literal(version.number))
+        for version in versions
+        if not isinstance(version.model, LinearModel)
+    ]
+    return summarize(materialize(union(scored)), ["model_version"])
+
+
+def _score_linear_versions(rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+    """The label and the score of every row, once per ``model_version``.
+
+    Logarithms and category lookups are done once per row. A single formula then reads each version's
+    parameters from arrays, so the generated code does not grow with the registry.
+    """
+    types, entries = dict(rows.dtypes), [version.model.to_terms() for version in versions]
+    measures, codes = defaultdict(dict), defaultdict(dict)
+    for slot, entry in enumerate(entries):
+        for term in entry["measure_terms"]:
+            measures[term["feature"]][slot] = term
+        for term in entry["code_terms"]:
+            codes[term["feature"]][slot, term["category"]] = term["weight"]
+            if term["category"] == term["fill"]:
+                codes[term["feature"]][slot, None] = term["weight"]
+
+    def per_version(values: Iterable) -> str:
+        return f"get({literal(list(values))}, slot)"
+
+    shared, clipped, terms = {}, {}, [per_version(entry["intercept"] for entry in entries)]
+    for name, by_slot in measures.items():
+        own = [by_slot.get(slot, _NO_TERM) for slot in range(len(entries))]
+        fill, low, high = (per_version(signed_log_of(term[part]) for term in own) for part in ("fill", "low", "high"))
+        power, center = (per_version(term[part] for term in own) for part in ("power", "center"))
+        slope = per_version(term["weight"] / term["spread"] for term in own)
+        shared[name] = signed_log(number(name))
+        clipped[name] = f"least(greatest(coalesce({quote(name)}, {fill}), {low}), {high})"
+        terms.append(f"{slope} * ({yeo_johnson_of_log(quote(name), power)} - {center})")
+    for name, weights in codes.items():
+        known = sorted({category for _, category in weights} - {None})
+        table = ([0.0, *(weights.get((slot, key), 0.0) for key in [*known, None])] for slot in range(len(entries)))
+        shared[name] = f"coalesce({category_number(name, types[name], known)}, {len(known) + 1})"
+        terms.append(f"get({per_version(table)}, {quote(name)})")
+
+    numbers = f"CAST({literal([version.number for version in versions])} AS array<bigint>)"
+    copies = project(rows, TARGET, **shared).selectExpr("*", f"posexplode({numbers}) AS (slot, model_version)")
+    return project(derive(copies, **clipped), TARGET, "model_version", **{SCORE: sigmoid(total(terms))})
 
 
 def shadow_comparison(rows: DataFrame, serving: Model, shadow: Model | Forest, by: Sequence[str]) -> DataFrame:

@@ -16,8 +16,9 @@ from churnkeel.models.logistic import Penalty, fit_logistic
 from churnkeel.models.preprocessing import MATRIX, Preprocessing, fit_preprocessing, fit_with_roles
 from churnkeel.operators.metrics import METRICS, evaluate
 from churnkeel.operators.sampling import stratified_split
-from churnkeel.plans.frames import project, union
+from churnkeel.plans.frames import project
 from churnkeel.plans.lineage import materialize, spread
+from churnkeel.plans.reshape import melt
 from churnkeel.plans.tasks import concurrently
 from churnkeel.schema import ID, SCORE, TARGET, Features
 from churnkeel.settings import DEFAULT_POLICY, Policy
@@ -98,7 +99,9 @@ def fit_candidates(
 
     def fit_trees(candidate: Candidate) -> BoostedModel:
         defaults = {"num_leaves": _DEFAULT_LEAVES} if candidate.name == LEAFWISE else {}
-        return fit_boosted(preprocessing, train, Boosting.from_params({**defaults, **candidate.params}), seed, stop_on)
+        settings = Boosting.from_params({**defaults, **candidate.params})
+        trees = min(settings.n_estimators, candidate.trees or settings.n_estimators)
+        return fit_boosted(preprocessing, train, replace(settings, n_estimators=trees), seed, stop_on)
 
     tree_fits = (partial(fit_trees, candidate) for candidate in candidates if candidate.name != LOGISTIC)
     linear, *boosted = concurrently(train.sparkSession, fit_linear, *tree_fits)
@@ -107,9 +110,12 @@ def fit_candidates(
 
 def compare_models(models: Sequence[Model], matrix: DataFrame) -> list[dict]:
     """``n`` and the full metric set of each model on the same matrix rows; empty without rows."""
-    scores = (project(model.score_matrix(matrix), ID, TARGET, SCORE, model=str(i)) for i, model in enumerate(models))
-    judged = evaluate(materialize(union(scores)), ["model"]).collect()
-    found = {row.model: {name: row[name] for name in ("n", *METRICS)} for row in judged}
+    columns = [f"score{i}" for i in range(len(models))]
+    for model, column in zip(models, columns):
+        matrix = model.score_matrix(matrix, column)
+    scores = melt(materialize(matrix.select(ID, TARGET, *columns)), columns, [ID, TARGET])
+    judged = evaluate(scores.withColumnRenamed("value", SCORE), ["slot"]).collect()
+    found = {row.slot: {name: row[name] for name in ("n", *METRICS)} for row in judged}
     return [found.get(i, {}) for i in range(len(models))]
 
 
@@ -144,7 +150,10 @@ def search(dataset: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[Candidat
     matrix = SplitMatrix.of(dataset, policy=policy)
     drawn, valid = draw_candidates(policy.trials, policy.seed), matrix.part("valid")
     models = fit_candidates(drawn, matrix.preprocessing, matrix.part("train"), policy.seed, stop_on=valid)
-    return [replace(candidate, metrics=metrics) for candidate, metrics in zip(drawn, compare_models(models, valid))]
+    return [
+        replace(candidate, metrics=metrics, trees=model.trees.getNumTrees if isinstance(model, BoostedModel) else None)
+        for candidate, model, metrics in zip(drawn, models, compare_models(models, valid))
+    ]
 
 
 def ranked_importances(model: Model) -> list[dict]:

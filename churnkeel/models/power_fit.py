@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from churnkeel.functions.power import signed_log, signed_log_of
 from churnkeel.functions.sql import literal
 from churnkeel.plans.frames import aggregate, derive, project
 
@@ -68,8 +69,8 @@ def summarize_logs(values: DataFrame, ranges: Mapping[int, tuple[float, float]])
 
     Slots without a range, or with a single value, get none.
     """
-    spans = {slot: (_signed_log(low), _signed_log(high) - _signed_log(low)) for slot, (low, high) in ranges.items()}
-    spans = {slot: span for slot, span in spans.items() if span[1] > 0}
+    logs = {slot: map(signed_log_of, bounds) for slot, bounds in ranges.items()}
+    spans = {slot: (low, high - low) for slot, (low, high) in logs.items() if low < high}
     if not spans:
         return {}
     starts, widths = zip(*(spans.get(slot, (None, None)) for slot in range(max(spans) + 1)))
@@ -78,7 +79,7 @@ def summarize_logs(values: DataFrame, ranges: Mapping[int, tuple[float, float]])
         "slot",
         "n",
         negative="value < 0",
-        place=f"(signum(value) * log1p(abs(value)) - get({literal(starts)}, slot)) / get({literal(widths)}, slot)",
+        place=f"({signed_log('value')} - get({literal(starts)}, slot)) / get({literal(widths)}, slot)",
     )
     end = literal(_CLOSEST_TO_END)
     bucketed = derive(
@@ -109,10 +110,6 @@ def _quadrature(buckets: pd.DataFrame, start: float, width: float) -> LogSummary
     return LogSummary(start + width * np.clip(places, 0, 1), weights)
 
 
-def _signed_log(value: float) -> float:
-    return math.copysign(math.log1p(abs(value)), value)
-
-
 def _expm1_ratio(z: np.ndarray) -> np.ndarray:
     return np.divide(np.expm1(z), z, out=np.ones_like(z), where=z != 0)
 

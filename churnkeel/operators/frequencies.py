@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.sql import literal, quote
+from churnkeel.functions.sql import literal, one_of, quote
 from churnkeel.functions.values import WHOLE_TYPES, is_real, number, text_form
 from churnkeel.plans.frames import aggregate, project, union
 from churnkeel.plans.reshape import melt
@@ -49,7 +49,7 @@ def _counts_of_kind(frame: DataFrame, names: Sequence[str], kind: str, by: Seque
 
 def of_features(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """The part of a per-feature table that concerns the named features."""
-    return counts.where(f"feature IN ({', '.join(map(literal, names))})" if names else "false")
+    return counts.where(one_of("feature", names))
 
 
 def coverage(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -34,11 +34,10 @@ def merge_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, n="count(*)", churners=f"count_if({TARGET} = 1)")
 
 
-def cumulative_levels(predictions: DataFrame, by: Sequence[str] = (), slices_where: str | None = None) -> DataFrame:
+def cumulative_levels(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The levels of each group with the running totals of ``n`` and ``churners``."""
     rows = usable(predictions, by)
-    levels = merge_rows(rows, [*by, SCORE])
-    return running_totals(levels, by, [HIGHEST_FIRST], ["n", "churners"], sample_from=rows, slices_where=slices_where)
+    return running_totals(merge_rows(rows, [*by, SCORE]), by, [HIGHEST_FIRST], ["n", "churners"], sample_from=rows)
 
 
 def summarize(predictions: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
@@ -76,8 +75,15 @@ def lift_at(predictions: DataFrame, percents: Sequence[int], by: Sequence[str] =
     shares = array(str(int(percent)) for percent in percents)
     holds_cutoff = f"exists({shares}, k -> n_total * k DIV 100 BETWEEN n_before + 1 AND n_before + n_inside)"
     cutoff = "n_total * k_pct DIV 100"
+    levels = running_totals(
+        materialize(merge_rows(usable(predictions, by), [*by, SCORE])),
+        by,
+        [HIGHEST_FIRST],
+        ["n", "churners"],
+        per_slice=lambda slices: slices.where(holds_cutoff),
+    )
     cuts = aggregate(
-        derive(cumulative_levels(predictions, by, holds_cutoff), k_pct=f"explode({shares})"),
+        derive(levels, k_pct=f"explode({shares})"),
         [*by, "k_pct"],
         cutoff=f"max({cutoff})",
         base_rate="max(churners_total / n_total)",

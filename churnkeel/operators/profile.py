@@ -17,7 +17,7 @@ from churnkeel.operators.frequencies import (
     of_features,
     value_counts,
 )
-from churnkeel.operators.quantiles import QUARTILES, measure_quantiles, quantiles
+from churnkeel.operators.quantiles import QUARTILES, quantiles
 from churnkeel.plans.frames import aggregate, derive, local_frame, project
 from churnkeel.plans.joins import lookup_join
 from churnkeel.plans.lineage import materialize
@@ -112,7 +112,7 @@ class Profile:
 
 def measure_fences(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The ``low_fence`` and ``high_fence`` of each measure that has values, by ``slot``."""
-    quartiles = measure_quantiles(frame, measures, QUARTILES)
+    quartiles = quantiles(materialize(value_counts(frame, measures)), ["feature"], QUARTILES)
     return features_to_slots(project(quartiles, "feature", **fences("quantiles[0]", "quantiles[1]")), measures)
 
 

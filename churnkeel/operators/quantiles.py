@@ -1,14 +1,13 @@
 """Exact quantiles of frequency tables, without gathering a column's values in one task."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.sql import array
-from churnkeel.operators.frequencies import value_counts
+from churnkeel.functions.sql import literal
 from churnkeel.plans.frames import aggregate, derive, project
-from churnkeel.plans.lineage import materialize
 from churnkeel.plans.ordering import running_totals
 
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
@@ -19,63 +18,50 @@ def even_shares(parts: int) -> list[Fraction]:
     return [Fraction(i, parts) for i in range(parts + 1)]
 
 
-def order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """The values at given 0-based ranks among the non-missing values of each key.
+def order_statistics(counts: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
+    """The array ``found`` of the values at given 0-based ranks among the non-missing values of each key.
 
-    ``counts`` has ``value`` and ``n`` and is read several times, so it should be materialized. A
-    rank is SQL over ``value_count`` and ``missing_count``, which the result also holds; ranks
-    beyond either end give the extreme value. Only the slices that hold a wanted rank are sorted.
-    Keys without values give no row.
+    ``counts`` has ``value`` and ``n`` and is read several times, so it should be materialized.
+    ``ranks`` is SQL for an array. It may use ``known_total`` and ``gaps_total``, the numbers of values
+    and of gaps, which the result also holds. Ranks beyond either end give the extreme value. Only
+    the slices that hold a wanted rank are sorted. Keys without values give no row.
     """
+    wanted = f"transform({ranks}, r -> greatest(0, least(r, known_total - 1)))"
 
-    def within_range(rank: str) -> str:
-        in_totals = rank.replace("value_count", "known_total").replace("missing_count", "gaps_total")
-        return f"greatest(0, least({in_totals}, known_total - 1))"
+    def with_wanted_ranks(slices: DataFrame) -> DataFrame:
+        inside = f"filter(array_distinct({wanted}), r -> r >= known_before AND r < known_before + known_inside)"
+        return derive(slices, ranks=inside).where("size(ranks) > 0")
 
-    wanted = {name: within_range(rank) for name, rank in ranks.items()}
     weighted = project(counts, *keys, "value", known="IF(value IS NULL, 0L, n)", gaps="IF(value IS NULL, n, 0L)")
-    positioned = running_totals(
-        weighted,
-        keys,
-        ["value"],
-        ["known", "gaps"],
-        slices_where=f"exists({array(wanted.values())}, r -> r >= known_before AND r < known_before + known_inside)",
-    )
-    return aggregate(
-        positioned,
-        keys,
-        value_count="max(known_total)",
-        missing_count="max(gaps_total)",
-        **{name: f"min(IF(known_through > {rank}, value, NULL))" for name, rank in wanted.items()},
-    )
+    positioned = running_totals(weighted, keys, ["value"], ["known", "gaps"], per_slice=with_wanted_ranks)
+    hits = derive(positioned, rank="explode(ranks)").where("rank >= known_through - known AND rank < known_through")
+    totals = [*keys, "known_total", "gaps_total"]
+    by_rank = aggregate(hits, totals, value_at="map_from_entries(collect_list(struct(rank, value)))")
+    return project(by_rank, *totals, found=f"transform({wanted}, r -> value_at[r])")
 
 
-def _rank_below(share: Fraction, count: str) -> str:
-    return f"(({count} - 1) * {share.numerator} DIV {share.denominator})"
+def _positions(shares: Sequence[Fraction], count: str) -> str:
+    """SQL for an array with each position share * (count - 1), as the rank ``below`` it and the ``rest``."""
+    scale = math.lcm(*(share.denominator for share in shares))
+    position = f"struct(({count} - 1) * k DIV {scale} AS below, ({count} - 1) * k % {scale} / {scale} AS rest)"
+    return f"transform({literal([int(share * scale) for share in shares])}, k -> {position})"
 
 
-def _interpolate(share: Fraction, count: str, below: str, above: str) -> str:
-    rest = f"(({count} - 1) * {share.numerator} % {share.denominator}) / {share.denominator}"
-    return f"({below} + ({above} - {below}) * ({rest}))"
+def _neighbours(positions: str, shift: str = "0") -> str:
+    """SQL for the ranks on both sides of each position, in one flat array."""
+    return f"flatten(transform({positions}, p -> array(p.below - {shift}, p.below + 1 - {shift})))"
 
 
-def quantiles(counts: DataFrame, keys: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
-    """Per key with values, the array ``quantiles``: linear interpolation at position share * (n - 1)."""
-    ranks = {
-        f"x{i}_{step}": f"{_rank_below(share, 'value_count')} + {step}"
-        for i, share in enumerate(shares)
-        for step in (0, 1)
-    }
-    values = (_interpolate(share, "value_count", f"x{i}_0", f"x{i}_1") for i, share in enumerate(shares))
-    return project(order_statistics(counts, keys, ranks), *keys, quantiles=array(values))
+def _interpolated(positions: str, values: str) -> str:
+    """SQL for the array of quantiles, from the ``values`` at the :func:`_neighbours`."""
+    return f"transform({positions}, (p, i) -> {values}[2 * i] + ({values}[2 * i + 1] - {values}[2 * i]) * p.rest)"
 
 
-def measure_quantiles(
-    frame: DataFrame, measures: Sequence[str], shares: Sequence[Fraction], by: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`quantiles` of columns of a wide table, per ``by`` group and ``feature``."""
-    counts = materialize(value_counts(frame, measures, by).drop("text"))
-    return quantiles(counts, [*by, "feature"], shares)
+def quantiles(counts: DataFrame, keys: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
+    """Per key with values, the array ``quantiles``: linear interpolation at position share * (n - 1)."""
+    positions = _positions(shares, "known_total")
+    found = order_statistics(counts, keys, _neighbours(positions))
+    return project(found, *keys, quantiles=_interpolated(positions, "found"))
 
 
 def median_filled_bounds(counts: DataFrame, keys: Sequence[str], lower: Fraction, upper: Fraction) -> DataFrame:
@@ -84,14 +70,10 @@ def median_filled_bounds(counts: DataFrame, keys: Sequence[str], lower: Fraction
     No second pass is needed. With m gaps filled, the value at rank r is the median held between the
     original values at ranks r - m and r.
     """
-    half, rows = Fraction(1, 2), "value_count + missing_count"
-    ranks = {f"middle{step}": f"{_rank_below(half, 'value_count')} + {step}" for step in (0, 1)}
-    bounds = {}
-    for name, share in (("low", lower), ("high", upper)):
-        for step in (0, 1):
-            ranks[f"{name}{step}_most"] = f"{_rank_below(share, rows)} + {step}"
-            ranks[f"{name}{step}_least"] = f"{_rank_below(share, rows)} + {step} - missing_count"
-        filled = (f"greatest({name}{step}_least, least(fill, {name}{step}_most))" for step in (0, 1))
-        bounds[name] = _interpolate(share, rows, *filled)
-    found = order_statistics(counts, keys, ranks)
-    return project(derive(found, fill=_interpolate(half, "value_count", "middle0", "middle1")), *keys, "fill", **bounds)
+    middle = _positions([Fraction(1, 2)], "known_total")
+    ends = _positions([lower, upper], "known_total + gaps_total")
+    ranks = f"concat({_neighbours(middle)}, {_neighbours(ends, 'gaps_total')}, {_neighbours(ends)})"
+    found = derive(order_statistics(counts, keys, ranks), fill=f"{_interpolated(middle, 'found')}[0]")
+    filled = derive(found, filled="zip_with(slice(found, 3, 4), slice(found, 7, 4), (a, b) -> greatest(a, least(fill, b)))")
+    bounds = _interpolated(ends, "filled")
+    return project(filled, *keys, "fill", low=f"{bounds}[0]", high=f"{bounds}[1]")

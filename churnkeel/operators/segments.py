@@ -12,7 +12,7 @@ from churnkeel.operators.metrics import merge_rows, summarize, usable
 from churnkeel.operators.quantiles import even_shares, quantiles
 from churnkeel.operators.sketches import approx_quantiles
 from churnkeel.plans.frames import aggregate, derive, project, union
-from churnkeel.plans.joins import Lookup, with_totals
+from churnkeel.plans.joins import Lookup
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.reshape import melt
 from churnkeel.schema import ID, SCORE, TARGET
@@ -38,8 +38,9 @@ _MERGED_TALLIES = {
 def with_lift(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``actual_rate`` and ``lift`` to tallies that together cover each ``by`` group."""
     rate = ratio("churners", "labelled")
-    based = with_totals(tallies, by, base_rate=ratio("sum(churners)", "sum(labelled)"))
-    return derive(based, actual_rate=rate, lift=ratio(rate, "base_rate")).drop("labelled", "churners", "base_rate")
+    based = Lookup.of(tallies).with_totals(by, all_churners="churners", all_labelled="labelled").frame
+    lifted = derive(based, actual_rate=rate, lift=ratio(rate, ratio("all_churners", "all_labelled")))
+    return lifted.drop("churners", "labelled", "all_churners", "all_labelled")
 
 
 def segment_report(

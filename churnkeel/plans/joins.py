@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkeel.functions.sql import partition_by
 from churnkeel.plans.frames import aggregate, derive
 from churnkeel.plans.lineage import materialize
 from churnkeel.session import parallelism
@@ -24,10 +25,13 @@ class Lookup:
 
     @classmethod
     def of(cls, summary: DataFrame) -> "Lookup":
-        """Compute the summary. It is kept in memory within the broadcast limits, else stored."""
+        """Compute the summary. Beyond the broadcast limits it is stored.
+
+        Within them it is kept in memory as one partition, so that further steps on it need no shuffle.
+        """
         head = summary.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            return cls(summary.sparkSession.createDataFrame(head, summary.schema), small=True)
+            return cls(summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1), small=True)
         return cls(materialize(summary), small=False)
 
     def view(self, frame: DataFrame) -> "Lookup":
@@ -47,6 +51,19 @@ class Lookup:
         copies = derive(self.frame, _salt=f"explode(sequence(0, {salts - 1}))")
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
+    def with_totals(self, by: Sequence[str], /, **summed: str) -> "Lookup":
+        """Add to each row the sums of the named expressions over its ``by`` group; null groups are left out.
+
+        Only a summary within the size limits is put through a window.
+        """
+        rows = self.frame.dropna(subset=list(by)) if by else self.frame
+        if self.small:
+            over = f"OVER ({partition_by(by)})"
+            return self.view(derive(rows, **{name: f"sum({sql}) {over}" for name, sql in summed.items()}))
+        keyed, keys = derive(rows, _all="true"), ["_all", *by]
+        sums = aggregate(keyed, keys, **{name: f"sum({sql})" for name, sql in summed.items()})
+        return self.view(lookup_join(keyed, sums, keys).drop("_all"))
+
 
 def lookup_join(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
@@ -58,11 +75,3 @@ def lookup_join(
 def settle(summary: DataFrame) -> DataFrame:
     """Compute an aggregated frame once, so that its consumers do not each rescan the input."""
     return Lookup.of(summary).frame
-
-
-def with_totals(summary: DataFrame, by: Sequence[str], /, **totals: str) -> DataFrame:
-    """Add to each row of an aggregated frame the named aggregates over its ``by`` group."""
-    lookup = Lookup.of(derive(summary, _all="true"))
-    keys = ["_all", *by]
-    sums = lookup.view(aggregate(lookup.frame, keys, **totals))
-    return sums.attach(lookup.frame, keys).drop("_all")

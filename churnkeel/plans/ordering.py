@@ -6,12 +6,13 @@ run only inside one slice of one group. Quantiles, ranks, curves and areas all b
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.sql import array, literal, partition_by, struct
+from churnkeel.functions.sql import literal, partition_by, struct
 from churnkeel.plans.frames import aggregate, derive, project
+from churnkeel.plans.joins import lookup_join
 from churnkeel.session import parallelism
 
 ROWS_PER_SLICE = 2_000_000
@@ -28,7 +29,7 @@ def running_totals(
     weights: Sequence[str],
     *,
     sample_from: DataFrame | None = None,
-    slices_where: str | None = None,
+    per_slice: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``<w>_through`` (the sum up to and including the row) and ``<w>_total`` per weight ``w``.
 
@@ -40,10 +41,11 @@ def running_totals(
         weights: numeric columns without nulls.
         sample_from: a frame with the same sort keys that is cheaper to read than ``frame``,
             usually its input before aggregation. It only affects the balance of the slices.
-        slices_where: keep only the slices that meet this condition on ``<w>_before``,
-            ``<w>_inside`` and ``<w>_total``. The others still count but are never sorted.
+        per_slice: filters or adds columns to the table of slices, which has ``<w>_before``,
+            ``<w>_inside`` and ``<w>_total``. Slices that it drops still count, but are neither
+            shuffled nor sorted. ``frame`` is then read twice, so it should be materialized.
     """
-    sliced = derive(frame, _slice=_slice_number(frame if sample_from is None else sample_from, order))
+    sliced = _with_slices(frame, order, frame if sample_from is None else sample_from)
     cell = [*group, "_slice"]
 
     # These windows see one row per slice, so at most MAX_SLICES rows per group.
@@ -56,14 +58,14 @@ def running_totals(
         },
         **{f"{w}_total": f"sum({w}_inside) OVER ({slice_order} UNBOUNDED FOLLOWING)" for w in weights},
     )
-    if slices_where:
-        offsets = offsets.where(slices_where)
+    if per_slice:
+        placed = lookup_join(sliced, per_slice(offsets), cell)
+    else:
+        # The window needs the same shuffle, so this join adds none and never broadcasts the rows.
+        placed = sliced.join(offsets.hint("shuffle_hash"), cell)
 
     inside = f"{partition_by(cell)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    totals = derive(
-        sliced.join(offsets, cell),
-        **{f"{w}_through": f"{w}_before + sum({w}) OVER ({inside})" for w in weights},
-    )
+    totals = derive(placed, **{f"{w}_through": f"{w}_before + sum({w}) OVER ({inside})" for w in weights})
     return totals.drop("_slice", *(f"{w}_{part}" for w in weights for part in ("before", "inside")))
 
 
@@ -80,14 +82,14 @@ def ranked(
     return counted.withColumnRenamed("_row_through", name).drop("_row_total")
 
 
-def _slice_number(frame: DataFrame, order: Sequence[str]) -> str:
-    """SQL for a slice number that never falls along ``order``.
+def _with_slices(frame: DataFrame, order: Sequence[str], sample_from: DataFrame) -> DataFrame:
+    """Add ``_slice``, a number that never falls along ``order``, by binary search among sampled keys.
 
-    It is a binary search among sampled keys. They are fixed in the plan as a literal, so a task
-    that runs again puts every row in the same slice.
+    The keys are fixed in the plan as a literal, so a task that runs again puts every row in the same
+    slice. Each step of the search is a projection, which keeps it inside generated code.
     """
     key = order[0] if len(order) == 1 else struct(f"{sql} AS k{i}" for i, sql in enumerate(order))
-    keys = project(frame, key=key)
+    keys = project(sample_from, key=key)
     rows = keys.count()
     wanted = max(_SLICES_PER_CORE * parallelism(frame.sparkSession), rows / ROWS_PER_SLICE)
     depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
@@ -95,8 +97,12 @@ def _slice_number(frame: DataFrame, order: Sequence[str]) -> str:
     sample = keys.sample(min(1.0, sample_size / max(rows, 1)), _SAMPLE_SEED)
     drawn = sample.orderBy("key").limit(2 * sample_size).selectExpr("to_json(struct(key))").collect()
 
-    texts = [row[0] for row in drawn] or ["{}"]
-    starts = ",".join(texts[(i * len(texts)) >> depth] for i in range(1 << depth))
-    bounds = f"from_json({literal(f'[{starts}]')}, {literal(f'array<{keys.schema.simpleString()}>')}).key"
-    steps = array(str(1 << bit) for bit in reversed(range(depth)))
-    return f"aggregate({steps}, 0, (_at, _step) -> IF({key} >= {bounds}[_at + _step], _at + _step, _at))"
+    # Level k of the search tree holds the keys in the middle of each of 2^k equal parts of the sample.
+    texts, element = [row[0] for row in drawn] or ["{}"], keys.schema.simpleString()
+    steps = ["0 AS _part0"]
+    for level in range(depth):
+        middles = ",".join(texts[(2 * part + 1) * len(texts) >> level + 1] for part in range(1 << level))
+        middle = f"get(from_json({literal(f'[{middles}]')}, {literal(f'array<{element}>')}).key, _part{level})"
+        steps.append(f"2 * _part{level} + IF({key} >= {middle}, 1, 0) AS _part{level + 1}")
+    # Behind a generator, no filter on the slice can pull the whole search into one huge expression.
+    return project(frame.selectExpr("*", *steps), *frame.columns, _slice=f"explode(array(_part{depth}))")

@@ -125,7 +125,7 @@ LOSSES = """
     -avg(ln(least(greatest(IF(churn = 1, proba_churn, 1 - proba_churn), 1e-6), 1 - 1e-6)))
         FILTER (churn IS NOT NULL) AS log_loss"""
 
-RISK_ORDER = "ORDER BY proba_churn DESC, customer_id, churn"
+RISK_ORDER = "ORDER BY proba_churn DESC, customer_id NULLS FIRST, churn"
 
 
 def metrics(rows: str, group: str = "0") -> str:

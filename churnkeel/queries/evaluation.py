@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.jobs import monitoring
+from churnkeel.jobs import ingest, monitoring
 from churnkeel.operators import curves, metrics, runs
 from churnkeel.plans.frames import local_frame
 from churnkeel.session import scratch_path
@@ -32,6 +32,12 @@ def weekly_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monitor_weeks(spark, table_path(data_dir, "predictions"), scratch_path(spark, "weekly"))
 
 
+def scored_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full metric set of each scored file from another system; files without labels or scores are skipped."""
+    rows = ingest.ingest_predictions(spark, table_path(data_dir, "prediction_lines"), scratch_path(spark, "ingest"))
+    return metrics.evaluate(rows, ["file_name"])
+
+
 def approx_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking quality within a small, checked error, from score histograms."""
     return metrics.approx_ranking(load(spark, data_dir, "predictions"), ["run_id"])

@@ -1,6 +1,7 @@
 """DuckDB definitions of the metric and curve queries."""
 
 from churnkeel.queries.common_sql import LOSSES, RATIOS, RISK_ORDER, SCORED, USABLE, confusion, metrics, no_nan
+from churnkeel.queries.deliveries_sql import PREDICTION_CSV_SNIFFED_READ
 
 _QUALITY = 'accuracy, "precision", recall, f1_score, roc_auc, pr_auc, brier, log_loss, ks, lift_top_10'
 _WEEK = "date_trunc('week', scored_at)::DATE"
@@ -21,6 +22,10 @@ WEEKLY_MONITORING_JOB = f"""
           FROM (SELECT run_id, max(scored_at) AS scored_at FROM predictions GROUP BY run_id) GROUP BY week_start)
     LEFT JOIN {metrics(USABLE, "run_id")} ON g = run_id"""
 
+_FILE_ROWS = f"(FROM ({PREDICTION_CSV_SNIFFED_READ}) WHERE churn IN (0, 1) AND proba_churn BETWEEN 0 AND 1)"
+
+SCORED_FILE_METRICS = f"SELECT g AS file_name, n, tp, fp, tn, fn, {_QUALITY} FROM {metrics(_FILE_ROWS, 'file_name')}"
+
 PR_AUC_DROP = f"""
     SELECT g.run_id, g.model_version, n, live.pr_auc, {no_nan("tested.pr_auc")} AS baseline_pr_auc,
            baseline_pr_auc - live.pr_auc AS pr_auc_drop, live.pr_auc < 0.5 AS below_bar

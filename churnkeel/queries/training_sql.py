@@ -3,7 +3,8 @@
 from churnkeel.queries.common_sql import no_nan, terms
 
 PROMOTION_GATE = f"""
-    SELECT *, row_number() OVER (ORDER BY new_stage = 'Production' DESC, model_version DESC) = 1 AS serving
+    SELECT *, model_version = coalesce(max(IF(new_stage = 'Production', model_version, NULL)) OVER (),
+                                       max(model_version) OVER ()) AS serving
     FROM (SELECT model_version, stage AS old_stage,
                  CASE WHEN stage <> 'None' THEN stage
                       WHEN {no_nan("roc_auc")} >= 0.7 AND {no_nan("pr_auc")} >= 0.35 THEN 'Production'

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from churnkeel.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "churnkeel.scratch"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -14,12 +18,30 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
 }
 
+_RUNTIME_DEFAULTS = {
+    # The JVM only interprets longer methods. Beyond this size Spark generates several short ones,
+    # which makes expressions over fifty columns about three times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state that grows with the rows must be able to exceed the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "churnkeel", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master and the sizing come from ``spark-submit`` or ``conf``."""
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply the runtime settings that wide tables need to any session, except where it sets them itself."""
+    for name, value in _RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
@@ -39,7 +61,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/churnkeel/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or f"{shared_folder(spark)}/churnkeel"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the scratch paths of this block, and remove that folder when it ends.
+
+    Frames that were built inside the block cannot be read after it. Published outputs are not affected.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/churnkeel") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def parallelism(spark: SparkSession) -> int:

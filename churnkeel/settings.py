@@ -17,7 +17,7 @@ class Policy:
     # Retraining is requested from this mean PSI upwards, or below this live PR-AUC.
     psi_threshold: float = 0.2
     pr_auc_threshold: float = 0.5
-    retrain_cooldown_days: int = 7
+    retrain_cooldown_days: int = 14
     # A model goes to Production only if it reaches both bars on its test rows.
     min_roc_auc: float = 0.7
     min_pr_auc: float = 0.35

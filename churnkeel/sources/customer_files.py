@@ -24,7 +24,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     return derive(written, names="transform(written, name -> lower(name))")
 
 
-def _located_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _located_fields(lines: DataFrame, columns: Sequence[str], only: DataFrame | None = None) -> DataFrame:
     """Lines with their ``fields``, the header's ``width``, and the ``places`` of ``columns`` (-1 if absent)."""
     wanted = literal([name.lower() for name in columns])
     layouts = project(
@@ -33,11 +33,13 @@ def _located_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         width="size(names)",
         places=f"transform(CAST({wanted} AS array<string>), name -> int(array_position(names, name)) - 1)",
     )
-    return with_fields(lines, layouts, _FIELDS)
+    return with_fields(lines, layouts if only is None else layouts.join(only, "file_name", "left_semi"), _FIELDS)
 
 
-def parse_lines(lines: DataFrame, schema: Schema = CUSTOMERS, required: str | None = ID) -> DataFrame:
-    """Every line with its typed columns and a verdict.
+def parse_lines(
+    lines: DataFrame, schema: Schema = CUSTOMERS, required: str | None = ID, only: DataFrame | None = None
+) -> DataFrame:
+    """Every line, or ``only`` those of some ``file_name`` values, with its typed columns and a verdict.
 
     ``status`` is 'header', 'empty', 'rejected' or 'accepted'. A line is rejected if it has more
     fields than its header, a numeric field that does not fit its type, or no value for
@@ -48,7 +50,7 @@ def parse_lines(lines: DataFrame, schema: Schema = CUSTOMERS, required: str | No
     numeric = [name for name, sql_type in schema.items() if sql_type in _PARSERS]
     values = {name: f"IF({has_value(sql)}, {sql}, NULL)" for name, sql in field.items()}
     values |= {name: _PARSERS[schema[name]](f"trim({field[name]})") for name in numeric}
-    located = _located_fields(lines, list(schema))
+    located = _located_fields(lines, list(schema), only)
     typed = project(located, *located.columns, **values)
 
     faults = {"size(fields) > width": "more fields than the header"}

@@ -1,6 +1,8 @@
 """Listing and small documents on any file system that Spark can reach (local, HDFS, S3, ...)."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside ``parent``, and remove just that folder afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, in no order and without hidden ones; none if there is no such folder."""
     system, location = _locate(spark, folder)

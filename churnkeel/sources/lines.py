@@ -12,7 +12,10 @@ from churnkeel.plans.frames import aggregate, derive, project
 from churnkeel.plans.joins import lookup_join
 from churnkeel.plans.lineage import materialize, spread
 from churnkeel.schema import LINES
-from churnkeel.sources import files
+from churnkeel.sources import files, formats
+
+# Spark reports file names percent-encoded, with a plus sign left as it is.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -28,9 +31,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if files.exists(spark, path):
         if holds_parquet(spark, path):
-            lines = spark.read.schema(ddl(LINES)).parquet(path)
+            lines = formats.reader(spark, "parquet").schema(ddl(LINES)).load(path)
         else:
-            lines = number_lines(with_origin(spark.read.text(path)))
+            lines = number_lines(with_origin(formats.reader(spark, "text").load(path)))
         if not lines.isEmpty():
             return lines
     raise FileNotFoundError(f"no input file at {path}")
@@ -38,12 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Tag each row of a text scan, batch or streaming, with its file and its split of that file."""
-    return project(
-        text,
-        file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-        split_start="_metadata.file_block_start",
-        line_text="value",
-    )
+    return project(text, file_name=FILE_NAME, split_start="_metadata.file_block_start", line_text="value")
 
 
 def number_lines(tagged: DataFrame) -> DataFrame:

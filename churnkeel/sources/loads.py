@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.functions.sql import literal
+from churnkeel.functions.sql import one_of
 from churnkeel.plans.frames import aggregate, derive
 from churnkeel.plans.joins import lookup_join
 from churnkeel.schema import Schema
@@ -45,4 +45,4 @@ class LoadTable(Table):
             for name in files.list_names(self.spark, edition)
             if name in parts
         ]
-        return self._load(folders).where(f"status IN ({', '.join(map(literal, statuses))})")
+        return self._load(folders).where(one_of("status", statuses))

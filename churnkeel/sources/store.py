@@ -16,9 +16,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.functions.sql import ddl, literal, quote
-from churnkeel.plans.frames import derive, local_frame, project
+from churnkeel.functions.sql import ddl, literal, one_of, quote
+from churnkeel.plans.frames import derive, local_frame, project, union
 from churnkeel.schema import Schema
+from churnkeel.session import parallelism
 from churnkeel.sources import files, formats
 
 _COMMITS = "_commits"
@@ -155,17 +156,21 @@ class UpsertTable(Table):
         return self.merge(self._load(live)) if len(live) > 1 else self._load(live)
 
 
-class FolderTable(Table):
+class FolderTable(Editions):
     """A table with one folder per value of ``key``. Publishing a value again replaces its folder.
 
     Folders are called ``<prefix>=<value>``. A value that is no safe file name gives its folder a
-    digest instead; the files always hold the value itself.
+    digest instead; the files always hold the value itself. Each edition declares its own schema, so
+    that runs with different columns can be read together.
     """
 
+    _SCHEMA_FILE = "_schema.ddl"
+
     def __init__(
-        self, spark: SparkSession, root: str, schema: Schema, file_format: str, key: str, prefix: str = "run"
+        self, spark: SparkSession, root: str, file_format: str = "csv", key: str = "run_id", prefix: str = "run"
     ):
-        super().__init__(spark, root, schema, file_format)
+        super().__init__(spark, root)
+        self.file_format = file_format
         self.prefix = prefix
         text = f"string({quote(key)})"
         self._folder_name = f"IF({text} RLIKE {literal(_PLAIN_FOLDER_NAME)}, {text}, sha2({text}, 256))"
@@ -181,20 +186,35 @@ class FolderTable(Table):
         }
 
     def unpublished(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key has no folder yet."""
-        names = ", ".join(map(literal, self.folders()))
-        return rows.where(f"{self._folder_name} NOT IN ({names})") if names else rows
+        """The rows whose key has no folder yet. As a filter, this lets a partitioned scan skip the others."""
+        return rows.where(f"NOT {one_of(self._folder_name, self.folders())}")
 
-    def publish(self, rows: DataFrame) -> None:
+    def publish(self, rows: DataFrame, summary: bool = False) -> None:
         """Write the rows of each key as that key's new folder, all in one commit.
 
-        Rebalancing gathers a small key into one file and splits a large one over many tasks.
+        Rebalancing gathers a small key into one file and splits a large one over many tasks. A
+        ``summary`` has only a few rows per key; its cost is in creating files, so all cores share that.
         """
-        placed = derive(self._conform(rows), **{self.prefix: self._folder_name})
+        named = derive(rows, **{self.prefix: self._folder_name})
+        if summary:
+            placed = named.repartition(parallelism(self.spark), self.prefix)
+        else:
+            placed = named.hint("rebalance", self.prefix)
         with self.draft() as edition:
-            writer = formats.writer(placed.hint("rebalance", self.prefix), self.file_format)
-            writer.partitionBy(self.prefix).save(edition)
-
-    def read(self, edition: str = "") -> DataFrame:
-        """The rows of all current folders, or of those that one edition published."""
-        return self._load([path for path in self.folders().values() if path.startswith(edition)])
+            formats.writer(placed, self.file_format).partitionBy(self.prefix).save(edition)
+            files.write_text(self.spark, f"{edition}/{self._SCHEMA_FILE}", ddl(dict(rows.dtypes)))
+
+    def read(self, *editions: str) -> DataFrame:
+        """The rows of the current folders, by default of all editions. There must be an edition."""
+        schemas = {
+            edition: files.read_text(self.spark, f"{edition}/{self._SCHEMA_FILE}")
+            for edition in editions or self.committed()
+        }
+        by_schema: dict[str, list[str]] = {schema: [] for schema in schemas.values()}
+        for folder in self.folders().values():
+            if schema := schemas.get(folder.rpartition("/")[0]):
+                by_schema[schema].append(folder)
+        return union(
+            formats.reader(self.spark, self.file_format).schema(schema).load(folders)
+            for schema, folders in by_schema.items()
+        )

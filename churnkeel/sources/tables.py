@@ -10,7 +10,7 @@ from churnkeel.functions.values import present
 from churnkeel.plans.frames import project
 from churnkeel.plans.lineage import materialize
 from churnkeel.schema import CUSTOMERS, TABLES, TARGET, Schema
-from churnkeel.sources import customer_files, files
+from churnkeel.sources import customer_files, files, formats
 from churnkeel.sources.lines import read_lines
 from churnkeel.sources.store import Editions
 
@@ -21,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables of a data folder, with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return formats.reader(spark, "parquet").schema(ddl(TABLES[name])).load(table_path(data_dir, name))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -40,8 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
-    reader = spark.read.schema(ddl(schema)) if schema else spark.read
-    return reader.parquet(Editions(spark, path).latest() or path)
+    return formats.reader(spark, "parquet").load(Editions(spark, path).latest() or path, schema=schema and ddl(schema))
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from churnkeel.functions.sql import ddl
 from churnkeel.schema import Schema
+from churnkeel.session import scratch_scope, tune
 from churnkeel.sources import files
 from churnkeel.sources.store import Editions
 
@@ -25,6 +26,7 @@ CATCH_UP = Pace()
 
 
 def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    tune(spark)
     return spark.readStream.options(**({"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}))
 
 
@@ -53,7 +55,8 @@ def run_stream(
             # The batch must still run, or Spark would not commit the state that it updates.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, label)
+            with scratch_scope(table.spark):
+                write(batch, label)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.root}/_checkpoint")
