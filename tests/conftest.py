@@ -3,6 +3,7 @@ import os
 import pytest
 
 from churnkeel.session import build_session
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,18 @@ def small(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    """All tables, built from awkward rows."""
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(params=["small", "odd"])
+def data_dir(request) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -1,13 +1,18 @@
-"""Comparing results, and reading the sample tables without Spark."""
+"""Comparing results, reading the sample tables without Spark, and stopping jobs half-way."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.schema import TABLES
+from churnkeel.sources import files
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -47,3 +52,28 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     different = [pair for pair in zip(got, wanted) if not is_close(*pair)]
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}; first difference: {different[:1]}"
     assert not different, f"{len(different)} of {len(got)} rows differ; (actual, expected): {different[0]}"
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_before_commit(output: str = "", after: int = 0) -> Iterator[None]:
+    """Let the block write its data, but stop it when it commits to a matching output, ``after`` good commits."""
+    write_text, allowed = files.write_text, iter(range(after))
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"{output}/_commits/" in path and next(allowed, None) is None:
+            raise Stopped("stopped before a commit")
+        write_text(spark, path, text)
+
+    with mock.patch.object(files, "write_text", write_or_stop), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
+def write_files(folder: Path, contents: Mapping[str, Sequence[str]], line_end: str = "\n") -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in contents.items():
+        (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)

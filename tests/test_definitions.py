@@ -22,9 +22,7 @@ def defined_queries() -> list:
 
 
 @pytest.mark.parametrize(("query", "sql"), defined_queries())
-@pytest.mark.parametrize("tables", ["small"])
-def test_query_matches_its_definition(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_definition(spark, data_dir, query, sql):
     columns, expected = run_sql(sql, data_dir)
     result = query(spark, data_dir)
     assert result.columns == columns
