@@ -44,7 +44,7 @@ def ingest_predictions(spark: SparkSession, source: str, output: str) -> DataFra
     accepted rows of the table.
     """
     table = prediction_table(spark, output)
-    table.load(prediction_files.parse_lines(read_lines(spark, source)))
+    table.load(prediction_files.parse_lines(read_lines(spark, source, may_be_empty=True)))
     for file in prediction_files.incomplete_files(table.read("header")).take(_FILES_NAMED_IN_WARNINGS):
         logger.warning("%s cannot be judged: %s", file.file_name, file.reason)
     return customer_files.accepted_rows(table.read("accepted"))

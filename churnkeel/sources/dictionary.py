@@ -17,5 +17,6 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
         return local_frame(spark, [], DICTIONARY)
     if not path.lower().endswith(".csv"):
         return read_table(spark, path, DICTIONARY)
-    entries = derive(read_lines(spark, path).where("line_no > 1"), fields=split_fields("line_text", DELIMITER))
+    lines = read_lines(spark, path, may_be_empty=True)
+    entries = derive(lines.where("line_no > 1"), fields=split_fields("line_text", DELIMITER))
     return project(entries, entry_id="line_no - 1", variable_name="get(fields, 0)", meaning="get(fields, 1)")

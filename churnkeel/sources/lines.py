@@ -23,20 +23,21 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.lower().endswith(".parquet") for name in (path.rstrip("/"), next(files.list_names(spark, path), "")))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, may_be_empty: bool = False) -> DataFrame:
     """The lines of a UTF-8 text file, of a folder of them, or of a Parquet table of lines.
 
     Raises:
-        FileNotFoundError: if there is no input file.
+        FileNotFoundError: if there is no such path or, unless it ``may_be_empty``, no line in it.
     """
-    if files.exists(spark, path):
-        if holds_parquet(spark, path):
-            lines = formats.reader(spark, "parquet").schema(ddl(LINES)).load(path)
-        else:
-            lines = number_lines(with_origin(formats.reader(spark, "text").load(path)))
-        if not lines.isEmpty():
-            return lines
-    raise FileNotFoundError(f"no input file at {path}")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no input at {path}")
+    if holds_parquet(spark, path):
+        lines = formats.reader(spark, "parquet").schema(ddl(LINES)).load(path)
+    else:
+        lines = number_lines(with_origin(formats.reader(spark, "text").load(path)))
+    if not may_be_empty and lines.isEmpty():
+        raise FileNotFoundError(f"no input file at {path}")
+    return lines
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -42,5 +42,5 @@ def _read_scored_files(spark: SparkSession, path: str) -> DataFrame:
         file_name=lines.FILE_NAME,
         scored_at="convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))",
     )
-    accepted = prediction_files.parse_lines(lines.read_lines(spark, path)).where("status = 'accepted'")
-    return derive(lookup_join(accepted, times, ["file_name"]), run_id="file_name")
+    parsed = prediction_files.parse_lines(lines.read_lines(spark, path, may_be_empty=True))
+    return derive(lookup_join(parsed.where("status = 'accepted'"), times, ["file_name"]), run_id="file_name")

@@ -17,7 +17,8 @@ from churnkeel.sources import files
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables of a data folder."""
-    with duckdb.connect() as database:
+    # Parquet statistics ignore NaN, so DuckDB would conclude from them that a column holds none.
+    with duckdb.connect(config={"disabled_optimizers": "statistics_propagation"}) as database:
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
