@@ -22,6 +22,11 @@ def is_numeric(sql_type: str) -> bool:
     return is_real(sql_type) or sql_type in WHOLE_TYPES
 
 
+def common_type(sql_type: str) -> str:
+    """The one of double, bigint and string in which values of this type are compared."""
+    return "double" if is_real(sql_type) else "bigint" if sql_type in WHOLE_TYPES else "string"
+
+
 def present(name: str, sql_type: str) -> str:
     """The column with NaN turned into null, so that there is one kind of missing value."""
     return f"nanvl({quote(name)}, NULL)" if sql_type in REAL_TYPES else quote(name)
@@ -66,7 +71,7 @@ def category_number(name: str, sql_type: str, categories: Sequence[str]) -> str:
 
     The categories are parsed into the column's type once, so no row is formatted as text.
     """
-    common = "double" if is_real(sql_type) else "bigint" if sql_type in WHOLE_TYPES else "string"
+    common = common_type(sql_type)
     known = literal([parse_category(category, sql_type) for category in categories])
     value = f"{common}({present(name, sql_type)})"
     return f"int(array_position(CAST({known} AS array<{common}>), {value}))"

@@ -55,7 +55,7 @@ class RunLog(LogTable):
         known = {name: float(value) for name, value in metrics.items() if value is not None}
         entries = [{"kind": "param", "name": name, "text": str(value)} for name, value in params.items()]
         entries += [{"kind": "metric", "name": name, "value": value} for name, value in known.items()]
-        self._append(job, derive(local_frame(self.spark, entries, RUN_LOG).coalesce(1), run_id=literal(run_id)))
+        self._append(job, derive(local_frame(self.spark, entries, RUN_LOG), run_id=literal(run_id)))
 
     def record_metrics(self, job: str, runs: DataFrame, metrics: Sequence[str], label: str = "") -> None:
         """Log the ``metrics`` columns of a frame with one row per ``run_id``."""

@@ -1,26 +1,29 @@
 """The daily data-quality job."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.functions.sql import one_of
+from churnkeel.functions.sql import ddl
 from churnkeel.jobs.datasets import snapshot_baseline
 from churnkeel.jobs.logs import RunLog
 from churnkeel.jobs.outputs import checked_run_id, only_warn
 from churnkeel.models.preprocessing import fit_from_counts
 from churnkeel.operators.frequencies import of_features, value_counts
-from churnkeel.operators.profile import Profile
+from churnkeel.operators.profile import SUMMARY, Profile
 from churnkeel.operators.psi import DriftBaseline, exact_cuts
-from churnkeel.operators.roles import CATEGORICAL, NUMERICAL, candidate_columns, infer_roles
-from churnkeel.plans.frames import derive
-from churnkeel.plans.joins import settle
+from churnkeel.operators.roles import candidate_columns, infer_roles
+from churnkeel.plans.frames import local_frame
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.tasks import concurrently
-from churnkeel.schema import TARGET, Features
+from churnkeel.schema import TARGET, Features, Schema
 from churnkeel.settings import DEFAULT_POLICY, Policy
-from churnkeel.sources import formats
+from churnkeel.sources import files, formats
 from churnkeel.sources.store import Editions
 from churnkeel.sources.tables import read_dataset
 
+_PSI: Schema = {"feature": "string", "role": "string", "psi": "double"}
+
 
 def check_quality(
     spark: SparkSession,
@@ -33,45 +36,51 @@ def check_quality(
     """Profile the dataset, measure each feature's drift from the baseline, and publish both reports.
 
     Roles come from the baseline, which is created if there is none. The CSV reports ``psi``,
-    ``quality`` and ``categories`` appear together under ``<output>/reports/quality/<run_id>``.
-    Returns each feature's role, PSI, gaps and number of distinct values.
+    ``quality`` and ``categories`` appear together under ``<output>/reports/quality/<run_id>``, once
+    per run id. Returns each feature's role, PSI, gaps and number of distinct values.
     """
-    run_id = checked_run_id(run_id)
-    current = read_dataset(spark, dataset)
-    stored = snapshot_baseline(spark, dataset, baseline, policy)
-    counts = materialize(value_counts(stored, candidate_columns(stored)))
-    roles = infer_roles(stored, counts=counts)
+    run_id, current = checked_run_id(run_id), read_dataset(spark, dataset)
+    reports = Editions(spark, f"{output}/reports/quality/{run_id}")
+    if not reports.latest():
+        with reports.draft() as folder:
+            _write_reports(current, snapshot_baseline(spark, dataset, baseline, policy), folder)
+
+    folder = reports.latest()
+    drift = formats.reader(spark, "csv").load(f"{folder}/psi", schema=ddl(_PSI))
+    summary = formats.reader(spark, "csv").load(f"{folder}/quality", schema=ddl(SUMMARY))
+    sizes = json.loads(files.read_text(spark, f"{folder}/rows.json"))
+    RunLog(spark, output).record("quality", run_id, sizes, {f"psi_{row.feature}": row.psi for row in drift.collect()})
+    return drift.join(summary, "feature").select(*_PSI, "missing_count", "missing_pct", "n_unique")
+
+
+def _write_reports(current: DataFrame, baseline: DataFrame, folder: str) -> None:
+    """One frequency table of the baseline gives the roles, the bin edges and the trial fit."""
+    spark = current.sparkSession
+    counts = materialize(value_counts(baseline, candidate_columns(baseline)))
+    roles = infer_roles(baseline, counts=counts)
     features = roles.features.within(current.columns)
 
-    def report_drift(folder: str) -> DataFrame:
+    def write(name: str, rows: DataFrame) -> None:
+        formats.writer(rows, "csv").save(f"{folder}/{name}")
+
+    def report_drift() -> None:
         cuts = exact_cuts(of_features(counts, features.measures))
-        drift = settle(DriftBaseline(stored, features, cuts=cuts).psi(current))
-        highest_first = drift.select("feature", "psi").coalesce(1).sortWithinPartitions(-drift.psi, "feature")
-        formats.writer(highest_first, "csv").save(f"{folder}/psi")
-        return drift
+        drift = DriftBaseline(baseline, features, cuts=cuts).psi(current).collect()
+        drift.sort(key=lambda row: (-row.psi, row.feature))
+        write("psi", local_frame(spark, ({**row.asDict(), "role": roles.role[row.feature]} for row in drift), _PSI))
+        sizes = {"baseline_rows": roles.row_count, "current_rows": drift[0].row_count if drift else 0}
+        files.write_text(spark, f"{folder}/rows.json", json.dumps(sizes))
 
-    def report_profile(folder: str) -> DataFrame:
+    def report_profile() -> None:
         profile = Profile(current, Features(features.measures, (*features.codes, TARGET)))
-        summary, _ = concurrently(
+        concurrently(
             spark,
-            lambda: settle(profile.summary()),
-            lambda: formats.writer(profile.categories(), "csv").save(f"{folder}/categories"),
+            lambda: write("quality", profile.summary().repartition(1)),
+            lambda: write("categories", profile.categories()),
         )
-        formats.writer(summary.coalesce(1), "csv").save(f"{folder}/quality")
-        return summary
 
     def try_preprocessing() -> None:
         with only_warn("the trial fit of the preprocessing on the baseline"):
             fit_from_counts(counts, roles.features)
 
-    with Editions(spark, f"{output}/reports/quality/{run_id}").draft() as report:
-        drift, summary, _ = concurrently(
-            spark, lambda: report_drift(report), lambda: report_profile(report), try_preprocessing
-        )
-
-    by_feature = drift.collect()
-    sizes = {"baseline_rows": roles.row_count, "current_rows": max((row.row_count for row in by_feature), default=0)}
-    RunLog(spark, output).record("quality", run_id, sizes, {f"psi_{row.feature}": row.psi for row in by_feature})
-    is_measure = one_of("feature", features.measures)
-    result = derive(drift.join(summary, "feature"), role=f"IF({is_measure}, '{NUMERICAL}', '{CATEGORICAL}')")
-    return result.select("feature", "role", "psi", "missing_count", "missing_pct", "n_unique")
+    concurrently(spark, report_drift, report_profile, try_preprocessing)

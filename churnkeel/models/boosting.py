@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from churnkeel.models.preprocessing import MATRIX, Preprocessing
 from churnkeel.plans.frames import project, union
+from churnkeel.plans.lineage import checkpointed
+from churnkeel.plans.tasks import concurrently
 from churnkeel.schema import SCORE, TARGET
-from churnkeel.session import shared_folder
 
 _VECTOR = "_vector"
 _PROBABILITIES = "_probabilities"
@@ -22,6 +24,8 @@ _TREES_PER_CHECKPOINT = 20
 _MIN_ROWS_PER_TASK = 8000
 # Training ends when a tree lowers the validation loss by less than this fraction per unit of learning rate.
 _MIN_IMPROVEMENT = 0.02
+# Spark ML stops at the first such tree. With fewer validation rows than this, noise often makes that too early.
+STEADY_STOP_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -97,20 +101,27 @@ class BoostedModel:
 
 
 def fit_boosted(
-    preprocessing: Preprocessing, train: DataFrame, settings: Boosting, seed: int, stop_on: DataFrame | None = None
-) -> BoostedModel:
-    """Fit trees on labelled matrix rows; the rows of ``stop_on`` may only end the training early."""
-    shared_folder(train.sparkSession)
-    rows = max(train.count(), 1)
-    estimator = settings.estimator(rows, seed)
-    parts = [project(train, TARGET, MATRIX, **{_HELD_OUT: "false"})]
-    if stop_on is not None and not stop_on.isEmpty():
-        parts.append(project(stop_on, TARGET, MATRIX, **{_HELD_OUT: "true"}))
-        estimator.setValidationIndicatorCol(_HELD_OUT)
+    preprocessing: Preprocessing,
+    train: DataFrame,
+    settings: Sequence[Boosting],
+    seed: int,
+    stop_on: DataFrame | None = None,
+) -> list[BoostedModel]:
+    """Fit one model per setting, side by side, on labelled matrix rows. ``stop_on`` may only end a fit early."""
+    spark, size = train.sparkSession, max(train.count(), 1)
+    stops_early = stop_on is not None and not stop_on.isEmpty()
+    parts = {"false": train, "true": stop_on} if stops_early else {"false": train}
+    marked = union(project(part, TARGET, MATRIX, **{_HELD_OUT: held_out}) for held_out, part in parts.items())
     # Every tree level is a Spark job, so tasks should be worth their launch and carry no long lineage.
-    trees = estimator.fit(_with_vectors(union(parts).coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)).checkpoint()))
-    trees.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
-    return BoostedModel(preprocessing, trees)
+    rows = checkpointed(_with_vectors(marked).drop(MATRIX).coalesce(math.ceil(size / _MIN_ROWS_PER_TASK)))
+
+    def fit(own: Boosting) -> BoostedModel:
+        estimator = own.estimator(size, seed)
+        trees = (estimator.setValidationIndicatorCol(_HELD_OUT) if stops_early else estimator).fit(rows)
+        trees.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
+        return BoostedModel(preprocessing, trees)
+
+    return concurrently(spark, *(partial(fit, own) for own in settings))
 
 
 def _with_vectors(matrix: DataFrame) -> DataFrame:

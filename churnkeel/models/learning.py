@@ -4,7 +4,6 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -88,26 +87,27 @@ def fit_candidates(
     if not preprocessing.outputs:
         raise ValueError("there are no labelled rows with feature values to train on")
 
-    def fit_linear() -> list[LinearModel]:
-        penalties = [
-            Penalty(candidate.params.get("penalty", "l2"), float(candidate.params.get("C", 1.0)))
-            for candidate in candidates
-            if candidate.name == LOGISTIC
-        ]
-        fits = fit_logistic(train, len(preprocessing.outputs), penalties) if penalties else []
-        return [LinearModel(preprocessing, float(fit.best[0]), tuple(fit.best[1:].tolist())) for fit in fits]
-
-    def fit_trees(candidate: Candidate) -> BoostedModel:
-        defaults = {"num_leaves": _DEFAULT_LEAVES} if candidate.name == LEAFWISE else {}
-        settings = Boosting.from_params({**defaults, **candidate.params})
-        trees = min(settings.n_estimators, candidate.trees or settings.n_estimators)
-        return fit_boosted(preprocessing, train, replace(settings, n_estimators=trees), seed, stop_on)
-
-    tree_fits = (partial(fit_trees, candidate) for candidate in candidates if candidate.name != LOGISTIC)
-    linear, *boosted = concurrently(train.sparkSession, fit_linear, *tree_fits)
+    penalties = [_penalty(candidate) for candidate in candidates if candidate.name == LOGISTIC]
+    settings = [_boosting(candidate) for candidate in candidates if candidate.name != LOGISTIC]
+    fits, boosted = concurrently(
+        train.sparkSession,
+        lambda: fit_logistic(train, len(preprocessing.outputs), penalties) if penalties else [],
+        lambda: fit_boosted(preprocessing, train, settings, seed, stop_on) if settings else [],
+    )
+    linear = [LinearModel(preprocessing, float(fit.best[0]), tuple(fit.best[1:].tolist())) for fit in fits]
     return [(linear if candidate.name == LOGISTIC else boosted).pop(0) for candidate in candidates]
 
 
+def _penalty(candidate: Candidate) -> Penalty:
+    return Penalty(candidate.params.get("penalty", "l2"), float(candidate.params.get("C", 1.0)))
+
+
+def _boosting(candidate: Candidate) -> Boosting:
+    defaults = {"num_leaves": _DEFAULT_LEAVES} if candidate.name == LEAFWISE else {}
+    settings = Boosting.from_params({**defaults, **candidate.params})
+    return replace(settings, n_estimators=min(settings.n_estimators, candidate.trees or settings.n_estimators))
+
+
 def compare_models(models: Sequence[Model], matrix: DataFrame) -> list[dict]:
     """``n`` and the full metric set of each model on the same matrix rows; empty without rows."""
     columns = [f"score{i}" for i in range(len(models))]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from churnkeel.functions.sql import literal, ratio
 from churnkeel.operators.frequencies import HAS_VALUE, of_features, value_counts
-from churnkeel.plans.frames import aggregate, derive, local_frame, project, union
+from churnkeel.plans.frames import aggregate, local_frame, project, union
 from churnkeel.plans.joins import Lookup
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.ordering import running_totals
@@ -68,12 +68,7 @@ def _paired_counts(baseline: DataFrame, current: DataFrame, features: Features)
     both = union(
         project(side, *features.names, _is_baseline=flag) for side, flag in ((baseline, "true"), (current, "false"))
     )
-    return aggregate(
-        value_counts(both, features.names, ["_is_baseline"]),
-        ["feature", "value", "text"],
-        b="sum(IF(_is_baseline, n, 0L))",
-        c="sum(IF(_is_baseline, 0L, n))",
-    )
+    return value_counts(both, features.names, b="count_if(_is_baseline)", c="count_if(NOT _is_baseline)")
 
 
 def _ordered_distances(counts: DataFrame, sample_from: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.sql import literal, one_of, quote
-from churnkeel.functions.values import WHOLE_TYPES, is_real, number, text_form
+from churnkeel.functions.sql import literal, one_of
+from churnkeel.functions.values import common_type, present, text_form
 from churnkeel.plans.frames import aggregate, project, union
 from churnkeel.plans.reshape import melt
 
@@ -21,30 +21,32 @@ CATEGORY = f"coalesce(text, {text_form('value', 'double')})"
 BY_FREQUENCY = ("-n", "value", "text")
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **tallies: str) -> DataFrame:
     """One row per ``by`` group, ``feature`` and distinct value, with its row count ``n``.
 
     Numbers are in ``value`` and strings in ``text``; integers are in both, which keeps those
     beyond 2^53 apart. The missing values of a feature share one row in which both are null.
+    ``tallies`` are aggregates over other columns of the frame to compute instead of ``n``.
     """
-    types = dict(frame.dtypes)
-    kinds = defaultdict(list)
+    types, kinds = dict(frame.dtypes), defaultdict(list)
     for name in columns:
-        kinds["double" if is_real(types[name]) else "bigint" if types[name] in WHOLE_TYPES else "string"].append(name)
-    return union(_counts_of_kind(frame, names, kind, by) for kind, names in (kinds or {"double": []}).items())
-
-
-def _counts_of_kind(frame: DataFrame, names: Sequence[str], kind: str, by: Sequence[str]) -> DataFrame:
-    """Columns of one type are counted together, and each kind reads only its own columns."""
-    values = [number(name) if kind == "double" else f"{kind}({quote(name)})" for name in names]
-    return project(
-        aggregate(melt(frame, values, by), [*by, "slot", "value"], n="count(*)"),
-        *by,
-        feature=f"string({literal(list(names))}[slot])",
-        value="double(NULL)" if kind == "string" else "double(value)",
-        text="string(NULL)" if kind == "double" else "string(value)",
-        n="n",
-    )
+        kinds[common_type(types[name])].append(name)
+    others = [name for name in types if name not in columns] if tallies else by
+    tallies = tallies or {"n": "count(*)"}
+
+    def count_kind(kind: str, names: Sequence[str]) -> DataFrame:
+        """Columns of one type are counted together, and each kind reads only its own columns."""
+        values = [f"{kind}({present(name, types[name])})" for name in names]
+        return project(
+            aggregate(melt(frame, values, others), [*by, "slot", "value"], **tallies),
+            *by,
+            *tallies,
+            feature=f"string({literal(names)}[slot])",
+            value="double(NULL)" if kind == "string" else "double(value)",
+            text="string(NULL)" if kind == "double" else "string(value)",
+        )
+
+    return union(count_kind(kind, names) for kind, names in (kinds or {"double": []}).items())
 
 
 def of_features(counts: DataFrame, names: Sequence[str]) -> DataFrame:

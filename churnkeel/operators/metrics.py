@@ -23,6 +23,8 @@ QUALITY = (*scores.REPORT, "roc_auc", "pr_auc", "brier", "log_loss", "ks", "lift
 METRICS = (*CONFUSION, *QUALITY)
 
 HIGHEST_FIRST = f"-{SCORE}"
+# Score histograms have a bin for each multiple of 1/_GRID, where rounded scores tie, and one between any two.
+_GRID = 5000
 
 
 def usable(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -155,21 +157,21 @@ def threshold_report(predictions: DataFrame, percents: Sequence[int], by: Sequen
     return derive(aggregate(tried, [*by, "threshold_pct"], **scores.confusion("reached > step")), **scores.REPORT)
 
 
-def approx_ranking(predictions: DataFrame, by: Sequence[str], tolerance: float = 0.004, bins: int = 8192) -> DataFrame:
+def approx_ranking(predictions: DataFrame, by: Sequence[str], tolerance: float = 0.004) -> DataFrame:
     """``roc_auc``, ``pr_auc`` and ``ks`` within ``tolerance``, from a score histogram of each group.
 
     The order inside a bin matters only if it holds several scores, which bounds each group's error.
     A group whose scores crowd into too few bins to meet the tolerance is evaluated exactly instead.
     """
-    rows = usable(predictions, by)
+    rows, nearest = usable(predictions, by), f"rint({SCORE} * {_GRID})"
     histogram = aggregate(
-        derive(rows, bin=f"int({SCORE} * {bins})"),
+        derive(rows, bin=f"int(2 * {nearest} + signum({SCORE} - {nearest} / {_GRID}))"),
         [*by, "bin"],
         n="count(*)",
         churners=f"count_if({TARGET} = 1)",
         blurred=f"min({SCORE}) < max({SCORE})",
     )
-    # These windows see at most ``bins`` + 1 rows per group.
+    # These windows see at most 2 * _GRID + 1 rows per group.
     down = f"{partition_by(by)} ORDER BY bin DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
     levels = derive(
         histogram,
@@ -194,5 +196,5 @@ def approx_ranking(predictions: DataFrame, by: Sequence[str], tolerance: float =
     groups = Lookup.of(derive(estimates, sure=f"greatest(roc_error, pr_error, ks_limit - ks) <= {literal(tolerance)}"))
     results, unsure = [groups.frame.where("sure")], groups.frame.where("NOT sure")
     if not unsure.isEmpty():
-        results.append(summarize(groups.view(unsure).attach(rows, by, "left_semi"), by))
+        results.append(summarize(groups.view(unsure.select(*by)).attach(rows, by, "left_semi"), by))
     return union(project(result, *by, "n", "churners", *scores.RANKING) for result in results)

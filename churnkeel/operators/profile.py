@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from churnkeel.functions.bins import IS_OUTLIER, fences
-from churnkeel.functions.sql import literal, ratio
+from churnkeel.functions.sql import ratio
 from churnkeel.functions.values import present
 from churnkeel.operators.frequencies import (
     BY_FREQUENCY,
@@ -23,7 +23,18 @@ from churnkeel.plans.joins import lookup_join
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.ordering import running_totals
 from churnkeel.plans.reshape import features_to_slots, melt, melt_measures, slots_to_features
-from churnkeel.schema import Features
+from churnkeel.schema import Features, Schema
+
+SUMMARY: Schema = {
+    "feature": "string",
+    "dtype": "string",
+    "missing_count": "bigint",
+    "missing_pct": "double",
+    "n_unique": "bigint",
+    **dict.fromkeys(("mean", "median", "std", "min", "max", "p1", "p99"), "double"),
+    "outliers_count": "bigint",
+    "top": "string",
+}
 
 _QUANTILES = {
     "p1": Fraction(1, 100),
@@ -92,10 +103,7 @@ class Profile:
             n_unique="coalesce(n_unique, 0)",
             outliers_count="IF(is_measure, coalesce(outliers_count, 0), NULL)",
         )
-        return report.select(
-            *("feature", "dtype", "missing_count", "missing_pct", "n_unique"),
-            *("mean", "median", "std", "min", "max", "p1", "p99", "outliers_count", "top"),
-        )
+        return report.select(*SUMMARY)
 
     def categories(self) -> DataFrame:
         """Each value of each code with its ``row_count``, its ``share`` and its ``frequency_rank``."""

@@ -74,6 +74,6 @@ def median_filled_bounds(counts: DataFrame, keys: Sequence[str], lower: Fraction
     ends = _positions([lower, upper], "known_total + gaps_total")
     ranks = f"concat({_neighbours(middle)}, {_neighbours(ends, 'gaps_total')}, {_neighbours(ends)})"
     found = derive(order_statistics(counts, keys, ranks), fill=f"{_interpolated(middle, 'found')}[0]")
-    filled = derive(found, filled="zip_with(slice(found, 3, 4), slice(found, 7, 4), (a, b) -> greatest(a, least(fill, b)))")
+    filled = "zip_with(slice(found, 3, 4), slice(found, 7, 4), (a, b) -> greatest(a, least(fill, b)))"
     bounds = _interpolated(ends, "filled")
-    return project(filled, *keys, "fill", low=f"{bounds}[0]", high=f"{bounds}[1]")
+    return project(derive(found, filled=filled), *keys, "fill", low=f"{bounds}[0]", high=f"{bounds}[1]")

@@ -77,10 +77,9 @@ def by_approx_score_quantile(predictions: DataFrame, segments: int = 10) -> Data
 
 
 def _between_edges(levels: DataFrame, edges: DataFrame, by: Sequence[str], segments: int) -> DataFrame:
-    keys = [*by, "_all"]
-    bounds = Lookup.of(derive(edges, _all="true", cuts="slice(edges, 2, size(edges) - 2)"))
+    bounds = Lookup.of(derive(edges, cuts="slice(edges, 2, size(edges) - 2)"))
     placed = derive(
-        bounds.attach(derive(levels, _all="n > 0"), keys),
+        bounds.attach(levels, by),
         segment_no=f"1 + {bin_number('value', cuts_in('cuts', segments - 1), right_closed=True)}",
         score_sum="n * value",
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.sql import literal, struct
+from churnkeel.functions.sql import literal, quote, quoted
 from churnkeel.functions.values import present
 from churnkeel.plans.frames import aggregate, project
 from churnkeel.plans.lineage import few_tasks
@@ -35,12 +35,13 @@ def approx_quantiles(frame: DataFrame, measures: Sequence[str], shares: Sequence
 def distinct_sketches(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and column (``feature``): the exact ``value_count`` and a ``sketch`` of at most 16 kB."""
     types = dict(frame.dtypes)
-    summaries = {}
-    for i, name in enumerate(columns):
-        value = present(name, types[name])
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_PRECISION})"
-        summaries[f"summary{i}"] = struct([f"count({value}) AS value_count", f"{sketch} AS sketch"])
-    long = slots_to_features(melt(aggregate(few_tasks(frame), by, **summaries), list(summaries), by), columns)
+    hashes = {name: f"IF({present(name, types[name])} IS NULL, NULL, xxhash64({quote(name)}))" for name in columns}
+    summaries = {
+        name: f"struct(count({hashed}) AS value_count, hll_sketch_agg({hashed}, {DISTINCT_PRECISION}) AS sketch)"
+        for name, hashed in zip(columns, quoted(columns))
+    }
+    sketched = aggregate(project(few_tasks(frame), *by, **hashes), by, **summaries)
+    long = slots_to_features(melt(sketched, quoted(columns), by), columns)
     return project(long, *by, "feature", value_count="value.value_count", sketch="value.sketch")
 
 

@@ -38,10 +38,10 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:
-    """A few rows, such as fitted parameters, as a frame that needs no Python worker to read."""
+    """A few rows, such as fitted parameters, as one partition that needs no Python worker to read."""
     spark_schema = StructType.fromDDL(ddl(schema))
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(spark_schema))
-    return spark.createDataFrame(table, spark_schema)
+    return spark.createDataFrame(table, spark_schema).coalesce(1)
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkeel.functions.sql import partition_by
-from churnkeel.plans.frames import aggregate, derive
+from churnkeel.functions.sql import literal, partition_by
+from churnkeel.plans.frames import aggregate, collect_at_most, derive
 from churnkeel.plans.lineage import materialize
 from churnkeel.session import parallelism
 
@@ -42,8 +42,14 @@ class Lookup:
         """Join ``rows`` to the summary; ``how`` is an inner or a left kind of join.
 
         A small summary is broadcast and the rows stay where they are. A large one is copied once
-        per salt, so that the rows of a hot key still meet it in many tasks.
+        per salt, so that the rows of a hot key still meet it in many tasks. Without keys the summary
+        is a single row, whose values become literals.
         """
+        if not on:
+            found = collect_at_most(self.frame, 1, "row in a summary without keys")
+            values = found[0] if found else dict.fromkeys(self.frame.columns)
+            constants = {name: f"CAST({literal(values[name])} AS {kind})" for name, kind in self.frame.dtypes}
+            return derive(rows if found or how == "left" else rows.limit(0), **constants)
         if self.small:
             return rows.join(F.broadcast(self.frame), list(on), how)
         salts = min(parallelism(rows.sparkSession), MAX_SALTS)
@@ -60,9 +66,8 @@ class Lookup:
         if self.small:
             over = f"OVER ({partition_by(by)})"
             return self.view(derive(rows, **{name: f"sum({sql}) {over}" for name, sql in summed.items()}))
-        keyed, keys = derive(rows, _all="true"), ["_all", *by]
-        sums = aggregate(keyed, keys, **{name: f"sum({sql})" for name, sql in summed.items()})
-        return self.view(lookup_join(keyed, sums, keys).drop("_all"))
+        sums = aggregate(rows, by, **{name: f"sum({sql})" for name, sql in summed.items()})
+        return self.view(lookup_join(rows, sums, by))
 
 
 def lookup_join(

@@ -1,8 +1,8 @@
 """Computing a frame once, and sizing the tasks that read it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.session import parallelism, scratch_path
+from churnkeel.session import parallelism, scratch_path, shared_folder
 
 _SUMMARY_WAVES = 4
 
@@ -18,6 +18,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint in the shared folder, keeping the partitions as they are."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, before costly work on each row.
 
@@ -32,4 +38,8 @@ def few_tasks(frame: DataFrame) -> DataFrame:
 
     Where every task emits a sketch, the number to merge then follows the cluster, not the data.
     """
-    return frame.coalesce(_SUMMARY_WAVES * parallelism(frame.sparkSession))
+    return frame.coalesce(summary_tasks(frame.sparkSession))
+
+
+def summary_tasks(spark: SparkSession) -> int:
+    return _SUMMARY_WAVES * parallelism(spark)

@@ -97,7 +97,8 @@ def psi(baseline: str, current: str, is_measure: str = IS_MEASURE, own_baseline:
             UNION ALL SELECT g, feature, value, category, false FROM new),
         bins AS (
             SELECT g, feature,
-                   IF({is_measure}, coalesce(len(list_filter(edges[2:-2], lambda e: e <= value)), 0)::VARCHAR, category),
+                   IF({is_measure}, coalesce(len(list_filter(edges[2:-2], lambda e: e <= value)), 0)::VARCHAR,
+                      category),
                    count(*) FILTER (is_old) AS b, count(*) FILTER (NOT is_old) AS c
             FROM sides LEFT JOIN {decile_edges("(FROM sides WHERE is_old)", "g, feature")} USING (g, feature)
             WHERE category IS NOT NULL GROUP BY 1, 2, 3)
@@ -133,7 +134,8 @@ def metrics(rows: str, group: str = "0") -> str:
     return f"""(
         SELECT g, count(*) AS n, sum(churn)::BIGINT AS churners, avg(proba_churn) AS mean_proba,
                avg(churn) AS actual_rate, {confusion()}, {RATIOS}, {LOSSES}, (fp + fn) / n AS error_rate,
-               (sum(churn * mid_rank) - churners * (churners + 1) / 2) / nullif(churners * (n - churners), 0) AS roc_auc,
+               (sum(churn * mid_rank) - churners * (churners + 1) / 2)
+                   / nullif(churners * (n - churners), 0) AS roc_auc,
                coalesce(avg(found / flagged) FILTER (churn = 1), 0) AS pr_auc,
                max(abs(found / greatest(positives, 1) - (flagged - found) / greatest(size - positives, 1))) AS ks,
                coalesce(avg(churn) FILTER (place <= size // 10) / nullif(avg(churn), 0), 0) AS lift_top_10

@@ -21,7 +21,8 @@ CSV_COLUMN_TYPES = f"""
     SELECT file_name, column_no::INT AS column_no, column_name, count(x) AS value_count,
            count(line_no) - count(x) AS null_count,
            CASE WHEN count(x) = 0 THEN 'double'
-                WHEN bool_and(regexp_full_match(x, '-?[0-9]+')) AND count(try_cast(x AS BIGINT)) = count(x) THEN 'bigint'
+                WHEN bool_and(regexp_full_match(x, '-?[0-9]+')) AND count(try_cast(x AS BIGINT)) = count(x)
+                    THEN 'bigint'
                 WHEN bool_and(regexp_full_match(x, '-?[0-9]+(,[0-9]+)?')) THEN 'double'
                 ELSE 'string' END AS inferred_type
     FROM (
@@ -68,6 +69,8 @@ DATASET_REFRESH_UPSERT = f"""
     WITH newest AS (
         SELECT *, IF(customer_id IN (SELECT customer_id FROM subscribers), 'updated', 'inserted') AS action
         FROM daily_batches WHERE churn IN (0, 1)
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY batch_date DESC, received_at DESC, row_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id ORDER BY batch_date DESC, received_at DESC, row_id DESC) = 1)
     SELECT customer_id, action, {", ".join(f"{cleaned(name)} AS {name}" for name in list(CUSTOMERS)[1:])}
-    FROM (FROM newest UNION ALL BY NAME SELECT *, 'kept' AS action FROM subscribers ANTI JOIN newest USING (customer_id))"""
+    FROM (FROM newest UNION ALL BY NAME
+          SELECT *, 'kept' AS action FROM subscribers ANTI JOIN newest USING (customer_id))"""

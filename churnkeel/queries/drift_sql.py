@@ -46,7 +46,8 @@ PSI_NUMERIC_BINS = f"""
               FROM {decile_edges(cells("baseline", MEASURES), "feature")}))
     SELECT *, {_TERM} AS psi_term
     FROM (SELECT bins.*, {_COUNTS} FROM bins LEFT JOIN {_both_sides(MEASURES)} cell
-          ON cell.feature = bins.feature AND value >= coalesce(lower_edge, '-inf') AND value < coalesce(upper_edge, 'inf')
+          ON cell.feature = bins.feature
+          AND value >= coalesce(lower_edge, '-inf') AND value < coalesce(upper_edge, 'inf')
           GROUP BY ALL)
     QUALIFY sum(current_count) OVER (PARTITION BY feature) > 0"""
 

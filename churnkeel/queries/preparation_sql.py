@@ -12,7 +12,8 @@ _FILLED = [f"max(coalesce(value, middle)) FILTER (feature = '{name}') AS {name}"
 ]
 
 IMPUTE_MISSING = f"""
-    SELECT row_id, (count(*) FILTER (category IS NULL AND (middle IS NOT NULL OR top IS NOT NULL)))::INT AS filled_count,
+    SELECT row_id,
+           (count(*) FILTER (category IS NULL AND (middle IS NOT NULL OR top IS NOT NULL)))::INT AS filled_count,
            {", ".join(_FILLED)}
     FROM {cells("daily_batches", keep="row_id")}
     LEFT JOIN {_MEDIANS} USING (feature) LEFT JOIN {modes(cells("subscribers", CODES))} USING (feature)
@@ -21,7 +22,8 @@ IMPUTE_MISSING = f"""
 WINSORIZE_MEASURES = f"""
     WITH filled AS (SELECT customer_id, feature, coalesce(value, middle) AS x
                     FROM {_DATASET} JOIN {_MEDIANS} USING (feature)),
-    bounds AS (SELECT feature, quantile_cont(x, 0.01) AS low, quantile_cont(x, 0.99) AS high FROM filled GROUP BY feature)
+    bounds AS (SELECT feature, quantile_cont(x, 0.01) AS low, quantile_cont(x, 0.99) AS high
+               FROM filled GROUP BY feature)
     {wide("filled JOIN bounds USING (feature)", "customer_id", "least(greatest(x, low), high)")}"""
 
 YEO_JOHNSON_APPLY = wide(

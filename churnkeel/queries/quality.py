@@ -32,14 +32,14 @@ def data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that each column would get in the dataset, in the baseline and in the new batches."""
 
-    def judge(table: str) -> list[dict]:
+    def roles_in(table: str) -> list[dict]:
         roles = infer_roles(read_table(spark, table_path(data_dir, table)), list(CUSTOMERS))
         return [
             {"table_name": table, "column_name": name, "n_unique": roles.n_unique[name], "role": role}
             for name, role in roles.role.items()
         ]
 
-    tables = concurrently(spark, *(partial(judge, table) for table in ("subscribers", "baseline", "daily_batches")))
+    tables = concurrently(spark, *(partial(roles_in, table) for table in ("subscribers", "baseline", "daily_batches")))
     schema = {"table_name": "string", "column_name": "string", "n_unique": "bigint", "role": "string"}
     judged = local_frame(spark, (row for rows in tables for row in rows), schema)
     return derive(judged, is_feature=f"role IN ('{NUMERICAL}', '{CATEGORICAL}')")
@@ -98,11 +98,9 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile quantiles of every measure of the batches, within a rank error of 0.1%."""
     shares = [percent / 100 for percent in _PROFILE_PERCENTS]
-    return approx_quantiles(load(spark, data_dir, "daily_batches"), MEASURES, shares).selectExpr(
-        "feature",
-        "value_count",
-        f"inline(arrays_zip({array(map(str, _PROFILE_PERCENTS))}, quantiles)) AS (quantile_pct, estimate)",
-    ).select("feature", "quantile_pct", "value_count", "estimate")
+    sketched = approx_quantiles(load(spark, data_dir, "daily_batches"), MEASURES, shares)
+    pairs = f"inline(arrays_zip({array(map(str, _PROFILE_PERCENTS))}, quantiles)) AS (quantile_pct, estimate)"
+    return sketched.selectExpr("*", pairs).select("feature", "quantile_pct", "value_count", "estimate")
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

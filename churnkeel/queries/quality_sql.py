@@ -23,7 +23,8 @@ _OF_MEASURES = ("mean", "median", "std", "min", "max", "p1", "p99", "outliers_co
 QUALITY_SUMMARY = f"""
     SELECT feature, (MAP {dict(CUSTOMERS)})[feature] AS dtype, missing_count, missing_pct, n_unique,
            {", ".join(f"IF({IS_MEASURE}, {name}, NULL) AS {name}" for name in _OF_MEASURES)}, top
-    FROM {statistics(cells("subscribers", (*ALL_FEATURES.names, "churn")))} LEFT JOIN {modes(_LABELS)} USING (feature)"""
+    FROM {statistics(cells("subscribers", (*ALL_FEATURES.names, "churn")))}
+    LEFT JOIN {modes(_LABELS)} USING (feature)"""
 
 CATEGORY_COUNTS = f"""
     SELECT feature, category, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share,

@@ -10,7 +10,8 @@ BATCH_SCORING_JOB = f"SELECT row_id, customer_id, batch_date, model_version, pro
 FILE_SCORING_JOB = f"""
     WITH needed AS (SELECT feature FROM {terms(SERVING, "measure")} UNION SELECT feature FROM {terms(SERVING, "code")}),
     admitted AS MATERIALIZED (
-        FROM {PARSED_LINES} SEMI JOIN (FROM {FILE_HEADERS} WHERE list_has_all(names, (SELECT list(feature) FROM needed)))
+        FROM {PARSED_LINES}
+        SEMI JOIN (FROM {FILE_HEADERS} WHERE list_has_all(names, (SELECT list(feature) FROM needed)))
         USING (file_name))
     SELECT file_name, line_no, customer_id, proba_churn, prediction
     FROM {linear_scores("admitted", "concat(line_no, ' ', file_name)")} WHERE reason IS NULL"""

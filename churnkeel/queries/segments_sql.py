@@ -24,7 +24,8 @@ SEGMENT_BY_CUSTOMER_ATTRIBUTE = f"""
     SELECT feature AS attribute, category AS segment, count(*) AS row_count, count(DISTINCT customer_id) AS customers,
            {_MEANS}, avg(churn) / (SELECT nullif(avg(churn), 0) FROM {USABLE}) AS lift
     FROM {USABLE}
-    JOIN {cells("subscribers", ("income", "marital", "prizm_social_one", "refurb_new"), "customer_id")} USING (customer_id)
+    JOIN {cells("subscribers", ("income", "marital", "prizm_social_one", "refurb_new"), "customer_id")}
+    USING (customer_id)
     WHERE category IS NOT NULL GROUP BY feature, category"""
 
 _SEGMENTED = cells(USABLE, ("area", "crclscod", "hnd_price"), "customer_id, churn, proba_churn")

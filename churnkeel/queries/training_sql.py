@@ -34,7 +34,8 @@ TUNING_CANDIDATE_SUMMARY = f"""
           FROM judged GROUP BY search_id, model_family)"""
 
 STORED_MODEL_IMPORTANCE = f"""
-    SELECT model_version, place::INT AS "position", concat_ws('_', feature, category) AS name, abs(weight) AS importance,
+    SELECT model_version, place::INT AS "position", concat_ws('_', feature, category) AS name,
+           abs(weight) AS importance,
            abs(weight) / nullif(sum(abs(weight)) OVER (PARTITION BY model_version), 0) AS share,
            (row_number() OVER (PARTITION BY model_version ORDER BY abs(weight) DESC, place))::INT AS importance_rank
     FROM (SELECT * EXCLUDE fill FROM {terms("model_versions", "measure")}

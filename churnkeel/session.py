@@ -16,12 +16,13 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _RUNTIME_DEFAULTS = {
-    # The JVM only interprets longer methods. Beyond this size Spark generates several short ones,
-    # which makes expressions over fifty columns about three times faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM compiles long methods late, and those over 8,000 bytes never. Beyond this size Spark
+    # generates several short ones, which makes work on fifty columns two to three times faster.
+    "spark.sql.codegen.hugeMethodLimit": "2500",
     # Streaming state that grows with the rows must be able to exceed the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,7 +20,8 @@ FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is a Parquet file or a folder of them."""
-    return any(name.lower().endswith(".parquet") for name in (path.rstrip("/"), next(files.list_names(spark, path), "")))
+    first_file = next(files.list_names(spark, path), "")
+    return any(name.lower().endswith(".parquet") for name in (path.rstrip("/"), first_file))
 
 
 def read_lines(spark: SparkSession, path: str, may_be_empty: bool = False) -> DataFrame:

@@ -1,5 +1,7 @@
 """The table of ingested files: typed rows, a quarantine and a record of every file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.functions.sql import one_of
@@ -25,23 +27,28 @@ class LoadTable(Table):
 
     def load(self, parsed: DataFrame, label: str = "") -> None:
         cases = " ".join(f"WHEN '{status}' THEN '{part}'" for status, part in _PARTS.items())
-        numbered = self._conform(derive(parsed, load_no=str(len(self.committed()))))
+        numbered = self._conform(derive(parsed, load_no=str(self.next_number())))
         with self.draft(label) as edition:
             derive(numbered, part=f"CASE status {cases} END").write.partitionBy("part").parquet(edition)
 
     def read(self, *statuses: str) -> DataFrame:
         """The current lines with one of these statuses, by default with any."""
-        lines = self._stored(statuses or tuple(_PARTS))
-        if len(self.committed()) > 1:
-            newest = aggregate(self._stored(("header",)), ["file_name"], load_no="max(load_no)")
+        editions = self.committed()
+        lines = self._stored(editions, statuses or tuple(_PARTS))
+        if len(editions) > 1:
+            newest = aggregate(self._stored(editions, ["header"]), ["file_name"], load_no="max(load_no)")
             lines = lookup_join(lines, newest, ["file_name", "load_no"], "left_semi")
         return lines.drop("load_no")
 
-    def _stored(self, statuses: tuple[str, ...]) -> DataFrame:
+    def read_last_load(self, *statuses: str) -> DataFrame:
+        """Like :meth:`read`, for only the files that were loaded last."""
+        return self._stored(self.committed()[-1:], statuses or tuple(_PARTS)).drop("load_no")
+
+    def _stored(self, editions: Sequence[str], statuses: Sequence[str]) -> DataFrame:
         parts = {f"part={_PARTS[status]}" for status in statuses}
         folders = [
             f"{edition}/{name}"
-            for edition in self.committed()
+            for edition in editions
             for name in files.list_names(self.spark, edition)
             if name in parts
         ]

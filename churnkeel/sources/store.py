@@ -39,18 +39,25 @@ class Editions:
 
     def committed(self) -> list[str]:
         """The folders of the complete editions, oldest first."""
+        if not files.is_folder(self.spark, self.root):
+            return []
         return sorted(f"{self.root}/{name}" for name in files.list_names(self.spark, f"{self.root}/{_COMMITS}"))
 
     def latest(self) -> str | None:
         return next(reversed(self.committed()), None)
 
+    def next_number(self) -> int:
+        """Counts on from the last edition, so that the order holds after old ones were cleared away."""
+        latest = self.latest()
+        return int(latest.rpartition("/")[2].partition("-")[0]) + 1 if latest else 1
+
     def has(self, label: str) -> bool:
         return any(folder.endswith(f"~{label}") for folder in self.committed())
 
     @contextmanager
     def draft(self, label: str = "") -> Iterator[str]:
         """Yield a new folder to write into, and commit it if the block ends without an error."""
-        name = f"{len(self.committed()) + 1:09d}-{uuid.uuid4().hex[:8]}" + (f"~{label}" if label else "")
+        name = f"{self.next_number():09d}-{uuid.uuid4().hex[:8]}" + (f"~{label}" if label else "")
         yield f"{self.root}/{name}"
         files.write_text(self.spark, f"{self.root}/{_COMMITS}/{name}", "")
 

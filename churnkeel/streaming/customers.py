@@ -4,6 +4,8 @@ No watermark is set, because a late row must still count. Spark keeps state only
 whose keys follow the calendar; per-customer results live in their stored table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.functions.bins import IS_OUTLIER
@@ -23,6 +25,8 @@ from churnkeel.sources.store import SnapshotTable, UpsertTable
 from churnkeel.sources.tables import read_table
 from churnkeel.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stream_reader
 
+logger = logging.getLogger(__name__)
+
 DRIFT_SPAN_DAYS = 7
 
 _DRIFT: Schema = {
@@ -90,6 +94,8 @@ def monitor_drift(
         histogram = aggregate(spans, ["window_start", "feature", "bin"], n="sum(n)")
         drift = global_psi(normal.psi_of_histogram(histogram, ["window_start"]), ["window_start"])
         table.replace(derive(drift, alert=f"psi_global >= {literal(policy.psi_threshold)}"), label)
+        if newest := table.read().where("alert").orderBy("window_start", ascending=False).first():
+            logger.warning("drift calls for retraining: PSI %.3f from %s on", newest.psi_global, newest.window_start)
 
     run_stream(normal.count_bins([binned], ["day"]), table, report, "complete", pace)
     return table.read()

@@ -21,7 +21,7 @@ from churnkeel.schema import ALL_FEATURES, CUSTOMERS, MEASURES, TABLES, Schema
 
 NAN = float("nan")
 MONDAY = datetime.datetime(2025, 3, 31)
-AREAS = ["North"] * 6 + ["north", " North", "", 'a,"b";c', "Caña", "Caña", "～", "\U0001f4f1", None]
+AREAS = ["North"] * 6 + ["north", " North", "", 'a,"b";c', "Caña", "Can\u0303a", "\uff5e", "\U0001f4f1", None]
 AREAS += ["it's ${user.name} \\n", "long " * 40]
 
 
@@ -119,7 +119,7 @@ def customer_files(dice: random.Random) -> dict[str, list[str]]:
     full = table(list(CUSTOMERS), 25)
     odd = ["", "7", "8;1.5", "9;1,5,5", "10;1e3", "11;+1", "12;,5", ";1", "99999999999999999999", "1,0", " ", "-0;-0,0"]
     return {
-        "full.csv": ["﻿" + full[0], *full[1:], *odd, full[0], full[1], full[2] + ";spill"],
+        "full.csv": ["\ufeff" + full[0], *full[1:], *odd, full[0], full[1], full[2] + ";spill"],
         "reversed order.CSV": table(list(reversed(CUSTOMERS)), 10),
         "narrow.csv": ["Customer_ID;rev_mean;Note;note;mou_mean", '1;2,5;"x;""y""";;', "2;n.d.;NA;z;", "3;4"],
         "no id.csv": ["rev_mean;area", "1;North"],
@@ -196,7 +196,8 @@ def model_versions(dice: random.Random) -> list[dict]:
         ("income", "7", "09"),
         ("area", "North", ""),
     ]
-    stages = [("Production", 0.8, 0.6), ("Production", 0.8, NAN), ("None", 0.7, 0.35), ("None", NAN, 0.9), ("none", 1, 1)]
+    stages = [("Production", 0.8, 0.6), ("Production", 0.8, NAN), ("None", 0.7, 0.35)]
+    stages += [("None", NAN, 0.9), ("none", 1.0, 1.0)]
     shape = {"fill": 1.0, "low": -2.0, "high": 15.0, "center": 0.5, "spread": 4.0}
     return [
         {

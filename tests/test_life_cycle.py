@@ -10,7 +10,7 @@ from churnkeel import cli
 from churnkeel.jobs import retraining, scoring, training
 from churnkeel.jobs.logs import RunLog
 from churnkeel.models import learning, saved
-from churnkeel.models.candidates import DEPTHWISE, FAMILIES, LOGISTIC, Candidate, load_candidate, save_candidate
+from churnkeel.models.candidates import DEPTHWISE, FAMILIES, Candidate, load_candidate, save_candidate
 from churnkeel.models.registry import read_versions
 from churnkeel.queries import training as queries
 from churnkeel.settings import DEFAULT_POLICY

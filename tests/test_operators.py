@@ -29,7 +29,12 @@ def test_metrics_of_four_predictions(spark):
 
 def test_roles_at_their_limits(spark):
     rows = spark.range(400).selectExpr(
-        "id AS customer_id", "0 AS churn", "id % 19 AS a", "id % 20 AS b", "string(id % 50) AS c", "string(id % 51) AS d"
+        "id AS customer_id",
+        "0 AS churn",
+        "id % 19 AS a",
+        "id % 20 AS b",
+        "string(id % 50) AS c",
+        "string(id % 51) AS d",
     )
     assert infer_roles(rows).features == Features(("b",), ("a", "c"))
     assert infer_roles(rows.where("customer_id < 380")).features == Features(("a", "b"), ("c",))

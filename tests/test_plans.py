@@ -72,6 +72,13 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd, nothing_is_
     assert_same_rows(query(spark, odd), run_sql(sql, odd)[1])
 
 
+def test_a_summary_without_keys_is_attached_without_a_join(spark):
+    rows = spark.range(3)
+    attached = Lookup.of(aggregate(rows, [], ids="sort_array(collect_list(id))")).attach(rows, [])
+    assert_same_rows(attached, [(i, [0, 1, 2]) for i in range(3)])
+    assert Lookup.of(spark.range(0).toDF("other")).attach(rows, []).isEmpty()
+
+
 def test_quantiles_equal_numpy_for_every_mix_of_values_and_gaps(spark):
     dice = np.random.default_rng(3)
     sizes = [(values, gaps) for values in (1, 2, 3, 10, 11, 150) for gaps in (0, 1, 5, 400)]

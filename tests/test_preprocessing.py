@@ -79,8 +79,8 @@ def test_the_fit_job_reports_every_step(spark, data_dir):
     for name, step in steps.items():
         column = dataset[name]
         if CUSTOMERS[name] == "string" or column.nunique() < min(20, len(column) / 20):
-            mode = brute_force.text_form(name, column.mode().min())
-            assert (step.role, step.fill_text, step.n_outputs, step.fill) == ("categorical", mode, column.nunique(), None)
+            assert (step.role, step.n_outputs, step.fill) == ("categorical", column.nunique(), None)
+            assert step.fill_text == brute_force.text_form(name, column.mode().min())
             continue
         clipped = brute_force.winsorized(column)
         powered = brute_force.yeo_johnson(clipped, step.power).astype(float)
@@ -95,7 +95,8 @@ def test_the_stage_works_in_a_saved_pipeline(spark, tiny, output):
     fitted.save(output)
     loaded = PipelineModel.load(output)
     assert loaded.stages[0].roles.role["area"] == "categorical"
-    assert loaded.transform(rows).select("probability").collect() == fitted.transform(rows).select("probability").collect()
+    before, after = (model.transform(rows).select("probability").collect() for model in (fitted, loaded))
+    assert after == before
 
 
 def test_nothing_transforms_before_it_is_fitted(spark, output):

@@ -1,8 +1,6 @@
 import datetime
 from pathlib import Path
 
-import pytest
-
 from churnkeel.plans.frames import aggregate, derive, local_frame
 from churnkeel.sources.store import Document, FolderTable, LogTable, SnapshotTable, UpsertTable
 from churnkeel.sources.tables import read_table, table_exists

@@ -5,7 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from churnkeel.queries import deliveries_sql, drift_sql, evaluation_sql, quality_sql, runs_sql, scoring_sql, segments_sql
+from churnkeel.queries import (
+    deliveries_sql,
+    drift_sql,
+    evaluation_sql,
+    quality_sql,
+    runs_sql,
+    scoring_sql,
+    segments_sql,
+)
 from churnkeel.schema import TABLES
 from churnkeel.sources import files
 from churnkeel.sources.tables import table_path
