@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
@@ -17,6 +18,8 @@ from churnkeel.plans.lineage import checkpointed
 from churnkeel.plans.tasks import concurrently
 from churnkeel.schema import SCORE, TARGET
 
+logger = logging.getLogger(__name__)
+
 _VECTOR = "_vector"
 _PROBABILITIES = "_probabilities"
 _HELD_OUT = "_held_out"
@@ -50,7 +53,10 @@ class Boosting:
     @classmethod
     def from_params(cls, params: Mapping) -> Boosting:
         """The known, non-null parameters; leaf-weight penalties have no counterpart in Spark ML."""
-        return cls(**{field.name: params[field.name] for field in fields(cls) if params.get(field.name) is not None})
+        known = {field.name for field in fields(cls)}
+        if ignored := sorted(set(params) - known):
+            logger.warning("these boosting parameters have no effect: %s", ", ".join(ignored))
+        return cls(**{name: value for name, value in params.items() if name in known and value is not None})
 
     @property
     def depth(self) -> int:

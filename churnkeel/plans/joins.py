@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import literal, partition_by
-from churnkeel.plans.frames import aggregate, collect_at_most, derive
-from churnkeel.plans.lineage import materialize
-from churnkeel.session import parallelism
+from churnkeel.plans.frames import aggregate, collect_at_most, derive, project
+from churnkeel.plans.lineage import materialize, task_budget
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
-MAX_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -41,9 +39,9 @@ class Lookup:
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the summary; ``how`` is an inner or a left kind of join.
 
-        A small summary is broadcast and the rows stay where they are. A large one is copied once
-        per salt, so that the rows of a hot key still meet it in many tasks. Without keys the summary
-        is a single row, whose values become literals.
+        A small summary is broadcast and the rows stay where they are. A large one is joined by a
+        shuffle in which hot keys are salted. Without keys the summary is a single row, whose values
+        become literals.
         """
         if not on:
             found = collect_at_most(self.frame, 1, "row in a summary without keys")
@@ -52,10 +50,8 @@ class Lookup:
             return derive(rows if found or how == "left" else rows.limit(0), **constants)
         if self.small:
             return rows.join(F.broadcast(self.frame), list(on), how)
-        salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-        salted = derive(rows, _salt=f"int(pmod(xxhash64(spark_partition_id(), *), {salts}))")
-        copies = derive(self.frame, _salt=f"explode(sequence(0, {salts - 1}))")
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        # The keys of a stream cannot be counted ahead.
+        return rows.join(self.frame, list(on), how) if rows.isStreaming else salted_join(rows, self.frame, on, how)
 
     def with_totals(self, by: Sequence[str], /, **summed: str) -> "Lookup":
         """Add to each row the sums of the named expressions over its ``by`` group; null groups are left out.
@@ -70,9 +66,22 @@ class Lookup:
         return self.view(lookup_join(rows, sums, by))
 
 
-def lookup_join(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def salted_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over tasks in proportion to its size.
+
+    A key is hot if it has more than an even share of the rows. There are thus fewer hot keys than
+    shares, which bounds both their broadcast and the extra copies of the summary.
+    """
+    on, sizes = list(on), materialize(aggregate(rows, on, _size="count(*)"))
+    share = 1 + (aggregate(sizes, [], rows="sum(_size)").first().rows or 0) // task_budget(rows.sparkSession)
+    hot = F.broadcast(project(sizes.where(f"_size > {share}"), *on, _salts=f"int(ceil(_size / {share}))"))
+    # The partition number is hashed too, so that identical rows also spread.
+    salted = derive(rows.join(hot, on, "left"), _salt="pmod(hash(spark_partition_id(), *), coalesce(_salts, 1))")
+    copies = derive(summary.join(hot, on, "left"), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a per-key summary, by broadcast if it is small and by salting otherwise."""
     return Lookup.of(summary).attach(rows, on, how)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.session import parallelism, scratch_path, shared_folder
 
-_SUMMARY_WAVES = 4
+_TASKS_PER_CORE = 4
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -38,8 +38,9 @@ def few_tasks(frame: DataFrame) -> DataFrame:
 
     Where every task emits a sketch, the number to merge then follows the cluster, not the data.
     """
-    return frame.coalesce(summary_tasks(frame.sparkSession))
+    return frame.coalesce(task_budget(frame.sparkSession))
 
 
-def summary_tasks(spark: SparkSession) -> int:
-    return _SUMMARY_WAVES * parallelism(spark)
+def task_budget(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy when some take longer than others."""
+    return _TASKS_PER_CORE * parallelism(spark)

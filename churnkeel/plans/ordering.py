@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from churnkeel.functions.sql import literal, partition_by, struct
 from churnkeel.plans.frames import aggregate, derive, project
 from churnkeel.plans.joins import lookup_join
-from churnkeel.session import parallelism
+from churnkeel.plans.lineage import task_budget
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
-_SLICES_PER_CORE = 4
 _SAMPLES_PER_SLICE = 20
 _SAMPLE_SEED = 1
 
@@ -52,10 +51,7 @@ def running_totals(
     slice_order = f"{partition_by(group)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
     offsets = derive(
         aggregate(sliced, cell, **{f"{w}_inside": f"sum({w})" for w in weights}),
-        **{
-            f"{w}_before": f"coalesce(sum({w}_inside) OVER ({slice_order} 1 PRECEDING), 0)"
-            for w in weights
-        },
+        **{f"{w}_before": f"coalesce(sum({w}_inside) OVER ({slice_order} 1 PRECEDING), 0)" for w in weights},
         **{f"{w}_total": f"sum({w}_inside) OVER ({slice_order} UNBOUNDED FOLLOWING)" for w in weights},
     )
     if per_slice:
@@ -69,16 +65,9 @@ def running_totals(
     return totals.drop("_slice", *(f"{w}_{part}" for w in weights for part in ("before", "inside")))
 
 
-def ranked(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    *,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+def ranked(frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in column ``name``; the sort keys must be unique."""
-    counted = running_totals(derive(frame, _row="1L"), group, order, ["_row"], sample_from=sample_from)
+    counted = running_totals(derive(frame, _row="1L"), group, order, ["_row"])
     return counted.withColumnRenamed("_row_through", name).drop("_row_total")
 
 
@@ -91,9 +80,9 @@ def _with_slices(frame: DataFrame, order: Sequence[str], sample_from: DataFrame)
     key = order[0] if len(order) == 1 else struct(f"{sql} AS k{i}" for i, sql in enumerate(order))
     keys = project(sample_from, key=key)
     rows = keys.count()
-    wanted = max(_SLICES_PER_CORE * parallelism(frame.sparkSession), rows / ROWS_PER_SLICE)
+    wanted = max(task_budget(frame.sparkSession), rows / ROWS_PER_SLICE)
     depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
-    sample_size = _SAMPLES_PER_SLICE << depth
+    sample_size = _SAMPLES_PER_SLICE * 2**depth
     sample = keys.sample(min(1.0, sample_size / max(rows, 1)), _SAMPLE_SEED)
     drawn = sample.orderBy("key").limit(2 * sample_size).selectExpr("to_json(struct(key))").collect()
 
@@ -101,7 +90,7 @@ def _with_slices(frame: DataFrame, order: Sequence[str], sample_from: DataFrame)
     texts, element = [row[0] for row in drawn] or ["{}"], keys.schema.simpleString()
     steps = ["0 AS _part0"]
     for level in range(depth):
-        middles = ",".join(texts[(2 * part + 1) * len(texts) >> level + 1] for part in range(1 << level))
+        middles = ",".join(texts[int((part + 0.5) / 2**level * len(texts))] for part in range(2**level))
         middle = f"get(from_json({literal(f'[{middles}]')}, {literal(f'array<{element}>')}).key, _part{level})"
         steps.append(f"2 * _part{level} + IF({key} >= {middle}, 1, 0) AS _part{level + 1}")
     # Behind a generator, no filter on the slice can pull the whole search into one huge expression.

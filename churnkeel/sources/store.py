@@ -11,7 +11,7 @@ rules; this library deletes no output.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +51,11 @@ class Editions:
         latest = self.latest()
         return int(latest.rpartition("/")[2].partition("-")[0]) + 1 if latest else 1
 
+    def labels(self) -> set[str]:
+        return {folder.rpartition("/")[2].rpartition("~")[2] for folder in self.committed()}
+
     def has(self, label: str) -> bool:
-        return any(folder.endswith(f"~{label}") for folder in self.committed())
+        return label in self.labels()
 
     @contextmanager
     def draft(self, label: str = "") -> Iterator[str]:
@@ -172,6 +175,7 @@ class FolderTable(Editions):
     """
 
     _SCHEMA_FILE = "_schema.ddl"
+    _MANIFEST = "manifest"
 
     def __init__(
         self, spark: SparkSession, root: str, file_format: str = "csv", key: str = "run_id", prefix: str = "run"
@@ -184,10 +188,13 @@ class FolderTable(Editions):
 
     def folders(self) -> dict[str, str]:
         """The current folder of every published value, by folder name."""
+        return self._folders_of(self.committed())
+
+    def _folders_of(self, editions: Iterable[str]) -> dict[str, str]:
         start = f"{self.prefix}="
         return {
             name.removeprefix(start): f"{edition}/{name}"
-            for edition in self.committed()
+            for edition in editions
             for name in files.list_names(self.spark, edition)
             if name.startswith(start)
         }
@@ -196,11 +203,12 @@ class FolderTable(Editions):
         """The rows whose key has no folder yet. As a filter, this lets a partitioned scan skip the others."""
         return rows.where(f"NOT {one_of(self._folder_name, self.folders())}")
 
-    def publish(self, rows: DataFrame, summary: bool = False) -> None:
+    def publish(self, rows: DataFrame, summary: bool = False, manifest: DataFrame | None = None) -> None:
         """Write the rows of each key as that key's new folder, all in one commit.
 
         Rebalancing gathers a small key into one file and splits a large one over many tasks. A
         ``summary`` has only a few rows per key; its cost is in creating files, so all cores share that.
+        A ``manifest`` is any small table about the rows that should be committed with them.
         """
         named = derive(rows, **{self.prefix: self._folder_name})
         if summary:
@@ -210,17 +218,22 @@ class FolderTable(Editions):
         with self.draft() as edition:
             formats.writer(placed, self.file_format).partitionBy(self.prefix).save(edition)
             files.write_text(self.spark, f"{edition}/{self._SCHEMA_FILE}", ddl(dict(rows.dtypes)))
+            if manifest is not None:
+                manifest.write.parquet(f"{edition}/{self._MANIFEST}")
 
-    def read(self, *editions: str) -> DataFrame:
-        """The rows of the current folders, by default of all editions. There must be an edition."""
+    def manifest(self, edition: str) -> DataFrame:
+        return self.spark.read.parquet(f"{edition}/{self._MANIFEST}")
+
+    def read(self) -> DataFrame:
+        """The rows of all current folders. Something must have been published."""
         schemas = {
-            edition: files.read_text(self.spark, f"{edition}/{self._SCHEMA_FILE}")
-            for edition in editions or self.committed()
+            edition: files.read_text(self.spark, f"{edition}/{self._SCHEMA_FILE}") for edition in self.committed()
         }
+        if not schemas:
+            raise FileNotFoundError(f"nothing is published at {self.root}")
         by_schema: dict[str, list[str]] = {schema: [] for schema in schemas.values()}
-        for folder in self.folders().values():
-            if schema := schemas.get(folder.rpartition("/")[0]):
-                by_schema[schema].append(folder)
+        for folder in self._folders_of(schemas).values():
+            by_schema[schemas[folder.rpartition("/")[0]]].append(folder)
         return union(
             formats.reader(self.spark, self.file_format).schema(schema).load(folders)
             for schema, folders in by_schema.items()

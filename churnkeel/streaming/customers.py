@@ -85,6 +85,8 @@ def monitor_drift(
     not seven times.
     """
     normal = DriftBaseline(read_table(spark, baseline), MODEL_FEATURES)
+    # Counted now, because what a micro-batch stores in scratch space ends with it.
+    normal.shares()
     arrivals = derive(read_stream(spark, batches, BATCHES, pace), day="date(received_at)")
     binned = union(derive(part, bin="string(bin)") for part in normal.binned(arrivals, ["day"]))
     table = SnapshotTable(spark, f"{output}/live/drift", _DRIFT)

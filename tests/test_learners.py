@@ -14,7 +14,7 @@ from churnkeel.models.learning import SplitMatrix, fit_candidates
 from churnkeel.models.logistic import Penalty, fit_logistic
 from churnkeel.models.shapley import mean_contributions
 from churnkeel.plans.frames import local_frame
-from churnkeel.plans.lineage import summary_tasks
+from churnkeel.plans.lineage import task_budget
 from churnkeel.queries import scoring, training
 from churnkeel.schema import CUSTOMERS, MEASURES, MODEL_FEATURES, TREES, Features
 from churnkeel.sources.tables import load
@@ -56,7 +56,7 @@ def test_the_solver_copes_with_collinear_constant_and_separating_columns(spark):
     rows = ({"churn": label, "features": row} for label, row in zip(labels.tolist(), inputs.tolist()))
     penalties = [Penalty(kind, c) for kind in ("l1", "l2") for c in (1e-3, 1.0, 1e3)]
     matrix = local_frame(spark, rows, {"churn": "bigint", "features": "array<double>"})
-    for fit in fit_logistic(matrix.repartition(summary_tasks(spark) + 3), 7, penalties):
+    for fit in fit_logistic(matrix.repartition(task_budget(spark) + 3), 7, penalties):
         weights = fit.best[1:]
         slopes = fit.penalty.c * (1 / (1 + np.exp(-fit.best[0] - inputs @ weights)) - labels) @ inputs
         lasso_pull = np.where(weights == 0, np.clip(-slopes, -1, 1), np.sign(weights))

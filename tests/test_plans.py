@@ -58,6 +58,16 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, skewed, nothing
         assert_same_rows(lookup.attach(skewed, ["g"], how), skewed.join(summary, "g", how))
 
 
+def test_salting_spreads_a_key_whose_rows_are_all_alike(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 40_000, numPartitions=64).selectExpr("IF(id % 2 = 0, -1, id) AS key")
+    joined = derive(joins.salted_join(rows, rows.distinct(), ["key"]), task="spark_partition_id()")
+    loads = [row.rows for row in aggregate(joined, ["task"], rows="count(*)").collect()]
+    assert sum(loads) == 40_000
+    assert max(loads) < 20_000
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -10,7 +10,7 @@ from churnkeel.models.preprocessing import fit_preprocessing
 from churnkeel.models.stages import NotFittedError, Preprocessor, PreprocessorModel
 from churnkeel.queries import preparation
 from churnkeel.schema import ALL_FEATURES, CUSTOMERS, MEASURES, Features
-from churnkeel.sources.tables import load
+from churnkeel.sources.tables import load, table_path
 from tests import awkward, brute_force
 from tests.support import read_pandas
 
@@ -99,6 +99,11 @@ def test_the_stage_works_in_a_saved_pipeline(spark, tiny, output):
     assert after == before
 
 
+def test_a_trial_fit_uses_only_its_sample(spark, odd, output):
+    fit_preprocessor(spark, table_path(odd, "subscribers"), output, sample=50)
+    assert load_preprocessor(spark, output).roles.row_count == 50
+
+
 def test_nothing_transforms_before_it_is_fitted(spark, output):
     with pytest.raises(NotFittedError):
         PreprocessorModel().transform(spark.range(1))
