@@ -33,7 +33,10 @@ def sample_share(frame: DataFrame, share: float, key: str, seed: int = DEFAULT_P
 
 
 def stratified_split(dataset: DataFrame, policy: Policy = DEFAULT_POLICY, key: str = ID) -> DataFrame:
-    """The labelled rows with ``split``: 'train', 'valid' or 'test', in the same shares for both classes."""
+    """The labelled rows with ``split``: 'train', 'valid' or 'test', in the same shares for both classes.
+
+    Rows of a class that repeat a key stay together, and the sizes are then exact up to one such group.
+    """
     test, valid = _exact(policy.test_share), _exact(policy.valid_share)
     if test + valid >= 1:
         raise ValueError("the test and validation shares leave no training rows")
@@ -45,7 +48,7 @@ def stratified_split(dataset: DataFrame, policy: Policy = DEFAULT_POLICY, key: s
     labelled, draw = dataset.where(LABELLED), _draw(key, policy.seed, "split")
     cases = [
         f"WHEN {TARGET} = {label} AND {draw} <= {literal(cutoff)} THEN '{name}'"
-        for label, cutoffs in _cutoffs(labelled, draw, f"int({TARGET})", sizes).items()
+        for label, cutoffs in _cutoffs(labelled, draw, f"int({TARGET})", sizes, allow_repeats=True).items()
         for name, cutoff in zip(("test", "valid"), cutoffs)
     ]
     return derive(labelled, split=f"CASE {' '.join(cases)} ELSE 'train' END" if cases else "'train'")
@@ -93,7 +96,7 @@ class _Search:
 
 
 def _cutoffs(
-    frame: DataFrame, draw: str, stratum: str, sizes: Callable[[int], list[int]]
+    frame: DataFrame, draw: str, stratum: str, sizes: Callable[[int], list[int]], allow_repeats: bool = False
 ) -> dict[int, list[int | None]]:
     """Per stratum and for each of ``sizes(rows)``, the draw up to which that many rows lie; None for 0."""
     draws = project(frame, stratum=stratum, draw=draw)
@@ -108,7 +111,7 @@ def _cutoffs(
         for search in unfinished:
             search.narrow(buckets[search.stratum], new_bits, shift)
         unfinished = [search for search in unfinished if search.wanted]
-        if not unfinished:
+        if not unfinished or (shift == 0 and allow_repeats):
             return {name: [search.cutoff for search in group] for name, group in searches.items()}
         if shift == 0:
             raise ValueError("the key does not identify rows: equal keys lie on both sides of the cutoff")

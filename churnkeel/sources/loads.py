@@ -25,6 +25,11 @@ class LoadTable(Table):
         verdict = {"reason": "string", "line_text": "string", "status": "string", "load_no": "int"}
         super().__init__(spark, root, {"file_name": "string", "line_no": "bigint", **columns, **verdict})
 
+    def is_loaded(self) -> bool:
+        """Whether the folder holds ingested files, and not another kind of output."""
+        names = (name for edition in self.committed() for name in files.list_names(self.spark, edition))
+        return next(names, "").startswith("part=")
+
     def load(self, parsed: DataFrame, label: str = "") -> None:
         cases = " ".join(f"WHEN '{status}' THEN '{part}'" for status, part in _PARTS.items())
         numbered = self._conform(derive(parsed, load_no=str(self.next_number())))

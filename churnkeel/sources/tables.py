@@ -12,6 +12,7 @@ from churnkeel.plans.lineage import materialize
 from churnkeel.schema import CUSTOMERS, TABLES, TARGET, Schema
 from churnkeel.sources import customer_files, files, formats
 from churnkeel.sources.lines import read_lines
+from churnkeel.sources.loads import LoadTable
 from churnkeel.sources.store import Editions
 
 
@@ -44,11 +45,14 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Customer rows, by suffix from a delivered CSV file or from Parquet; other formats are refused.
+    """Customer rows from a delivered CSV file, from Parquet or from the ingest job; other formats are refused.
 
-    The result has only the columns that the input has, so that callers can check for theirs.
+    From a file or from Parquet the result has only the columns that are there, so that callers can
+    check for theirs.
     """
-    suffix = PurePosixPath(path).suffix.lower()
+    suffix, ingested = PurePosixPath(path).suffix.lower(), LoadTable(spark, path, CUSTOMERS)
+    if ingested.is_loaded():
+        return customer_files.accepted_rows(ingested.read("accepted")).select(*CUSTOMERS)
     if suffix == ".csv":
         return _read_customer_file(spark, path)
     if suffix in ("", ".parquet") or files.is_folder(spark, path):

@@ -38,6 +38,7 @@ def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_pa
     assert_same_rows(table.read("accepted").select("customer_id"), [(1,), (2,)])
 
     assert_same_rows(ingest.ingest_customers(spark, second, output).select("customer_id"), [(5,), (2,)])
+    assert_same_rows(read_customers(spark, table.root).select("customer_id"), [(5,), (2,)])
     quarantine = table.read("rejected").select("file_name", "line_no", "reason", "line_text")
     assert_same_rows(quarantine, [("b.csv", 3, "more fields than the header", "3;4")])
 

@@ -49,6 +49,13 @@ def test_split_sizes_take_halves_upwards_in_each_class(spark):
         sampling.stratified_split(rows, Policy(test_share=0.9))
 
 
+def test_repeats_of_a_customer_share_their_split(spark):
+    rows = spark.range(3007).selectExpr("id DIV 3 AS customer_id", "1 AS churn")
+    split = sampling.stratified_split(rows).toPandas()
+    assert split.groupby("customer_id").split.nunique().max() == 1
+    assert (split.split == "test").sum() == pytest.approx(601, abs=2)
+
+
 def test_every_split_resembles_the_labelled_customers(spark, data_dir):
     labelled = read_pandas(data_dir, "subscribers").query("churn in (0, 1)")
     split = deliveries.stratified_split(spark, data_dir).toPandas().merge(labelled, on=["customer_id", "churn"])
