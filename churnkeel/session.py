@@ -43,6 +43,19 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime options for the length of a block, except those that the session sets itself."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
