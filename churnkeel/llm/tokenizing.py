@@ -2,11 +2,11 @@
 
 import os
 from collections.abc import Iterator
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,7 +15,8 @@ from churnkeel.plans.frames import project
 from churnkeel.plans.lineage import spread
 from churnkeel.plans.tasks import ship_with_tasks
 
-CACHED_WORDS = 700_000
+# A worker remembers words and their ids up to this size, some two million of them, and then starts afresh.
+CACHE_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 500
 _ID = np.dtype("<u4")
 
@@ -35,11 +36,14 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capaci
     id alone. Every row is a document, repeated or without an id; other columns are left behind. The
     file is read here and broadcast, so executors need no copy.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer_path).read_text(encoding="utf-8")})
     types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        # A worker keeps its own copy of a broadcast from task to task, and with it the words that it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(Tokenizer.from_str(shared.value["json"]))
+        encoder = shared.value["encoder"]
         for batch in text_slices(batches):
             pieces = []
             for doc_id, body in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
@@ -66,7 +70,7 @@ class _Encoder:
         if not self.by_word:
             return [np.array(self._ids(text or ""), _ID) for text in texts.to_pylist()]
         words = Words.of(texts)
-        slots = self._slots(words.vocabulary.to_pylist())
+        slots = self._slots(words.vocabulary)
         spelled = self.known.take(slots).take(words.codes)
         return np.split(spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[words.bounds[1:-1]])
 
@@ -74,19 +78,20 @@ class _Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.slot_of, self.known = {}, pa.array([], pa.list_(pa.uint32()))
+        self.words, self.known = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _slots(self, vocabulary: list[str]) -> np.ndarray:
+    def _slots(self, vocabulary: pa.Array) -> np.ndarray:
         """The place of each word's ids in ``known``, after adding the new words."""
-        if len(self.slot_of) > CACHED_WORDS:
+        if self.words.nbytes + self.known.nbytes > CACHE_BYTES:
             self._forget()
-        slots = np.fromiter(map(self.slot_of.get, vocabulary, repeat(-1)), np.int32, len(vocabulary))
-        missing = np.flatnonzero(slots < 0)
-        new = [vocabulary[place] for place in missing.tolist()]
-        slots[missing] = len(self.known) + np.arange(len(new))
-        self.slot_of.update(zip(new, slots[missing].tolist()))
-        added = (self._spell(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
-        self.known = pa.concat_arrays([self.known, *added])
+        places = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
+        slots = np.full(len(vocabulary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = vocabulary.filter(slots < 0).cast(pa.string())
+        slots[slots < 0] = len(self.words) + np.arange(len(new))
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        added = (self._spell(spelled[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
+        self.words, self.known = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.known, *added])
         return slots
 
     def _spell(self, words: list[str]) -> pa.ListArray:
