@@ -23,6 +23,7 @@ QUALITY = (*scores.REPORT, "roc_auc", "pr_auc", "brier", "log_loss", "ks", "lift
 METRICS = (*CONFUSION, *QUALITY)
 
 HIGHEST_FIRST = f"-{SCORE}"
+BY_CUSTOMER = (f"{ID} IS NULL", ID)
 # Score histograms have a bin for each multiple of 1/_GRID, where rounded scores tie, and one between any two.
 _GRID = 5000
 
@@ -38,11 +39,13 @@ def merge_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def cumulative_levels(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The levels of each group with the running totals of ``n`` and ``churners``."""
-    rows = usable(predictions, by)
-    return running_totals(merge_rows(rows, [*by, SCORE]), by, [HIGHEST_FIRST], ["n", "churners"], sample_from=rows)
+    levels = materialize(merge_rows(usable(predictions, by), [*by, SCORE]))
+    return running_totals(levels, by, [HIGHEST_FIRST], ["n", "churners"])
 
 
-def summarize(predictions: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
+def summarize(
+    predictions: DataFrame, by: Sequence[str] = (), threshold: float = scores.DECISION_THRESHOLD, **more: str
+) -> DataFrame:
     """Per group: ``n``, ``churners``, both means and every metric but the lift.
 
     ``more`` adds aggregates over the cumulative levels. What the caller does not select is not computed.
@@ -53,7 +56,7 @@ def summarize(predictions: DataFrame, by: Sequence[str] = (), **more: str) -> Da
         n="sum(n)",
         churners="sum(churners)",
         **scores.MEANS,
-        **scores.confusion(),
+        **scores.confusion(f"{SCORE} >= {literal(threshold)}"),
         **scores.LOSSES,
         **scores.RANKING,
         **more,
@@ -61,9 +64,9 @@ def summarize(predictions: DataFrame, by: Sequence[str] = (), **more: str) -> Da
     return derive(summary.where("n > 0"), **scores.REPORT, error_rate=scores.ERROR_RATE)
 
 
-def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n`` and the fourteen :data:`METRICS`."""
-    summary = summarize(predictions, by, **_cut_level("n_total DIV 10"))
+def evaluate(predictions: DataFrame, by: Sequence[str] = (), threshold: float = scores.DECISION_THRESHOLD) -> DataFrame:
+    """Per group: ``n`` and the fourteen :data:`METRICS`, where scores from ``threshold`` upwards predict churn."""
+    summary = summarize(predictions, by, threshold, **_cut_level("n_total DIV 10"))
     topped = derive(_with_top_churners(summary, predictions, by), lift_top_10=_lift("n DIV 10", "churners / n"))
     return project(topped, *by, "n", *METRICS)
 
@@ -71,7 +74,7 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def lift_at(predictions: DataFrame, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``k_pct``: how much richer in churners the top k percent are than the whole group.
 
-    The top is exactly floor(n * k / 100) rows; equal scores are ordered by customer, then by label.
+    The top is exactly floor(n * k / 100) rows; equal scores are ordered by customer, null last, then by label.
     A top without rows gives no result row.
     """
     shares = array(str(int(percent)) for percent in percents)
@@ -136,7 +139,7 @@ def _with_top_churners(summary: DataFrame, predictions: DataFrame, by: Sequence[
     rows = project(usable(predictions, by), *by, ID, TARGET, cut_score=SCORE)
     tied = materialize(merge_rows(cuts.view(mixed).attach(rows, level, "left_semi"), [*level, ID, TARGET]))
     taken = aggregate(
-        divided.attach(running_totals(tied, level, [ID, TARGET], ["n"]), level),
+        divided.attach(running_totals(tied, level, [*BY_CUSTOMER, TARGET], ["n"]), level),
         [*level, "cut_taken"],
         churners_taken="sum(greatest(0, least(churners, cut_taken - (n_through - n))))",
     )

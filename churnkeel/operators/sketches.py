@@ -1,4 +1,8 @@
-"""Single-pass estimates from mergeable sketches, for tables too large for the exact operators."""
+"""Single-pass estimates from mergeable sketches, for tables too large for the exact operators.
+
+Every split of the input is its own task and emits its own sketches. They are merged in two levels, so
+that no task receives those of the whole table.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +10,15 @@ from pyspark.sql import DataFrame
 
 from churnkeel.functions.sql import literal, quote, quoted
 from churnkeel.functions.values import present
-from churnkeel.plans.frames import aggregate, project
-from churnkeel.plans.lineage import few_tasks
+from churnkeel.plans.frames import aggregate, derive, project
+from churnkeel.plans.joins import settle
 from churnkeel.plans.reshape import melt, melt_measures, slots_to_features
 
-# A rank error of 1/4000 leaves room for merging under a promised error of 1/1000.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size has a standard rank error of 1/7000, a seventh of the promised 1/1000.
+QUANTILE_ACCURACY = 8192
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
+MERGE_FAN_IN = 256
 
 
 def approx_quantiles(frame: DataFrame, measures: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -21,15 +26,29 @@ def approx_quantiles(frame: DataFrame, measures: Sequence[str], shares: Sequence
 
     Every estimate is a value of the column whose rank is within n/1000 of the wanted one.
     """
-    sketched = aggregate(
-        melt_measures(few_tasks(frame), measures).where("value IS NOT NULL"),
-        ["slot"],
-        value_count="count(*)",
+    branches = aggregate(
+        _with_branch(melt_measures(frame, measures).where("value IS NOT NULL")),
+        ["slot", "_branch"],
+        n="count(*)",
         min="min(value)",
         max="max(value)",
-        quantiles=f"approx_percentile(value, {literal([float(share) for share in shares])}, {QUANTILE_ACCURACY})",
+        sketch=f"kll_sketch_agg_double(value, {QUANTILE_ACCURACY})",
+    )
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_ACCURACY})"
+    sketched = aggregate(
+        branches,
+        ["slot"],
+        value_count="sum(n)",
+        min="min(min)",
+        max="max(max)",
+        quantiles=f"kll_sketch_get_quantile_double({merged}, {literal([float(share) for share in shares])})",
     )
-    return slots_to_features(sketched, measures)
+    # The sketch is randomised, so its estimates are fixed before anything reads them twice.
+    return settle(slots_to_features(sketched, measures))
+
+
+def _with_branch(frame: DataFrame) -> DataFrame:
+    return derive(frame, _branch=f"spark_partition_id() DIV {MERGE_FAN_IN}")
 
 
 def distinct_sketches(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -40,9 +59,9 @@ def distinct_sketches(frame: DataFrame, columns: Sequence[str], by: Sequence[str
         name: f"struct(count({hashed}) AS value_count, hll_sketch_agg({hashed}, {DISTINCT_PRECISION}) AS sketch)"
         for name, hashed in zip(columns, quoted(columns))
     }
-    sketched = aggregate(project(few_tasks(frame), *by, **hashes), by, **summaries)
+    sketched = aggregate(_with_branch(project(frame, *by, **hashes)), [*by, "_branch"], **summaries)
     long = slots_to_features(melt(sketched, quoted(columns), by), columns)
-    return project(long, *by, "feature", value_count="value.value_count", sketch="value.sketch")
+    return aggregate(long, [*by, "feature"], value_count="sum(value.value_count)", sketch="hll_union_agg(value.sketch)")
 
 
 def merge_distinct(sketches: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import literal, partition_by
 from churnkeel.plans.frames import aggregate, collect_at_most, derive, project
-from churnkeel.plans.lineage import materialize, task_budget
+from churnkeel.plans.lineage import materialize, materialize_measured, task_budget
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
@@ -23,14 +23,16 @@ class Lookup:
 
     @classmethod
     def of(cls, summary: DataFrame) -> "Lookup":
-        """Compute the summary. Beyond the broadcast limits it is stored.
+        """Store the summary and measure it; nothing over the broadcast limit in bytes leaves the executors.
 
-        Within them it is kept in memory as one partition, so that further steps on it need no shuffle.
+        Within the limits it is kept in memory as one partition, so that further steps on it need no shuffle.
         """
-        head = summary.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            return cls(summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1), small=True)
-        return cls(materialize(summary), small=False)
+        stored, size = materialize_measured(summary)
+        if size <= BROADCAST_BYTES:
+            head = stored.coalesce(1).limit(BROADCAST_ROWS + 1).toArrow()
+            if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
+                return cls(summary.sparkSession.createDataFrame(head, stored.schema).coalesce(1), small=True)
+        return cls(stored, small=False)
 
     def view(self, frame: DataFrame) -> "Lookup":
         """The lookup for a frame derived from this one that is no larger than it."""

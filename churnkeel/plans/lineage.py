@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.session import parallelism, scratch_path, shared_folder
+from churnkeel.sources import files
 
 _TASKS_PER_CORE = 4
 
@@ -18,6 +19,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` without compression, so that the bytes written tell the size in memory."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "step")
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
+    return spark.read.schema(frame.schema).parquet(path), files.size(spark, path)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared folder, keeping the partitions as they are."""
     shared_folder(frame.sparkSession)
@@ -33,14 +42,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def few_tasks(frame: DataFrame) -> DataFrame:
-    """Read the frame in a few tasks per core, without a shuffle.
-
-    Where every task emits a sketch, the number to merge then follows the cluster, not the data.
-    """
-    return frame.coalesce(task_budget(frame.sparkSession))
-
-
 def task_budget(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy when some take longer than others."""
     return _TASKS_PER_CORE * parallelism(spark)

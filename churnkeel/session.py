@@ -17,13 +17,13 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-_RUNTIME_DEFAULTS = {
     # The JVM compiles long methods late, and those over 8,000 bytes never. Beyond this size Spark
     # generates several short ones, which makes work on fifty columns two to three times faster.
     "spark.sql.codegen.hugeMethodLimit": "2500",
-    # Streaming state that grows with the rows must be able to exceed the heap.
+}
+
+# Streaming state that grows with the rows must be able to exceed the heap.
+STREAM_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,13 +36,6 @@ def build_session(name: str = "churnkeel", conf: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the runtime settings that wide tables need to any session, except where it sets them itself."""
-    for name, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime options for the length of a block, except those that the session sets itself."""

@@ -4,9 +4,10 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from churnkeel.session import tune
-
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_MICROSECONDS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 _OPTIONS = {
     "parquet": {},
@@ -30,8 +31,7 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
 
 
 def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    """A reader for what :func:`writer` wrote, in a session that is tuned for wide tables."""
-    tune(spark)
+    """A reader for what :func:`writer` wrote."""
     options = dict(_OPTIONS[file_format])
     if file_format == "csv":
         # An empty field is null under any token. One that never occurs keeps "" from being null too.

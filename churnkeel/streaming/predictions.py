@@ -44,7 +44,10 @@ def track_performance(spark: SparkSession, predictions: str, output: str, pace:
 
 def track_segments(spark: SparkSession, predictions: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the weekly report per area current; a row that is delivered again counts once."""
-    rows = usable(read_stream(spark, predictions, PREDICTIONS, pace)).dropDuplicates()
+    arrivals = usable(read_stream(spark, predictions, PREDICTIONS, pace))
+    # The state keeps 128 bits per row instead of the row.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in PREDICTIONS)
+    rows = derive(arrivals, low=f"xxhash64(0, {values})", high=f"xxhash64(1, {values})").dropDuplicates(["low", "high"])
     tallies = aggregate(derive(rows, week_start=week_start("scored_at")), ["week_start", "area"], **segments.TALLIES)
     table = SnapshotTable(spark, f"{output}/live/segments", _SEGMENTS)
 

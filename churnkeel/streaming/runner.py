@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from churnkeel.functions.sql import ddl
 from churnkeel.schema import Schema
-from churnkeel.session import scratch_scope, tune
+from churnkeel.session import STREAM_OPTIONS, scratch_scope, session_options
 from churnkeel.sources import files
 from churnkeel.sources.store import Editions
 
@@ -26,7 +26,6 @@ CATCH_UP = Pace()
 
 
 def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    tune(spark)
     return spark.readStream.options(**({"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}))
 
 
@@ -60,7 +59,8 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.root}/_checkpoint")
-    query = writer.foreachBatch(write_once).trigger(**trigger).start()
+    with session_options(table.spark, STREAM_OPTIONS):
+        query = writer.foreachBatch(write_once).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -3,17 +3,21 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from churnkeel.models.logistic import Penalty, fit_logistic
+from churnkeel.operators import curves, sketches
 from churnkeel.operators.frequencies import value_counts
 from churnkeel.operators.quantiles import median_filled_bounds, quantiles
 from churnkeel.plans import joins, ordering
 from churnkeel.plans.frames import aggregate, collect_at_most, derive, local_frame
 from churnkeel.plans.joins import Lookup
-from churnkeel.plans.lineage import materialize
+from churnkeel.plans.lineage import materialize, task_budget
 from churnkeel.plans.tasks import concurrently
 from churnkeel.queries import drift, drift_sql, evaluation, evaluation_sql, segments, segments_sql
 from churnkeel.session import scratch_path, scratch_scope, shared_folder
 from churnkeel.sources import files
+from churnkeel.sources.tables import load
 from tests.support import assert_same_rows, run_sql
 
 
@@ -124,3 +128,34 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "work",
+    [
+        pytest.param(lambda rows: Lookup.of(rows).frame.count(), id="large lookup"),
+        pytest.param(lambda rows: curves.roc_curve(rows).collect(), id="roc curve"),
+        pytest.param(lambda rows: sketches.approx_quantiles(rows, ["proba_churn"], [0.5]).collect(), id="quantiles"),
+        pytest.param(lambda rows: sketches.distinct_sketches(rows, ["churn"], []).collect(), id="distinct values"),
+        pytest.param(lambda rows: fit_logistic(rows, 1, [Penalty()]), id="logistic fit"),
+    ],
+)
+def test_the_input_is_read_once_by_a_task_per_split(spark, nothing_is_small, work):
+    splits, tasks = task_budget(spark) + 5, spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        tasks.add(1 << TaskContext.get().partitionId())
+        yield from batches
+
+    rows = spark.range(0, 500, 1, splits).selectExpr(
+        "id % 2 AS churn", "id / 500 AS proba_churn", "array(sin(id)) AS features"
+    )
+    work(rows.mapInArrow(noted, rows.schema))
+    assert tasks.value == 2**splits - 1
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, odd):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    assert load(session, odd, "subscribers").count() and session.conf.getAll == before
