@@ -34,3 +34,10 @@ def yeo_johnson(value: str, power: float, never_negative: bool = False) -> str:
     if never_negative:
         return _half(value, power)
     return f"IF({value} >= 0, {_half(value, power)}, -{_half(f'-({value})', 2 - power)})"
+
+
+def yeo_johnson_from(value: str, power: float, origin: float) -> str:
+    """The transform up to a shift and a factor, for values whose :func:`signed_log` has the sign of ``origin``."""
+    log, rate = (f"log1p({value})", power) if origin > 0 else (f"-log1p(-({value}))", power - 2)
+    distance = f"({log} - {literal(origin)})"
+    return f"(expm1({literal(rate)} * {distance}) / {literal(rate)})" if rate else distance

@@ -39,16 +39,23 @@ class LogSummary:
         """The transform of a point is (e^(rate * s) - 1) / rate."""
         return np.where(self.logs >= 0, power, power - 2)
 
+    def origin(self, power: float) -> float:
+        """The point with the largest exponential, if all lie on one side of 0; else 0.
+
+        Measuring the logarithms from there changes the transform only by a shift and a factor, and
+        keeps an extreme power from overflowing or from rounding all values to the same double.
+        """
+        rates = self._rates(power)
+        return float(self.logs[np.argmax(rates * self.logs)]) if rates.min() == rates.max() else 0.0
+
     def _log_variance(self, power: float) -> float:
         """Factors out the largest exponential first, so that no power overflows or cancels."""
-        rates = self._rates(power)
-        steepest = int(np.argmax(rates * self.logs))
-        origin = self.logs[steepest] if rates.min() == rates.max() else 0.0
+        rates, origin = self._rates(power), self.origin(power)
         exponents = rates * (self.logs - origin)
         peak = max(float(exponents.max()), 0.0)
         scaled = (self.logs - origin) * _expm1_ratio(-np.abs(exponents)) * np.exp(np.maximum(exponents, 0) - peak)
         variance = self._mean((scaled - self._mean(scaled)) ** 2)
-        return math.log(max(variance, math.ulp(0.0))) + 2 * (peak + rates[steepest] * origin)
+        return math.log(max(variance, math.ulp(0.0))) + 2 * (peak + rates[0] * origin)
 
     def log_likelihood(self, power: float) -> float:
         return float(self.weights.sum() * ((power - 1) * self._mean(self.logs) - self._log_variance(power) / 2))
@@ -56,10 +63,10 @@ class LogSummary:
     def best_power(self) -> float:
         return _maximize_concave(self.log_likelihood)
 
-    def scale(self, power: float) -> tuple[float, float]:
-        """The mean and the population standard deviation of the transformed values."""
+    def scale(self, power: float, origin: float = 0.0) -> tuple[float, float]:
+        """The mean and the population standard deviation of the values, transformed from an origin."""
         with np.errstate(over="ignore", invalid="ignore"):
-            values = self.logs * _expm1_ratio(self._rates(power) * self.logs)
+            values = (self.logs - origin) * _expm1_ratio(self._rates(power) * (self.logs - origin))
             center = self._mean(values)
             return center, math.sqrt(self._mean((values - center) ** 2))
 

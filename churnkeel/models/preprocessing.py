@@ -10,16 +10,16 @@ in a SQL expression, so transforming needs no join and no Python.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from churnkeel.functions.power import yeo_johnson
+from churnkeel.functions.power import yeo_johnson, yeo_johnson_from
 from churnkeel.functions.sql import array, literal
 from churnkeel.functions.values import category_number, number
 from churnkeel.models.power_fit import LogSummary, summarize_logs
@@ -39,7 +39,11 @@ MAX_CATEGORIES = 100_000
 
 @dataclass(frozen=True)
 class MeasureStep:
-    """The fitted treatment of one measure. Its methods give SQL for the value after each stage."""
+    """The fitted treatment of one measure. Its methods give SQL for the value after each stage.
+
+    Under an extreme power the transformed values differ only beyond the digits of ``center``. So a
+    fit also keeps their mean and deviation as seen from an ``origin`` among them, and scales by those.
+    """
 
     feature: str
     fill: float
@@ -48,6 +52,9 @@ class MeasureStep:
     power: float = 1.0
     center: float = 0.0
     spread: float = 1.0
+    origin: float = 0.0
+    origin_center: float = 0.0
+    origin_spread: float = 1.0
 
     def filled(self) -> str:
         return f"coalesce({number(self.feature)}, {literal(self.fill)})"
@@ -56,6 +63,9 @@ class MeasureStep:
         return f"least(greatest({self.filled()}, {literal(self.low)}), {literal(self.high)})"
 
     def scaled(self) -> str:
+        if self.origin:
+            shifted = yeo_johnson_from(self.clipped(), self.power, self.origin)
+            return f"(({shifted} - {literal(self.origin_center)}) * {literal(1 / self.origin_spread)})"
         powered = yeo_johnson(self.clipped(), self.power, never_negative=self.low >= 0)
         return f"(({powered} - {literal(self.center)}) * {literal(1 / self.spread)})"
 
@@ -165,11 +175,11 @@ def fit_preprocessing(frame: DataFrame, features: Features) -> Preprocessing:
     return fit_from_counts(materialize(value_counts(frame, features.names)), features)
 
 
-def fit_with_roles(frame: DataFrame) -> tuple[Roles, Preprocessing]:
-    """Infer the roles of all columns and fit the steps of the resulting features, in the same scan."""
+def fit_with_roles(frame: DataFrame, features: Features | None = None) -> tuple[Roles, Preprocessing]:
+    """Infer the roles of all columns and, in the same scan, fit the features that they give or else ``features``."""
     counts = materialize(value_counts(frame, candidate_columns(frame)))
     roles = infer_roles(frame, counts=counts)
-    return roles, fit_from_counts(counts, roles.features)
+    return roles, fit_from_counts(counts, features or roles.features)
 
 
 def fit_from_counts(counts: DataFrame, features: Features) -> Preprocessing:
@@ -208,14 +218,23 @@ def _fit_powers(counts: DataFrame, steps: Sequence[MeasureStep]) -> tuple[Measur
 
 
 def _with_scale(step: MeasureStep, summary: LogSummary | None) -> MeasureStep:
-    """A constant measure becomes 0. A power whose results doubles cannot hold apart gives way to 1."""
+    """Add the maximum-likelihood power and the scale of its results. A constant measure becomes 0."""
     if summary is None:
         return replace(step, center=step.low)
-    for power in (summary.best_power(), 1.0):
-        center, spread = summary.scale(power)
-        if math.isfinite(spread) and spread > 1e-12 * abs(center):
-            break
-    return replace(step, power=power, center=center, spread=spread or 1.0)
+    power = summary.best_power()
+    origin = summary.origin(power)
+    center, spread = summary.scale(power, origin)
+    with np.errstate(over="ignore"):
+        factor = float(np.exp((power if origin > 0 else power - 2) * origin))
+    return replace(
+        step,
+        power=power,
+        center=summary.scale(power)[0],
+        spread=max(factor * spread, np.finfo(float).tiny.item()),
+        origin=origin,
+        origin_center=center,
+        origin_spread=spread or 1.0,
+    )
 
 
 def fit_codes(counts: DataFrame, codes: Sequence[str]) -> tuple[CodeStep, ...]:

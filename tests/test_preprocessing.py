@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from churnkeel.jobs.training import fit_preprocessor, load_preprocessor
 from churnkeel.models import transforms
-from churnkeel.models.preprocessing import fit_preprocessing
+from churnkeel.models.preprocessing import Preprocessing, fit_preprocessing
 from churnkeel.models.stages import NotFittedError, Preprocessor, PreprocessorModel
 from churnkeel.queries import preparation
 from churnkeel.schema import ALL_FEATURES, CUSTOMERS, MEASURES, Features
@@ -56,6 +58,21 @@ def test_large_values_that_differ_little_are_still_standardised(spark):
     assert (scaled.mean(), scaled.std()) == pytest.approx((0, 1), abs=1e-6)
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_an_extreme_power_is_kept_and_survives_saving(spark, sign):
+    fees = pd.DataFrame({"fee": sign * (100 + np.random.default_rng(1).exponential(5, 3000))})
+    rows, clipped = spark.createDataFrame(fees), brute_force.winsorized(fees.fee)
+    # Dividing 1 + |x| by a constant changes neither the best power nor the standardised values.
+    rescaled = sign * ((1 + abs(clipped)) / 100 - 1)
+    power = brute_force.best_power(rescaled)
+    expected = brute_force.yeo_johnson(rescaled, power).astype(float)
+
+    fitted = Preprocessing.from_dict(json.loads(json.dumps(fit_preprocessing(rows, Features(("fee",))).to_dict())))
+    assert abs(power) > 10 and fitted.measures[0].power == pytest.approx(power, abs=1e-3)
+    scaled = np.ravel(fitted.transform(rows).select("features").collect())
+    np.testing.assert_allclose(scaled, (expected - expected.mean()) / expected.std(), atol=1e-4)
+
+
 def test_the_whole_chain_equals_its_direct_version(spark, data_dir):
     dataset = read_pandas(data_dir, "subscribers").sort_values("customer_id")
     result = preparation.preprocess_fit_transform(spark, data_dir).toPandas().sort_values("customer_id")
@@ -87,6 +104,7 @@ def test_the_fit_job_reports_every_step(spark, data_dir):
         expected = (column.median(), clipped.min(), clipped.max(), powered.mean(), powered.std() or 1)
         assert (step.role, step.fill_text, step.n_outputs) == ("numerical", None, 1)
         assert (step.fill, step.low, step.high, step.center, step.spread) == pytest.approx(expected, rel=1e-7)
+        assert step.power == pytest.approx(brute_force.best_power(clipped) if np.ptp(clipped) else 1, abs=1e-3)
 
 
 def test_the_stage_works_in_a_saved_pipeline(spark, tiny, output):
