@@ -18,6 +18,7 @@ from churnkeel.streaming.runner import Pace
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest-customers": ingest.ingest_customers,
     "ingest-predictions": ingest.ingest_predictions,
+    "read-inferred": ingest.read_inferred,
     "snapshot-baseline": datasets.snapshot_baseline,
     "refresh-dataset": datasets.refresh,
     "update-profile": datasets.update_profile,
@@ -26,13 +27,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fit-preprocessor": training.fit_preprocessor,
     "tune": training.tune,
     "train": training.train,
+    "train-and-explain": training.train_and_explain,
     "promote": training.promote,
     "score-batches": scoring.score_batches,
     "score-files": scoring.score_files,
+    "score-deliveries": scoring.score_deliveries,
+    "process-batch": retraining.process_batch,
     "publish-predictions": scoring.publish_predictions,
     "decide-retraining": retraining.decide,
     "run-cycle": retraining.run_cycle,
     "monitor-weeks": monitoring.monitor_weeks,
+    "monitor-deliveries": monitoring.monitor_deliveries,
     "report-segments": monitoring.report_segments,
     "log-run-metrics": monitoring.log_run_metrics,
     "log-segment-metrics": monitoring.log_segment_metrics,

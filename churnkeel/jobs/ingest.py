@@ -5,21 +5,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.operators.sampling import sample_rows
-from churnkeel.schema import CUSTOMERS, ID, SCORE, TARGET
+from churnkeel.plans.lineage import materialize
+from churnkeel.schema import CUSTOMERS, ID, SCORE, TARGET, Schema
 from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources import customer_files, files, prediction_files
 from churnkeel.sources.lines import read_lines
 from churnkeel.sources.loads import LoadTable
-from churnkeel.sources.store import SnapshotTable
-from churnkeel.sources.tables import read_customers, read_dataset, table_exists
+from churnkeel.sources.store import FolderTable, SnapshotTable
+from churnkeel.sources.tables import read_customers, read_labelled, table_exists
 
 logger = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_WARNINGS = 20
 
 
-def customer_table(spark: SparkSession, output: str) -> LoadTable:
-    return LoadTable(spark, f"{output}/ingested/customers", CUSTOMERS)
+def customer_table(spark: SparkSession, output: str, columns: Schema = CUSTOMERS) -> LoadTable:
+    return LoadTable(spark, f"{output}/ingested/customers", columns)
 
 
 def prediction_table(spark: SparkSession, output: str) -> LoadTable:
@@ -37,14 +38,31 @@ def ingest_customers(spark: SparkSession, source: str, output: str) -> DataFrame
     return customer_files.accepted_rows(table.read("accepted"))
 
 
-def ingest_predictions(spark: SparkSession, source: str, output: str) -> DataFrame:
+def read_inferred(spark: SparkSession, file: str, output: str) -> DataFrame:
+    """Read one customer file without a declared schema: all of its own columns, each in its inferred type.
+
+    Lines with more fields than the header are set aside under ``<output>/reports/overlong_lines``.
+    """
+    parsed = materialize(customer_files.parse_inferred(read_lines(spark, file), {}))
+    set_aside(parsed, f"{output}/reports/overlong_lines")
+    return customer_files.accepted_rows(parsed)
+
+
+def set_aside(parsed: DataFrame, root: str) -> None:
+    """Write the rejected ones of parsed lines as one CSV folder per file."""
+    FolderTable(
+        parsed.sparkSession, root, key="file_name", prefix="file"
+    ).publish(customer_files.rejected_lines(parsed))
+
+
+def ingest_predictions(spark: SparkSession, source: str, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Load scored files of unknown delimiter and column order, with overlong lines in the quarantine.
 
     Files that lack the label or the score are recorded as such and named in a warning. Returns all
     accepted rows of the table.
     """
     table = prediction_table(spark, output)
-    table.load(prediction_files.parse_lines(read_lines(spark, source, may_be_empty=True)))
+    table.load(prediction_files.parse_lines(read_lines(spark, source, may_be_empty=True), policy))
     for file in prediction_files.incomplete_files(table.read("header")).take(_FILES_NAMED_IN_WARNINGS):
         logger.warning("%s cannot be judged: %s", file.file_name, file.reason)
     return customer_files.accepted_rows(table.read("accepted"))
@@ -59,6 +77,7 @@ def load_batch(
     logger.warning("there is no batch at %s; a sample of the dataset stands in", batch)
     stand_in = f"{output}/stand_in_batch"
     if not table_exists(spark, stand_in):
-        sample = sample_rows(read_dataset(spark, dataset), policy.stand_in_rows, ID, policy.seed)
+        rows = read_labelled(spark, dataset, policy.label_column)
+        sample = sample_rows(rows, policy.stand_in_rows, policy.id_column, policy.seed)
         SnapshotTable(spark, stand_in, dict(sample.dtypes)).replace(sample)
     return read_customers(spark, stand_in)

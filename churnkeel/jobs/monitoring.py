@@ -1,34 +1,41 @@
 """Jobs that judge the deployed model from its predictions."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnkeel.functions.sql import literal
+from churnkeel.jobs.ingest import set_aside
 from churnkeel.jobs.logs import RunLog, ScoringRunLog, SegmentMetricsLog, long_figures
-from churnkeel.jobs.outputs import chart_points, publish_rows, publish_summaries
+from churnkeel.jobs.outputs import publish_charts, publish_summaries
 from churnkeel.operators import runs, segments
+from churnkeel.operators.deliveries import last_delivery_of_each_week
 from churnkeel.operators.metrics import METRICS, QUALITY, evaluate, usable
-from churnkeel.plans.frames import derive, project
+from churnkeel.plans.frames import derive, local_frame, project, union
 from churnkeel.plans.joins import Lookup, settle
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.tasks import concurrently
-from churnkeel.schema import ID, SCORE, SCORING_RUNS, TARGET
+from churnkeel.schema import FILE_DELIVERIES, ID, LINES, SCORE, SCORING_RUNS, TARGET
+from churnkeel.settings import DEFAULT_POLICY, Policy
+from churnkeel.sources import files, prediction_files
+from churnkeel.sources.lines import headers, read_lines
 from churnkeel.sources.predictions import read_predictions
 from churnkeel.sources.tables import read_table
 
 
-def monitor_weeks(spark: SparkSession, predictions: str, output: str) -> DataFrame:
+def monitor_weeks(spark: SparkSession, predictions: str, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge the last scoring run of every week with the full metric set.
 
     A run without labels or scores is 'skipped'. Each week's report under ``<output>/reports/weekly``
     and each judged run's chart points under ``<output>/reports/charts`` replace earlier ones.
     """
-    rows = read_predictions(spark, predictions)
+    rows = read_predictions(spark, predictions, policy, runs.last_run_of_each_week)
     weeks = Lookup.of(runs.last_run_of_each_week(rows))
     judged = materialize(project(weeks.attach(usable(rows), ["run_id"], "left_semi"), "run_id", ID, TARGET, SCORE))
 
     def write_metrics() -> DataFrame:
-        joined = weeks.frame.join(evaluate(judged, ["run_id"]), "run_id", "left")
+        joined = weeks.frame.join(evaluate(judged, ["run_id"], policy.decision_threshold), "run_id", "left")
         report = settle(derive(joined, status="IF(n IS NULL, 'skipped', 'ok')", n="coalesce(n, 0)"))
         concurrently(
             spark,
@@ -37,43 +44,96 @@ def monitor_weeks(spark: SparkSession, predictions: str, output: str) -> DataFra
         )
         return report
 
-    def write_chart(name: str, points: DataFrame) -> None:
-        publish_rows(points, f"{output}/reports/charts/{name}")
+    report, _ = concurrently(spark, write_metrics, lambda: publish_charts(judged, f"{output}/reports/charts"))
+    return report.select("week_start", "run_id", "status", "n", *QUALITY)
 
-    def write_charts() -> None:
-        concurrently(spark, *(partial(write_chart, *chart) for chart in chart_points(judged, ["run_id"]).items()))
 
-    report, _ = concurrently(spark, write_metrics, write_charts)
-    return report.select("week_start", "run_id", "status", "n", *QUALITY)
+def monitor_deliveries(
+    spark: SparkSession, deliveries: str, source: str, output: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Judge the scored file that each sender delivered last in each week; ``source`` holds the files.
+
+    A file without labels or scores is 'skipped', and no earlier one stands in. The metrics, chart points,
+    segments and rejected lines under ``<output>/reports/deliveries`` replace those of an earlier call.
+    """
+    return judge_deliveries(spark, deliveries, source, output, [policy.decision_threshold], policy)
+
+
+def judge_deliveries(
+    spark: SparkSession,
+    deliveries: str,
+    source: str,
+    output: str,
+    thresholds: Sequence[float],
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """:func:`monitor_deliveries` with one row per decision ``threshold``."""
+    root = f"{output}/reports/deliveries"
+    lines = (
+        read_lines(spark, source, may_be_empty=True) if files.exists(spark, source) else local_frame(spark, [], LINES)
+    )
+    arrived = read_table(spark, deliveries, FILE_DELIVERIES).join(headers(lines), "file_name", "left_semi")
+    latest = Lookup.of(last_delivery_of_each_week(arrived))
+    parsed = materialize(prediction_files.parse_lines(latest.attach(lines, ["file_name"], "left_semi"), policy))
+    judged = project(usable(parsed.where("status = 'accepted'")), ID, TARGET, SCORE, run_id="file_name")
+
+    def metrics_at(threshold: float) -> DataFrame:
+        metrics = evaluate(judged, ["run_id"], threshold).withColumnRenamed("run_id", "file_name")
+        return derive(latest.frame.join(metrics, "file_name", "left"), threshold=literal(threshold))
+
+    def write_metrics() -> DataFrame:
+        joined = union(concurrently(spark, *(partial(metrics_at, threshold) for threshold in thresholds)))
+        report = settle(derive(joined, status="IF(n IS NULL, 'skipped', 'ok')", n="coalesce(n, 0)"))
+        weekly = derive(report, sender_week="concat(week_start, '-', sender)")
+        publish_summaries(weekly, f"{root}/metrics", "sender_week", "week")
+        logged = derive(report, run_id="concat('delivery-', delivery_id, '-at-', threshold)")
+        RunLog(spark, output).record_metrics("delivery_monitoring", logged, ["threshold", *METRICS])
+        return report
+
+    report, *_ = concurrently(
+        spark,
+        write_metrics,
+        lambda: publish_charts(judged, f"{root}/charts"),
+        lambda: publish_summaries(segments.by_score_quantile(judged, ["run_id"]), f"{root}/segments"),
+        lambda: set_aside(parsed, f"{root}/rejected_lines"),
+    )
+    return report
 
 
-def report_segments(spark: SparkSession, predictions: str, output: str, column: str | None = None) -> DataFrame:
+def report_segments(
+    spark: SparkSession, predictions: str, output: str, column: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Report each run's segments, by ``column`` or else by score decile, as JSON under ``<output>/reports/segments``.
 
     Runs without labels or scores are skipped; a run's new summary replaces its old one.
     """
-    report = settle(segments.segment_report(usable(read_predictions(spark, predictions)), column, ["run_id"]))
+    report = settle(segments.segment_report(usable(read_predictions(spark, predictions, policy)), column, ["run_id"]))
     publish_summaries(report, f"{output}/reports/segments")
     return report
 
 
-def log_run_metrics(spark: SparkSession, predictions: str, output: str) -> DataFrame:
+def log_run_metrics(spark: SparkSession, predictions: str, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Compute the full metric set of every run, and add it to the run log once per run."""
-    report = settle(evaluate(read_predictions(spark, predictions), ["run_id"]))
+    report = settle(evaluate(read_predictions(spark, predictions, policy), ["run_id"], policy.decision_threshold))
     RunLog(spark, output).record_metrics("evaluation", report, ["n", *METRICS])
     return report
 
 
-def log_segment_metrics(spark: SparkSession, predictions: str, output: str, column: str = "area") -> DataFrame:
+def log_segment_metrics(
+    spark: SparkSession, predictions: str, output: str, column: str = "area", policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Add each run's size, mean score, churn rate and lift per value of ``column`` to the segment metrics table."""
-    report = segments.by_column(usable(read_predictions(spark, predictions)), column, ["run_id"])
-    figures = dict(zip(("count", *segments.FIGURES[1:]), segments.FIGURES))
     log = SegmentMetricsLog(spark, output)
+    rows = read_predictions(spark, predictions, policy, partial(log.unseen, key=["run_id"]))
+    report = segments.by_column(usable(rows), column, ["run_id"])
+    figures = dict(zip(("count", *segments.FIGURES[1:]), segments.FIGURES))
     log.record(long_figures(report.withColumnRenamed(column, "segment"), ["run_id", "segment"], figures))
     return log.read()
 
 
-def log_scoring_runs(spark: SparkSession, predictions: str, output: str, earlier_log: str | None = None) -> DataFrame:
+def log_scoring_runs(
+    spark: SparkSession, predictions: str, output: str, earlier_log: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Give every run that has predictions an entry in the scoring-run log, which starts from ``earlier_log``.
 
     Returns the whole log; ``is_new`` marks the entries of this call.
@@ -83,5 +143,5 @@ def log_scoring_runs(spark: SparkSession, predictions: str, output: str, earlier
     if earlier_log:
         log.import_once(read_table(spark, earlier_log, SCORING_RUNS))
     known = project(log.read(), "log_id", is_new="false")
-    log.record(runs.run_records(read_predictions(spark, predictions)))
+    log.record(runs.run_records(read_predictions(spark, predictions, policy, partial(log.unseen, key=["run_id"]))))
     return derive(log.read().join(known, "log_id", "left"), is_new="is_new IS NULL")

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,6 @@ from churnkeel.sources.store import FolderTable
 
 logger = logging.getLogger(__name__)
 
-# The run id of a daily batch follows from its date, so that a restart recognises it.
-BATCH_RUN_ID = "concat('batch-', batch_date)"
-
 
 def checked_run_id(run_id: str | None) -> str:
     """The given run id, which becomes a folder name, or a new one."""
@@ -63,3 +61,9 @@ def chart_points(predictions: DataFrame, by: Sequence[str] = ()) -> dict[str, Da
         "gains": gains,
         "calibration": curves.calibration_curve(predictions, by),
     }
+
+
+def publish_charts(predictions: DataFrame, root: str) -> None:
+    """Write the points of each standard chart as one CSV folder per ``run_id``."""
+    charts = chart_points(predictions, ["run_id"])
+    concurrently(predictions.sparkSession, *(partial(publish_rows, charts[name], f"{root}/{name}") for name in charts))

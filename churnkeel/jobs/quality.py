@@ -4,25 +4,36 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.functions.sql import ddl
+from churnkeel.functions.sql import ddl, quote
+from churnkeel.functions.values import REAL_TYPES
 from churnkeel.jobs.datasets import snapshot_baseline
 from churnkeel.jobs.logs import RunLog
 from churnkeel.jobs.outputs import checked_run_id, only_warn
 from churnkeel.models.preprocessing import fit_from_counts
-from churnkeel.operators.frequencies import of_features, value_counts
-from churnkeel.operators.profile import SUMMARY, Profile
+from churnkeel.operators.distances import drift_report
+from churnkeel.operators.frequencies import coverage, of_features, value_counts
+from churnkeel.operators.profile import Profile
 from churnkeel.operators.psi import DriftBaseline, exact_cuts
 from churnkeel.operators.roles import candidate_columns, infer_roles
-from churnkeel.plans.frames import local_frame
+from churnkeel.plans.frames import derive, local_frame, union
+from churnkeel.plans.joins import settle
 from churnkeel.plans.lineage import materialize
 from churnkeel.plans.tasks import concurrently
-from churnkeel.schema import TARGET, Features, Schema
+from churnkeel.schema import Features, Schema
 from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources import files, formats
 from churnkeel.sources.store import Editions
-from churnkeel.sources.tables import read_dataset
+from churnkeel.sources.tables import read_labelled
 
 _PSI: Schema = {"feature": "string", "role": "string", "psi": "double"}
+_COLUMNS: Schema = {
+    **_PSI,
+    "missing_count": "bigint",
+    "missing_pct": "double",
+    "n_unique": "bigint",
+    "distance": "double",
+    "drifted": "boolean",
+}
 
 
 def check_quality(
@@ -33,54 +44,84 @@ def check_quality(
     run_id: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Profile the dataset, measure each feature's drift from the baseline, and publish both reports.
+    """Profile a table of any schema, measure each feature's drift from the baseline, and publish the reports.
 
-    Roles come from the baseline, which is created if there is none. The CSV reports ``psi``,
-    ``quality`` and ``categories`` appear together under ``<output>/reports/quality/<run_id>``, once
-    per run id. Returns each feature's role, PSI, gaps and number of distinct values.
+    The table must have the label column that the policy names; the id is optional. The roles of all
+    other columns come from the baseline, which is created if there is none. Infinities count as
+    missing. The CSV reports ``psi``, ``drift``, ``quality``, ``categories`` and ``columns`` appear together under
+    ``<output>/reports/quality/<run_id>``, once per run id. Returns ``columns``: the main figures of each.
     """
-    run_id, current = checked_run_id(run_id), read_dataset(spark, dataset)
+    current = read_labelled(spark, dataset, policy.label_column)
+    return compare_tables(current, snapshot_baseline(spark, dataset, baseline, policy), output, run_id, policy)
+
+
+def compare_tables(
+    current: DataFrame, baseline: DataFrame, output: str, run_id: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """:func:`check_quality` on two frames."""
+    spark, run_id = current.sparkSession, checked_run_id(run_id)
     reports = Editions(spark, f"{output}/reports/quality/{run_id}")
     if not reports.latest():
         with reports.draft() as folder:
-            _write_reports(current, snapshot_baseline(spark, dataset, baseline, policy), folder)
+            _write_reports(_finite(current), _finite(baseline), folder, policy)
 
     folder = reports.latest()
-    drift = formats.reader(spark, "csv").load(f"{folder}/psi", schema=ddl(_PSI))
-    summary = formats.reader(spark, "csv").load(f"{folder}/quality", schema=ddl(SUMMARY))
+    columns = formats.reader(spark, "csv").load(f"{folder}/columns", schema=ddl(_COLUMNS))
     sizes = json.loads(files.read_text(spark, f"{folder}/rows.json"))
-    RunLog(spark, output).record("quality", run_id, sizes, {f"psi_{row.feature}": row.psi for row in drift.collect()})
-    return drift.join(summary, "feature").select(*_PSI, "missing_count", "missing_pct", "n_unique")
+    RunLog(spark, output).record("quality", run_id, sizes, {f"psi_{row.feature}": row.psi for row in columns.collect()})
+    return columns
 
 
-def _write_reports(current: DataFrame, baseline: DataFrame, folder: str) -> None:
+def _finite(frame: DataFrame) -> DataFrame:
+    reals = {name: quote(name) for name, sql_type in frame.dtypes if sql_type in REAL_TYPES}
+    return derive(frame, **{name: f"IF(abs({sql}) < double('inf'), {sql}, NULL)" for name, sql in reals.items()})
+
+
+def _write_reports(current: DataFrame, baseline: DataFrame, folder: str, policy: Policy) -> None:
     """One frequency table of the baseline gives the roles, the bin edges and the trial fit."""
-    spark = current.sparkSession
-    counts = materialize(value_counts(baseline, candidate_columns(baseline)))
-    roles = infer_roles(baseline, counts=counts)
+    spark, names = current.sparkSession, {"target": policy.label_column, "id_column": policy.id_column}
+    counts = materialize(value_counts(baseline, candidate_columns(baseline, **names)))
+    roles = infer_roles(baseline, baseline.columns, counts=counts, **names)
     features = roles.features.within(current.columns)
+    profiled = Features(features.measures, (*features.codes, policy.label_column))
 
-    def write(name: str, rows: DataFrame) -> None:
+    def write(name: str, rows: DataFrame) -> DataFrame:
         formats.writer(rows, "csv").save(f"{folder}/{name}")
+        return rows
 
-    def report_drift() -> None:
+    def report_psi() -> DataFrame:
         cuts = exact_cuts(of_features(counts, features.measures))
         drift = DriftBaseline(baseline, features, cuts=cuts).psi(current).collect()
         drift.sort(key=lambda row: (-row.psi, row.feature))
-        write("psi", local_frame(spark, ({**row.asDict(), "role": roles.role[row.feature]} for row in drift), _PSI))
-        sizes = {"baseline_rows": roles.row_count, "current_rows": drift[0].row_count if drift else 0}
+        sizes = {"baseline_rows": roles.row_count, "current_rows": drift[0].row_count if drift else current.count()}
         files.write_text(spark, f"{folder}/rows.json", json.dumps(sizes))
+        return write(
+            "psi", local_frame(spark, ({**row.asDict(), "role": roles.role[row.feature]} for row in drift), _PSI)
+        )
 
-    def report_profile() -> None:
-        profile = Profile(current, Features(features.measures, (*features.codes, TARGET)))
-        concurrently(
+    def report_profile() -> DataFrame:
+        profile = Profile(current, profiled)
+        summary, _ = concurrently(
             spark,
-            lambda: write("quality", profile.summary().repartition(1)),
+            lambda: write("quality", settle(profile.summary())),
             lambda: write("categories", profile.categories()),
         )
+        others = [name for name in current.columns if name not in profiled.names]
+        return union([summary, coverage(value_counts(current, others))])
 
     def try_preprocessing() -> None:
         with only_warn("the trial fit of the preprocessing on the baseline"):
             fit_from_counts(counts, roles.features)
 
-    concurrently(spark, report_drift, report_profile, try_preprocessing)
+    *parts, _ = concurrently(
+        spark,
+        report_psi,
+        report_profile,
+        lambda: write("drift", settle(drift_report(baseline, current, features))),
+        try_preprocessing,
+    )
+    listed = ({"feature": name, "role": roles.role.get(name)} for name in current.columns)
+    columns = local_frame(spark, listed, {"feature": "string", "role": "string"})
+    for part in parts:
+        columns = columns.join(part.drop("role"), "feature", "left")
+    write("columns", columns.select(*_COLUMNS).fillna(0, ["missing_count", "n_unique"]))

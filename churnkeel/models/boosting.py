@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from churnkeel.models.preprocessing import MATRIX, Preprocessing
-from churnkeel.plans.frames import project, union
+from churnkeel.plans.frames import project
 from churnkeel.plans.lineage import checkpointed
 from churnkeel.plans.tasks import concurrently
 from churnkeel.schema import SCORE, TARGET
@@ -22,13 +22,8 @@ logger = logging.getLogger(__name__)
 
 _VECTOR = "_vector"
 _PROBABILITIES = "_probabilities"
-_HELD_OUT = "_held_out"
 _TREES_PER_CHECKPOINT = 20
 _MIN_ROWS_PER_TASK = 8000
-# Training ends when a tree lowers the validation loss by less than this fraction per unit of learning rate.
-_MIN_IMPROVEMENT = 0.02
-# Spark ML stops at the first such tree. With fewer validation rows than this, noise often makes that too early.
-STEADY_STOP_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -37,7 +32,8 @@ class Boosting:
 
     Spark ML grows trees level by level, so ``num_leaves`` is kept by limiting the depth. It counts
     rows where ``min_child_weight`` sums Hessians of at most 1/4 each, and compares mean gains of a
-    residual scaled by 4 where ``gamma`` is a summed loss; both are converted.
+    residual scaled by 4 where ``gamma`` is a summed loss; both are converted. Its first tree
+    has the weight 1, and the learning rate applies from the second.
     """
 
     n_estimators: int = 100
@@ -75,7 +71,6 @@ class Boosting:
             featureSubsetStrategy=str(float(self.colsample_bytree)),
             minInstancesPerNode=max(1, int(self.min_child_samples), math.ceil(4 * self.min_child_weight)),
             minInfoGain=8 * self.gamma / rows,
-            validationTol=_MIN_IMPROVEMENT * self.learning_rate,
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=seed,
         )
@@ -99,36 +94,51 @@ class BoostedModel:
 
     def importances(self) -> list[float]:
         """Each matrix column's share of the total gain of all splits."""
-        return self.trees.featureImportances.toArray().tolist()
+        shares = self.trees.featureImportances.toArray().tolist()
+        return shares + [0.0] * (len(self.preprocessing.outputs) - len(shares))
 
     def losses(self, matrix: DataFrame) -> list[float]:
         """The mean log loss of the first 1, 2, ... trees. Spark ML reports the deviance, which is twice that."""
         return [deviance / 2 for deviance in self.trees.evaluateEachIteration(_with_vectors(matrix))]
 
+    def best_round(self, valid: DataFrame) -> BoostedModel:
+        """The model of only as many first trees as give the least loss on labelled matrix rows."""
+        losses, whole = self.losses(valid), self.trees._java_obj
+        count = losses.index(min(losses)) + 1
+        # Only Spark ML's JVM class has a constructor that takes trees.
+        of_trees = getattr(valid.sparkSession._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+        first = GBTClassificationModel(of_trees(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]))
+        first.set(first.labelCol, TARGET)
+        first._transfer_params_to_java()
+        return BoostedModel(self.preprocessing, _for_scoring(first))
+
 
 def fit_boosted(
     preprocessing: Preprocessing,
     train: DataFrame,
     settings: Sequence[Boosting],
     seed: int,
-    stop_on: DataFrame | None = None,
+    valid: DataFrame | None = None,
 ) -> list[BoostedModel]:
-    """Fit one model per setting, side by side, on labelled matrix rows. ``stop_on`` may only end a fit early."""
-    spark, size = train.sparkSession, max(train.count(), 1)
-    stops_early = stop_on is not None and not stop_on.isEmpty()
-    parts = {"false": train, "true": stop_on} if stops_early else {"false": train}
-    marked = union(project(part, TARGET, MATRIX, **{_HELD_OUT: held_out}) for held_out, part in parts.items())
-    # Every tree level is a Spark job, so tasks should be worth their launch and carry no long lineage.
-    rows = checkpointed(_with_vectors(marked).drop(MATRIX).coalesce(math.ceil(size / _MIN_ROWS_PER_TASK)))
+    """Fit one model per setting, side by side, on labelled matrix rows.
+
+    Every fit builds all of its ``n_estimators`` trees. Given ``valid`` rows, it then keeps its best round.
+    """
+    spark, stored = train.sparkSession, checkpointed(_with_vectors(project(train, TARGET, MATRIX)).drop(MATRIX))
+    size, validated = max(stored.count(), 1), valid is not None and not valid.isEmpty()
+    # Every tree level is a Spark job, so tasks should be worth their launch.
+    rows = stored.coalesce(math.ceil(size / _MIN_ROWS_PER_TASK))
 
     def fit(own: Boosting) -> BoostedModel:
-        estimator = own.estimator(size, seed)
-        trees = (estimator.setValidationIndicatorCol(_HELD_OUT) if stops_early else estimator).fit(rows)
-        trees.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
-        return BoostedModel(preprocessing, trees)
+        model = BoostedModel(preprocessing, _for_scoring(own.estimator(size, seed).fit(rows)))
+        return model.best_round(valid) if validated else model
 
     return concurrently(spark, *(partial(fit, own) for own in settings))
 
 
+def _for_scoring(trees: GBTClassificationModel) -> GBTClassificationModel:
+    return trees.setFeaturesCol(_VECTOR).setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
+
+
 def _with_vectors(matrix: DataFrame) -> DataFrame:
     return matrix.withColumn(_VECTOR, array_to_vector(MATRIX))

@@ -79,7 +79,7 @@ def fit_candidates(
     preprocessing: Preprocessing,
     train: DataFrame,
     seed: int = DEFAULT_POLICY.seed,
-    stop_on: DataFrame | None = None,
+    valid: DataFrame | None = None,
 ) -> list[Model]:
     """One model per candidate. Logistic candidates share their passes; boosted ones train side by side."""
     for candidate in candidates:
@@ -92,7 +92,7 @@ def fit_candidates(
     fits, boosted = concurrently(
         train.sparkSession,
         lambda: fit_logistic(train, len(preprocessing.outputs), penalties) if penalties else [],
-        lambda: fit_boosted(preprocessing, train, settings, seed, stop_on) if settings else [],
+        lambda: fit_boosted(preprocessing, train, settings, seed, valid) if settings else [],
     )
     linear = [LinearModel(preprocessing, float(fit.best[0]), tuple(fit.best[1:].tolist())) for fit in fits]
     return [(linear if candidate.name == LOGISTIC else boosted).pop(0) for candidate in candidates]
@@ -145,11 +145,12 @@ def draw_candidates(trials: int, seed: int) -> list[Candidate]:
 def search(dataset: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[Candidate]:
     """Random search: every drawn candidate with its metrics on the validation split.
 
-    Random draws, unlike a sequential optimiser, let all trials run at the same time.
+    Random draws, unlike a sequential optimiser, let all trials run at the same time. A boosted trial
+    builds all its trees and is judged at its best round, whose number it notes as ``trees``.
     """
     matrix = SplitMatrix.of(dataset, policy=policy)
     drawn, valid = draw_candidates(policy.trials, policy.seed), matrix.part("valid")
-    models = fit_candidates(drawn, matrix.preprocessing, matrix.part("train"), policy.seed, stop_on=valid)
+    models = fit_candidates(drawn, matrix.preprocessing, matrix.part("train"), policy.seed, valid)
     return [
         replace(candidate, metrics=metrics, trees=model.trees.getNumTrees if isinstance(model, BoostedModel) else None)
         for candidate, model, metrics in zip(drawn, models, compare_models(models, valid))

@@ -126,14 +126,14 @@ LOSSES = """
     -avg(ln(least(greatest(IF(churn = 1, proba_churn, 1 - proba_churn), 1e-6), 1 - 1e-6)))
         FILTER (churn IS NOT NULL) AS log_loss"""
 
-RISK_ORDER = "ORDER BY proba_churn DESC, customer_id NULLS FIRST, churn"
+RISK_ORDER = "ORDER BY proba_churn DESC, customer_id NULLS LAST, churn"
 
 
-def metrics(rows: str, group: str = "0") -> str:
+def metrics(rows: str, group: str = "0", threshold: str = "0.5") -> str:
     """Every metric per group ``g`` of usable rows. The ROC-AUC is the Mann-Whitney statistic."""
     return f"""(
         SELECT g, count(*) AS n, sum(churn)::BIGINT AS churners, avg(proba_churn) AS mean_proba,
-               avg(churn) AS actual_rate, {confusion()}, {RATIOS}, {LOSSES}, (fp + fn) / n AS error_rate,
+               avg(churn) AS actual_rate, {confusion(threshold)}, {RATIOS}, {LOSSES}, (fp + fn) / n AS error_rate,
                (sum(churn * mid_rank) - churners * (churners + 1) / 2)
                    / nullif(churners * (n - churners), 0) AS roc_auc,
                coalesce(avg(found / flagged) FILTER (churn = 1), 0) AS pr_auc,
@@ -200,7 +200,8 @@ FILE_RECORDS = f"""(
     FROM export_lines JOIN {FILE_HEADERS} USING (file_name) WHERE line_no > 1 AND line_text <> '')"""
 
 
-def _parsed_lines() -> str:
+def parsed_lines(file_pattern: str) -> str:
+    """The data lines of the files whose name fits, typed and with the ``reason`` for a rejection."""
     raw, typed, faults = [], [], []
     for name, kind in CUSTOMERS.items():
         field = f"parts[list_position(names, '{name}')]"
@@ -218,7 +219,7 @@ def _parsed_lines() -> str:
                        WHEN customer_id IS NULL THEN 'no customer_id' END AS reason
         FROM (SELECT *, {", ".join(typed)}
               FROM (SELECT file_name, line_no, line_text, len(parts) > len(names) AS overlong, {", ".join(raw)}
-                    FROM {FILE_RECORDS} WHERE file_name ILIKE '%.csv')))"""
+                    FROM {FILE_RECORDS} WHERE file_name ILIKE '{file_pattern}')))"""
 
 
-PARSED_LINES = _parsed_lines()
+PARSED_LINES = parsed_lines("%.csv")

@@ -29,6 +29,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.ingest_files(spark, table_path(data_dir, "export_lines"), scratch_path(spark, "live-ingest"))
 
 
+def csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every delivered customer file, unknown columns too, in the type inferred for its column."""
+    return customer_files.inferred_cells(load(spark, data_dir, "export_lines"))
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that fits all values of each column of each delivered file."""
     return customer_files.column_types(load(spark, data_dir, "export_lines"))

@@ -33,6 +33,14 @@ CSV_COLUMN_TYPES = f"""
         LEFT JOIN (FROM {FILE_RECORDS} WHERE len(parts) <= len(names)) USING (file_name))
     GROUP BY 1, 2, 3"""
 
+CSV_INFERRED_READ = f"""
+    SELECT file_name, line_no, column_no, column_name, inferred_type,
+           IF(inferred_type = 'bigint', try_cast(x AS BIGINT), NULL) AS bigint_value,
+           IF(inferred_type = 'double', try_cast(replace(x, ',', '.') AS DOUBLE), NULL) AS double_value,
+           IF(inferred_type = 'string', x, NULL) AS string_value
+    FROM (SELECT *, IF(trim(parts[column_no], ' ') IN {NULL_TOKENS}, NULL, parts[column_no]) AS x
+          FROM {FILE_RECORDS} JOIN ({CSV_COLUMN_TYPES}) USING (file_name) WHERE len(parts) <= len(names))"""
+
 NEW_BATCH_ADMISSION = f"""
     SELECT file_name,
            CASE WHEN file_name NOT ILIKE '%.csv' THEN 'unsupported' WHEN len(lacking) > 0 THEN 'missing_features'

@@ -32,6 +32,16 @@ def weekly_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monitor_weeks(spark, table_path(data_dir, "predictions"), scratch_path(spark, "weekly"))
 
 
+def latest_delivery_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full metric set of each sender's last scored file of each week, at the thresholds 0.3 and 0.5."""
+    deliveries, source = table_path(data_dir, "file_deliveries"), table_path(data_dir, "prediction_lines")
+    report = monitoring.judge_deliveries(spark, deliveries, source, scratch_path(spark, "monitoring"), (0.3, 0.5))
+    percent = "int(round(100 * threshold)) AS threshold_pct"
+    return report.selectExpr(
+        "sender", "week_start", percent, "delivery_id", "file_name", "status", "n", *metrics.METRICS
+    )
+
+
 def scored_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full metric set of each scored file from another system; files without labels or scores are skipped."""
     rows = ingest.ingest_predictions(spark, table_path(data_dir, "prediction_lines"), scratch_path(spark, "ingest"))

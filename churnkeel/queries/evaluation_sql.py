@@ -26,6 +26,18 @@ _FILE_ROWS = f"(FROM ({PREDICTION_CSV_SNIFFED_READ}) WHERE churn IN (0, 1) AND p
 
 SCORED_FILE_METRICS = f"SELECT g AS file_name, n, tp, fp, tn, fn, {_QUALITY} FROM {metrics(_FILE_ROWS, 'file_name')}"
 
+_LAST_DELIVERIES = """(
+    SELECT *, date_trunc('week', delivered_at)::DATE AS week_start
+    FROM file_deliveries WHERE file_name IN (SELECT file_name FROM prediction_lines)
+    QUALIFY row_number() OVER (PARTITION BY sender, week_start ORDER BY delivered_at DESC, delivery_id DESC) = 1)"""
+
+LATEST_DELIVERY_MONITORING_JOB = " UNION ALL ".join(
+    f"""SELECT sender, week_start, {percent} AS threshold_pct, delivery_id, file_name,
+               IF(n IS NULL, 'skipped', 'ok') AS status, coalesce(n, 0) AS n, tp, fp, tn, fn, {_QUALITY}
+        FROM {_LAST_DELIVERIES} LEFT JOIN {metrics(_FILE_ROWS, "file_name", f"{percent} / 100")} ON g = file_name"""
+    for percent in (30, 50)
+)
+
 PR_AUC_DROP = f"""
     SELECT g.run_id, g.model_version, n, live.pr_auc, {no_nan("tested.pr_auc")} AS baseline_pr_auc,
            baseline_pr_auc - live.pr_auc AS pr_auc_drop, live.pr_auc < 0.5 AS below_bar

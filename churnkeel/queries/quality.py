@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.functions.sql import array
 from churnkeel.jobs import datasets
-from churnkeel.jobs.quality import check_quality
+from churnkeel.jobs.quality import check_quality, compare_tables
 from churnkeel.operators.dictionary import describe_columns
 from churnkeel.operators.profile import Profile, outliers
 from churnkeel.operators.roles import CATEGORICAL, NUMERICAL, infer_roles
@@ -16,6 +16,7 @@ from churnkeel.plans.frames import derive, local_frame
 from churnkeel.plans.tasks import concurrently
 from churnkeel.schema import ALL_FEATURES, CODES, CUSTOMERS, ID, MEASURES, TARGET, Features
 from churnkeel.session import scratch_path
+from churnkeel.settings import Policy
 from churnkeel.sources.dictionary import read_dictionary
 from churnkeel.sources.tables import load, read_table, table_path
 from churnkeel.streaming import customers
@@ -26,7 +27,20 @@ _PROFILE_PERCENTS = (1, 25, 50, 75, 99)
 def data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's role, drift from the baseline and gaps, with the full reports published."""
     dataset, baseline = table_path(data_dir, "subscribers"), table_path(data_dir, "baseline")
-    return check_quality(spark, dataset, baseline, scratch_path(spark, "quality"))
+    features = check_quality(spark, dataset, baseline, scratch_path(spark, "quality")).where("psi IS NOT NULL")
+    return features.select("feature", "role", "psi", "missing_count", "missing_pct", "n_unique")
+
+
+def own_table_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality job on a table of another kind: order lines shipped from 1998 on, against the earlier ones."""
+    lines = read_table(spark, table_path(data_dir, "lineitem"))
+    earlier = "coalesce(l_shipdate < TIMESTAMP_NTZ '1998-01-01', false)"
+    policy = Policy(id_column="l_orderkey", label_column="l_returnflag")
+    current, output = lines.where(f"NOT {earlier}"), scratch_path(spark, "quality")
+    columns = compare_tables(current, lines.where(earlier), output, policy=policy)
+    return columns.selectExpr(
+        "feature AS column_name", "role", "missing_count", "n_unique", "psi", "distance", "drifted"
+    )
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:

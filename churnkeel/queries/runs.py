@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.jobs import monitoring, scoring
 from churnkeel.operators import runs
+from churnkeel.operators.run_history import run_history
 from churnkeel.schema import ID, SCORE, TARGET
 from churnkeel.session import scratch_path
 from churnkeel.sources.tables import load, nan_to_null, table_path
@@ -33,6 +34,11 @@ def scoring_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.monthly_history(load(spark, data_dir, "scoring_runs"))
 
 
+def run_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameters and metrics of all past runs, each with its change since the job's run before."""
+    return run_history(load(spark, data_dir, "run_log"))
+
+
 def stream_latest_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current churn score, kept by a stream."""
     output = scratch_path(spark, "live-scores")

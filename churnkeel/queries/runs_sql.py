@@ -42,3 +42,20 @@ STREAM_LATEST_SCORE_UPSERT = f"""
            max(proba_churn) OVER (PARTITION BY customer_id) AS max_proba
     FROM {SCORED}
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, run_id DESC, proba_churn DESC) = 1"""
+
+RUN_LOG_HISTORY = """
+    WITH runs AS (
+        SELECT job_name, run_id, row_number() OVER (PARTITION BY job_name ORDER BY min(logged_at), run_id) AS run_no,
+               min(logged_at)::DATE AS run_date
+        FROM run_log GROUP BY job_name, run_id),
+    latest AS (
+        SELECT job_name, run_id, kind, name, count(*) AS times_logged,
+               last(value ORDER BY logged_at, entry_id) AS value_text
+        FROM run_log WHERE kind IN ('param', 'metric') GROUP BY ALL),
+    numbers AS (
+        SELECT *, IF(regexp_full_match(value_text, '-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?')
+                     AND isfinite(try_cast(value_text AS DOUBLE)), try_cast(value_text AS DOUBLE), NULL) AS value_number
+        FROM runs JOIN latest USING (job_name, run_id))
+    SELECT *, value_number - lag(value_number IGNORE NULLS)
+                  OVER (PARTITION BY job_name, kind, name ORDER BY run_no) AS value_change
+    FROM numbers"""

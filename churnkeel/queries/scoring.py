@@ -42,7 +42,26 @@ def stream_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's global drift and live quality, and whether it calls for retraining."""
     inputs = (table_path(data_dir, name) for name in ("daily_batches", "baseline", "model_versions"))
-    return retraining.decide(spark, *inputs, scratch_path(spark, "decision"))
+    return retraining.decide(spark, *inputs, scratch_path(spark, "decision")).drop("run_id")
+
+
+def delivered_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file taken through scoring, drift, live metrics and the decision whether to retrain."""
+    inputs = (table_path(data_dir, name) for name in ("export_lines", "subscribers", "baseline", "model_versions"))
+    return retraining.process_batch(spark, *inputs, scratch_path(spark, "daily")).selectExpr(
+        "regexp_replace(batch_name, '^file-', '') AS file_name",
+        *("model_version", "rows_processed", "psi_features", "psi_global", "labelled_rows"),
+        *("roc_auc", "pr_auc", "error_rate", "should_retrain"),
+    )
+
+
+def redelivery_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each delivery of a customer file: refused, skipped as unchanged, or scored as a new run."""
+    source, registry = table_path(data_dir, "export_lines"), table_path(data_dir, "model_versions")
+    deliveries, output = table_path(data_dir, "file_deliveries"), scratch_path(spark, "scoring")
+    return scoring.score_deliveries(spark, source, registry, output, deliveries).select(
+        "delivery_id", "sender", "drop_path", "status", "rows_scored", "mean_proba", "replaces_id", "is_current"
+    )
 
 
 def stored_trees_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,66 @@
 """DuckDB definitions of the scoring queries."""
 
-from churnkeel.queries.common_sql import FILE_HEADERS, PARSED_LINES, SERVING, cells, linear_scores, metrics, psi, terms
+from churnkeel.queries.common_sql import (
+    FILE_HEADERS,
+    SERVING,
+    cells,
+    linear_scores,
+    metrics,
+    parsed_lines,
+    psi,
+    roles,
+    terms,
+)
 from churnkeel.schema import MODEL_FEATURES
 
 _SERVED = linear_scores("daily_batches", "row_id")
 
 BATCH_SCORING_JOB = f"SELECT row_id, customer_id, batch_date, model_version, proba_churn, prediction FROM {_SERVED}"
 
+_COMPLETE_FILES = f"""(
+    WITH needed AS (SELECT feature FROM {terms(SERVING, "measure")} UNION SELECT feature FROM {terms(SERVING, "code")})
+    FROM {FILE_HEADERS} WHERE list_has_all(names, (SELECT list(feature) FROM needed)))"""
+
+_SCORED_LINES = f"""(
+    WITH admitted AS MATERIALIZED (FROM {parsed_lines("%")} SEMI JOIN {_COMPLETE_FILES} USING (file_name))
+    FROM {linear_scores("admitted", "concat(line_no, ' ', file_name)")} WHERE reason IS NULL)"""
+
 FILE_SCORING_JOB = f"""
-    WITH needed AS (SELECT feature FROM {terms(SERVING, "measure")} UNION SELECT feature FROM {terms(SERVING, "code")}),
-    admitted AS MATERIALIZED (
-        FROM {PARSED_LINES}
-        SEMI JOIN (FROM {FILE_HEADERS} WHERE list_has_all(names, (SELECT list(feature) FROM needed)))
-        USING (file_name))
     SELECT file_name, line_no, customer_id, proba_churn, prediction
-    FROM {linear_scores("admitted", "concat(line_no, ' ', file_name)")} WHERE reason IS NULL"""
+    FROM {_SCORED_LINES} WHERE file_name ILIKE '%.csv'"""
+
+_IS_NUMERICAL = "feature IN (SELECT feature FROM judged WHERE role = 'numerical')"
+
+DELIVERED_BATCH_JOB = f"""
+    WITH scored AS MATERIALIZED (FROM {_SCORED_LINES} WHERE file_name ILIKE '%.csv'),
+    judged AS (FROM {roles("subscribers")} WHERE role IN ('numerical', 'categorical'))
+    SELECT g AS file_name, model_version, rows_processed, psi_features, psi_global, coalesce(n, 0) AS labelled_rows,
+           roc_auc, pr_auc, coalesce(error_rate, 0) AS error_rate,
+           psi_global >= 0.2 OR coalesce(pr_auc < 0.5, false) AS should_retrain
+    FROM (SELECT file_name AS g, model_version, count(*) AS rows_processed FROM scored GROUP BY ALL)
+    JOIN (SELECT g, count(*) AS psi_features, avg(psi) AS psi_global
+          FROM {psi(cells("baseline"), cells("scored", keep="file_name AS g"), _IS_NUMERICAL)}
+          JOIN judged USING (feature) JOIN {FILE_HEADERS} ON file_name = g
+          WHERE list_contains(names, feature) GROUP BY g) USING (g)
+    LEFT JOIN {metrics("(FROM scored WHERE churn IN (0, 1))", "file_name")} USING (g)"""
+
+REDELIVERY_SCORING_JOB = f"""
+    WITH arrived AS (
+        SELECT *, drop_path ILIKE '%.csv' AND file_name IN (SELECT file_name FROM {_COMPLETE_FILES}) AS admitted
+        FROM file_deliveries
+        JOIN (SELECT file_name, list(line_text ORDER BY line_no) AS body FROM export_lines GROUP BY file_name)
+        USING (file_name)),
+    judged AS (
+        SELECT *, CASE WHEN NOT admitted THEN 'refused' WHEN body = lag(body) OVER turn THEN 'unchanged'
+                       ELSE 'scored' END AS status
+        FROM arrived WINDOW turn AS (PARTITION BY sender, drop_path, admitted ORDER BY delivered_at, delivery_id))
+    SELECT delivery_id, sender, drop_path, status, coalesce(n, 0) AS rows_scored, mean_proba,
+           IF(status = 'scored', lag(delivery_id) OVER alike, NULL) AS replaces_id,
+           status = 'scored' AND lead(delivery_id) OVER alike IS NULL AS is_current
+    FROM judged
+    LEFT JOIN (SELECT file_name, 'scored' AS status, count(*) AS n, avg(proba_churn) AS mean_proba
+               FROM {_SCORED_LINES} GROUP BY file_name) USING (file_name, status)
+    WINDOW alike AS (PARTITION BY sender, drop_path, status ORDER BY delivered_at, delivery_id)"""
 
 STREAM_BATCH_SCORING = f"""
     SELECT customer_id, batch_date, row_id, proba_churn, prediction,

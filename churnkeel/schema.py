@@ -137,6 +137,20 @@ SCORING_RUNS: Schema = {
 
 DICTIONARY: Schema = {"entry_id": "bigint", "variable_name": "string", "meaning": "string"}
 
+FILE_DELIVERIES: Schema = {
+    "delivery_id": "bigint",
+    "sender": "string",
+    "drop_path": "string",
+    "file_name": "string",
+    "delivered_at": "timestamp_ntz",
+}
+
+RUN_ENTRIES: Schema = {
+    "entry_id": "bigint",
+    **_typed("string", "run_id job_name kind name value"),
+    "logged_at": "timestamp_ntz",
+}
+
 TABLES: Mapping[str, Schema] = {
     "subscribers": CUSTOMERS,
     "baseline": CUSTOMERS,
@@ -150,4 +164,6 @@ TABLES: Mapping[str, Schema] = {
     "candidate_files": CANDIDATE_FILES,
     "scoring_runs": SCORING_RUNS,
     "data_dictionary": DICTIONARY,
+    "file_deliveries": FILE_DELIVERIES,
+    "run_log": RUN_ENTRIES,
 }

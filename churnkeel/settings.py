@@ -1,12 +1,18 @@
-"""The thresholds, shares and seeds that govern the jobs."""
+"""The column names, thresholds, shares and seeds that govern the jobs."""
 
 from dataclasses import dataclass
 
+from churnkeel.schema import ID, SCORE, TARGET
+
 
 @dataclass(frozen=True)
 class Policy:
     """Business rules of the model life cycle. The command line offers each field as an option."""
 
+    # What the tables call the customer id, the 0/1 label and the score.
+    id_column: str = ID
+    label_column: str = TARGET
+    score_column: str = SCORE
     seed: int = 753
     baseline_share: float = 0.2
     test_share: float = 0.2
@@ -14,13 +20,21 @@ class Policy:
     report_rows: int = 10_000
     stand_in_rows: int = 500
     trials: int = 5
+    # Metrics count a customer as predicted to leave from this score upwards.
+    decision_threshold: float = 0.5
     # Retraining is requested from this mean PSI upwards, or below this live PR-AUC.
     psi_threshold: float = 0.2
     pr_auc_threshold: float = 0.5
-    retrain_cooldown_days: int = 14
+    # The closed loop may be told to ignore such requests for some days after a promotion.
+    retrain_cooldown_days: int = 0
     # A model goes to Production only if it reaches both bars on its test rows.
     min_roc_auc: float = 0.7
     min_pr_auc: float = 0.35
 
+    @property
+    def column_names(self) -> dict[str, str]:
+        """The tables' own names, by the standard names that the operators use."""
+        return {ID: self.id_column, TARGET: self.label_column, SCORE: self.score_column}
+
 
 DEFAULT_POLICY = Policy()

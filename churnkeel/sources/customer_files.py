@@ -5,23 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from churnkeel.functions.delimited import comma_decimal, has_value, integer, split_fields
-from churnkeel.functions.sql import literal, quote
-from churnkeel.plans.frames import aggregate, derive, project
-from churnkeel.schema import ALL_FEATURES, CUSTOMERS, ID, TARGET, Schema
+from churnkeel.functions.sql import literal, one_of, quote
+from churnkeel.plans.frames import aggregate, collect_at_most, derive, project
+from churnkeel.plans.joins import lookup_join
+from churnkeel.schema import ALL_FEATURES, CUSTOMERS, ID, SCORE, TARGET, Schema
 from churnkeel.sources.lines import headers, with_fields
 
 DELIMITER = ";"
 IS_CSV = "endswith(lower(file_name), '.csv')"
+MAX_EXTRA_COLUMNS = 1000
 
 _FIELDS = split_fields("line_text", DELIMITER)
 _IS_DATA = "(line_no > 1 AND line_text <> '')"
 _PARSERS = {"bigint": integer, "double": comma_decimal}
+# Names that parsing and scoring give to columns of their own.
+_TAKEN = (
+    *("", "file_name", "line_no", "line_text", "fields", "places", "width", "reason", "status", "load_no", "part"),
+    *("batch_name", "run", "run_id", SCORE, "prediction", "model_version", "scored_at"),
+)
 
 
 def header_names(lines: DataFrame) -> DataFrame:
-    """One row per file with its column names, as ``written`` and in lower case as ``names``."""
+    """One row per file with its column names as ``written``, in lower case as ``names``, and as ``labels``.
+
+    A label is the name, followed by its position where the name is empty, repeated or taken.
+    """
     written = project(headers(lines), "file_name", written=split_fields("header", DELIMITER))
-    return derive(written, names="transform(written, name -> lower(name))")
+    clashes = f"{one_of('name', _TAKEN)} OR array_position(names, name) <= i"
+    named = derive(written, names="transform(written, name -> lower(name))")
+    return derive(named, labels=f"transform(names, (name, i) -> IF({clashes}, concat(name, '_', i + 1), name))")
+
+
+def with_undeclared(schema: Schema, files: DataFrame) -> Schema:
+    """The schema followed, as text, by all other ``labels`` of these files, so that parsing loses no column."""
+    extra = project(files, label="explode(labels)").where(f"NOT {one_of('label', map(str.lower, schema))}").distinct()
+    labels = sorted(row.label for row in collect_at_most(extra, MAX_EXTRA_COLUMNS, "undeclared columns"))
+    return {**schema, **dict.fromkeys(labels, "string")}
 
 
 def _located_fields(lines: DataFrame, columns: Sequence[str], only: DataFrame | None = None) -> DataFrame:
@@ -31,7 +50,7 @@ def _located_fields(lines: DataFrame, columns: Sequence[str], only: DataFrame |
         header_names(lines),
         "file_name",
         width="size(names)",
-        places=f"transform(CAST({wanted} AS array<string>), name -> int(array_position(names, name)) - 1)",
+        places=f"transform(CAST({wanted} AS array<string>), name -> int(array_position(labels, name)) - 1)",
     )
     return with_fields(lines, layouts if only is None else layouts.join(only, "file_name", "left_semi"), _FIELDS)
 
@@ -136,6 +155,32 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def inferred_cells(lines: DataFrame) -> DataFrame:
+    """Every field of every file in long form, in the value column of the type inferred for its column.
+
+    Each file is typed on its own. Empty and overlong lines give no rows, and short ones are padded with nulls.
+    """
+    entries = "sort_array(collect_list(struct(column_no, column_name, inferred_type)))"
+    columns = aggregate(column_types(lines), ["file_name"], columns=entries)
+    records = _located_fields(lines, []).where(f"{_IS_DATA} AND size(fields) <= width")
+    cells = lookup_join(records, columns, ["file_name"]).selectExpr("file_name", "line_no", "fields", "inline(columns)")
+    values = {kind: parse("trim(field)") for kind, parse in _PARSERS.items()}
+    values["string"] = f"IF({has_value('trim(field)')}, field, NULL)"
+    return project(
+        derive(cells, field="get(fields, column_no - 1)"),
+        *("file_name", "line_no", "column_no", "column_name", "inferred_type"),
+        **{f"{kind}_value": f"IF(inferred_type = '{kind}', {value}, NULL)" for kind, value in values.items()},
+    )
+
+
+def parse_inferred(lines: DataFrame, declared: Schema) -> DataFrame:
+    """:func:`parse_lines` for one file, with all of its own columns: typed as ``declared``, or else by inference."""
+    labels, known = header_names(lines).first().labels, {name.lower(): name for name in declared}
+    inferred = dict(column_types(lines).select("column_no", "inferred_type").collect())
+    names = (known.get(label, label) for label in labels)
+    return parse_lines(lines, {name: declared.get(name, inferred[i]) for i, name in enumerate(names, 1)}, required=None)
+
+
 def admission(
     lines: DataFrame, features: Sequence[str] = ALL_FEATURES.names, known: Sequence[str] = tuple(CUSTOMERS)
 ) -> DataFrame:
@@ -144,17 +189,23 @@ def admission(
     ``status`` is the first that applies of 'unsupported', 'missing_features', 'empty' and 'ok'.
     """
     sizes = aggregate(lines, ["file_name"], rows_loaded=f"count_if({_IS_DATA})")
+    lacking = f"array_except(CAST({literal(features)} AS array<string>), names)"
     checked = derive(
         header_names(lines).join(sizes, "file_name"),
-        lacking=f"array_except(CAST({literal(features)} AS array<string>), names)",
+        missing_features=f"array_join(sort_array({lacking}), ',')",
     )
     return project(
         checked,
         "file_name",
-        status=f"""CASE WHEN NOT {IS_CSV} THEN 'unsupported' WHEN size(lacking) > 0 THEN 'missing_features'
-                   WHEN rows_loaded = 0 THEN 'empty' ELSE 'ok' END""",
+        status=admission_status("file_name"),
         rows_loaded="rows_loaded",
         has_target=f"array_contains(names, {literal(TARGET)})",
-        missing_features="array_join(sort_array(lacking), ',')",
+        missing_features="missing_features",
         extra_columns=f"array_join(sort_array(array_except(names, {literal(known)})), ',')",
     )
+
+
+def admission_status(name: str) -> str:
+    """SQL for the ``status`` of a row of :func:`admission`, had the file arrived under ``name``."""
+    return f"""CASE WHEN NOT endswith(lower({name}), '.csv') THEN 'unsupported'
+               WHEN missing_features <> '' THEN 'missing_features' WHEN rows_loaded = 0 THEN 'empty' ELSE 'ok' END"""

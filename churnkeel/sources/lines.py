@@ -14,8 +14,14 @@ from churnkeel.plans.lineage import materialize, spread
 from churnkeel.schema import LINES
 from churnkeel.sources import files, formats
 
-# Spark reports file names percent-encoded, with a plus sign left as it is.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
+def file_name(spark: SparkSession, source: str) -> str:
+    """SQL for the path of a scanned file below ``source``, so that equal names in different folders stay apart."""
+    is_file = files.exists(spark, source) and not files.is_folder(spark, source)
+    above = sum(map(bool, files.qualified(spark, source).split("/"))) - is_file
+    below = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{above}}}', '')"
+    # Spark reports paths percent-encoded, with a plus sign left as it is.
+    return f"url_decode(replace({below}, '+', '%2B'))"
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -24,8 +30,16 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.lower().endswith(".parquet") for name in (path.rstrip("/"), first_file))
 
 
+def holds_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a path is text or a table of lines, and not a Parquet table of another kind, partitioned or published."""
+    first = path.rstrip("/")
+    while name := next(files.list_names(spark, first), None):
+        first = f"{first}/{name}"
+    return not first.lower().endswith(".parquet") or set(LINES) <= set(spark.read.parquet(first).columns)
+
+
 def read_lines(spark: SparkSession, path: str, may_be_empty: bool = False) -> DataFrame:
-    """The lines of a UTF-8 text file, of a folder of them, or of a Parquet table of lines.
+    """The lines of a UTF-8 text file, of all below a folder, or of a Parquet table of lines.
 
     Raises:
         FileNotFoundError: if there is no such path or, unless it ``may_be_empty``, no line in it.
@@ -35,15 +49,16 @@ def read_lines(spark: SparkSession, path: str, may_be_empty: bool = False) -> Da
     if holds_parquet(spark, path):
         lines = formats.reader(spark, "parquet").schema(ddl(LINES)).load(path)
     else:
-        lines = number_lines(with_origin(formats.reader(spark, "text").load(path)))
+        lines = number_lines(with_origin(formats.reader(spark, "text").load(path, recursiveFileLookup=True), path))
     if not may_be_empty and lines.isEmpty():
         raise FileNotFoundError(f"no input file at {path}")
     return lines
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame, source: str) -> DataFrame:
     """Tag each row of a text scan, batch or streaming, with its file and its split of that file."""
-    return project(text, file_name=FILE_NAME, split_start="_metadata.file_block_start", line_text="value")
+    name = file_name(text.sparkSession, source)
+    return project(text, file_name=name, split_start="_metadata.file_block_start", line_text="value")
 
 
 def number_lines(tagged: DataFrame) -> DataFrame:

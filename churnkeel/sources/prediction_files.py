@@ -6,6 +6,7 @@ from churnkeel.functions.delimited import DELIMITERS, integer, point_decimal, sn
 from churnkeel.functions.sql import literal
 from churnkeel.plans.frames import derive, project
 from churnkeel.schema import ID, SCORE, TARGET
+from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources.lines import headers, with_fields
 
 _COLUMNS = (ID, "area", TARGET, SCORE)
@@ -17,19 +18,20 @@ def _split_by_own_delimiter(line: str) -> str:
     return f"CASE delimiter {branches} END"
 
 
-def layouts(lines: DataFrame) -> DataFrame:
+def layouts(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each file's ``delimiter``, its ``width``, and ``<column>_at``, the place of a column or -1."""
+    written = {name: policy.column_names.get(name, name).lower() for name in _COLUMNS}
     sniffed = derive(headers(lines), delimiter=sniff_delimiter("header"))
     return project(
         derive(sniffed, names=_split_by_own_delimiter("lower(header)")),
         "file_name",
         "delimiter",
         width="size(names)",
-        **{f"{name}_at": f"int(array_position(names, {literal(name)})) - 1" for name in _COLUMNS},
+        **{f"{name}_at": f"int(array_position(names, {literal(written[name])})) - 1" for name in _COLUMNS},
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every non-empty line with its typed columns; a field that does not fit its type is null.
 
     ``status`` is 'accepted', 'header', or 'rejected' for a line with more fields than its header.
@@ -38,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     field = {name: f"get(fields, {name}_at)" for name in _COLUMNS}
     label = point_decimal(f"trim({field[TARGET]})")
     lacking = ", ".join(f"IF({name}_at < 0, 'no {name} column', NULL)" for name in (TARGET, SCORE))
-    records = with_fields(lines.where("line_text <> ''"), layouts(lines), _split_by_own_delimiter("line_text"))
+    records = with_fields(lines.where("line_text <> ''"), layouts(lines, policy), _split_by_own_delimiter("line_text"))
     judged = derive(
         records,
         status="CASE WHEN line_no = 1 THEN 'header' WHEN size(fields) > width THEN 'rejected' ELSE 'accepted' END",

@@ -1,46 +1,68 @@
 """Predictions for monitoring, wherever they were stored."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkeel.plans.frames import derive, local_frame, project, union
 from churnkeel.plans.joins import lookup_join
 from churnkeel.plans.lineage import materialize
-from churnkeel.schema import PREDICTIONS
+from churnkeel.schema import PREDICTIONS, Schema
+from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources import files, lines, prediction_files
 from churnkeel.sources.store import FolderTable
-from churnkeel.sources.tables import read_table, table_exists
+from churnkeel.sources.tables import read_table, table_exists, with_standard_names
 
 logger = logging.getLogger(__name__)
 
+_RUNS: Schema = {"run_id": "string", "scored_at": "timestamp_ntz", "rows_scored": "bigint"}
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+
+def read_predictions(
+    spark: SparkSession,
+    path: str,
+    policy: Policy = DEFAULT_POLICY,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """A Parquet table of predictions, the output of a scoring job, or scored CSV files of any delimiter.
 
     Absent predictions count as none, and an absent column as unknown values. Text is parsed once
-    into the shared folder, because the metrics read their input more than once.
+    into the shared folder, because the metrics read their input more than once. ``choose`` picks the
+    runs that the caller needs from a frame of ``run_id`` and ``scored_at``; of a scoring job's output
+    only their folders are then read.
     """
     nothing, published = local_frame(spark, [], PREDICTIONS), FolderTable(spark, path)
     first_file = next(files.list_names(spark, path), path)
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        return union([nothing, rows]).select(*PREDICTIONS)
+
     if published.latest():
-        rows = published.read()
+        rows = with_standard_names(published.read(_chosen_runs(published, choose)), policy)
     elif first_file.lower().endswith(".csv") and files.exists(spark, path):
-        rows = _read_scored_files(spark, path)
+        rows = _read_scored_files(spark, path, policy)
     elif table_exists(spark, path):
-        return read_table(spark, path, PREDICTIONS)
+        return conformed(with_standard_names(read_table(spark, path), policy))
     else:
         logger.warning("there are no predictions at %s", path)
         return nothing
-    return materialize(union([nothing, rows]).select(*PREDICTIONS))
+    return materialize(conformed(rows))
+
+
+def _chosen_runs(published: FolderTable, choose: Callable[[DataFrame], DataFrame] | None) -> DataFrame | None:
+    if choose is None or not published.has_manifests():
+        return None
+    runs = published.manifests(_RUNS).where("rows_scored > 0")
+    return runs.join(choose(runs), "run_id", "left_semi")
 
 
-def _read_scored_files(spark: SparkSession, path: str) -> DataFrame:
+def _read_scored_files(spark: SparkSession, path: str, policy: Policy) -> DataFrame:
     """Each file is one run, named after it and timed by its last change."""
     times = project(
-        spark.read.format("binaryFile").load(path),
-        file_name=lines.FILE_NAME,
+        spark.read.format("binaryFile").load(path, recursiveFileLookup=True),
+        file_name=lines.file_name(spark, path),
         scored_at="convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))",
     )
-    parsed = prediction_files.parse_lines(lines.read_lines(spark, path, may_be_empty=True))
+    parsed = prediction_files.parse_lines(lines.read_lines(spark, path, may_be_empty=True), policy)
     return derive(lookup_join(parsed.where("status = 'accepted'"), times, ["file_name"]), run_id="file_name")

@@ -16,12 +16,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.functions.sql import ddl, literal, one_of, quote
-from churnkeel.plans.frames import derive, local_frame, project, union
+from churnkeel.functions.sql import ddl, literal, quote
+from churnkeel.plans.frames import collect_at_most, derive, local_frame, project, union
 from churnkeel.schema import Schema
 from churnkeel.session import parallelism
 from churnkeel.sources import files, formats
 
+MAX_CHOSEN_FOLDERS = 100_000
 _COMMITS = "_commits"
 _PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
 
@@ -199,16 +200,12 @@ class FolderTable(Editions):
             if name.startswith(start)
         }
 
-    def unpublished(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key has no folder yet. As a filter, this lets a partitioned scan skip the others."""
-        return rows.where(f"NOT {one_of(self._folder_name, self.folders())}")
-
     def publish(self, rows: DataFrame, summary: bool = False, manifest: DataFrame | None = None) -> None:
         """Write the rows of each key as that key's new folder, all in one commit.
 
         Rebalancing gathers a small key into one file and splits a large one over many tasks. A
         ``summary`` has only a few rows per key; its cost is in creating files, so all cores share that.
-        A ``manifest`` is any small table about the rows that should be committed with them.
+        A ``manifest`` is a table about the keys that is committed with them; give one always or never.
         """
         named = derive(rows, **{self.prefix: self._folder_name})
         if summary:
@@ -219,20 +216,31 @@ class FolderTable(Editions):
             formats.writer(placed, self.file_format).partitionBy(self.prefix).save(edition)
             files.write_text(self.spark, f"{edition}/{self._SCHEMA_FILE}", ddl(dict(rows.dtypes)))
             if manifest is not None:
-                manifest.write.parquet(f"{edition}/{self._MANIFEST}")
+                derive(
+                    manifest, edition=literal(edition.rpartition("/")[2])
+                ).write.parquet(f"{edition}/{self._MANIFEST}")
 
-    def manifest(self, edition: str) -> DataFrame:
-        return self.spark.read.parquet(f"{edition}/{self._MANIFEST}")
+    def has_manifests(self) -> bool:
+        return bool(self.latest()) and files.exists(self.spark, f"{self.latest()}/{self._MANIFEST}")
 
-    def read(self) -> DataFrame:
-        """The rows of all current folders. Something must have been published."""
-        schemas = {
-            edition: files.read_text(self.spark, f"{edition}/{self._SCHEMA_FILE}") for edition in self.committed()
-        }
-        if not schemas:
+    def manifests(self, schema: Schema) -> DataFrame:
+        """These columns of all manifests, and each row's ``edition``."""
+        table = Table(self.spark, self.root, {**schema, "edition": "string"})
+        return table._load([f"{edition}/{self._MANIFEST}" for edition in self.committed()])
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows of all current folders, or ``only`` of some rows of the manifests. Something must be published."""
+        if not self.latest():
             raise FileNotFoundError(f"nothing is published at {self.root}")
+        if only is None:
+            wanted = list(self.folders().values())
+        else:
+            chosen = collect_at_most(project(only, "edition", name=self._folder_name), MAX_CHOSEN_FOLDERS, "runs")
+            wanted = [f"{self.root}/{edition}/{self.prefix}={name}" for edition, name in chosen]
+        editions = sorted({self.latest(), *(folder.rpartition("/")[0] for folder in wanted)})
+        schemas = {edition: files.read_text(self.spark, f"{edition}/{self._SCHEMA_FILE}") for edition in editions}
         by_schema: dict[str, list[str]] = {schema: [] for schema in schemas.values()}
-        for folder in self._folders_of(schemas).values():
+        for folder in wanted:
             by_schema[schemas[folder.rpartition("/")[0]]].append(folder)
         return union(
             formats.reader(self.spark, self.file_format).schema(schema).load(folders)

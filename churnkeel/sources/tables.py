@@ -9,7 +9,8 @@ from churnkeel.functions.sql import ddl
 from churnkeel.functions.values import present
 from churnkeel.plans.frames import project
 from churnkeel.plans.lineage import materialize
-from churnkeel.schema import CUSTOMERS, TABLES, TARGET, Schema
+from churnkeel.schema import CUSTOMERS, TABLES, Schema
+from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources import customer_files, files, formats
 from churnkeel.sources.lines import read_lines
 from churnkeel.sources.loads import LoadTable
@@ -47,8 +48,8 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
     """Customer rows from a delivered CSV file, from Parquet or from the ingest job; other formats are refused.
 
-    From a file or from Parquet the result has only the columns that are there, so that callers can
-    check for theirs.
+    From a file or from Parquet the result has just the columns that are there, so that callers can
+    check for theirs. Undeclared columns of a CSV file are typed by inference.
     """
     suffix, ingested = PurePosixPath(path).suffix.lower(), LoadTable(spark, path, CUSTOMERS)
     if ingested.is_loaded():
@@ -62,20 +63,29 @@ def read_customers(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_customer_file(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file that must be clean. The ingest job is the way in for files with bad lines."""
-    lines = read_lines(spark, path)
-    names = customer_files.header_names(lines).first().names
-    schema = {name: sql_type for name, sql_type in CUSTOMERS.items() if name in names}
-    parsed = materialize(customer_files.parse_lines(lines, schema, required=None))
+    parsed = materialize(customer_files.parse_inferred(read_lines(spark, path), CUSTOMERS))
     if bad := customer_files.rejected_lines(parsed).first():
         raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
     return customer_files.accepted_rows(parsed).drop("file_name", "line_no")
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The training dataset, without the ``action`` that a refresh notes. It must have the target column."""
-    dataset = read_customers(spark, path).drop("action")
-    require_columns(dataset, [TARGET], f"the dataset at {path}")
-    return dataset
+def read_labelled(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """A dataset under its own column names, which must include ``label``; a refresh's ``action`` is left out."""
+    dataset = read_customers(spark, path)
+    require_columns(dataset, [label], f"the dataset at {path}")
+    return dataset.drop("action") if Editions(spark, path).latest() else dataset
+
+
+def read_dataset(spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The training dataset, with its id and label under the standard names."""
+    return with_standard_names(read_labelled(spark, path, policy.label_column), policy)
+
+
+def with_standard_names(frame: DataFrame, policy: Policy) -> DataFrame:
+    """Rename the id, the label and the score for the operators. Another column of such a name gets a closing ``_``."""
+    names = {name: f"{name}_" for name in policy.column_names}
+    names |= {own.lower(): name for name, own in policy.column_names.items()}
+    return frame.toDF(*(names.get(column.lower(), column) for column in frame.columns))
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:

@@ -47,7 +47,7 @@ def ingest_files(spark: SparkSession, source: str, output: str, pace: Pace = CAT
     if numbered:
         arrivals = read_stream(spark, source, LINES, pace)
     else:
-        arrivals = lines.with_origin(stream_reader(spark, pace).text(source))
+        arrivals = lines.with_origin(stream_reader(spark, pace).text(source, recursiveFileLookup=True), source)
 
     def load(batch: DataFrame, label: str) -> None:
         table.load(customer_files.parse_lines(batch if numbered else lines.number_lines(batch)), label)

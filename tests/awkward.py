@@ -248,6 +248,36 @@ def tree(dice: random.Random, depth: int) -> list[dict]:
     return dice.sample(nodes, len(nodes))
 
 
+def file_deliveries(dice: random.Random) -> list[dict]:
+    names = ["full.csv"] * 4 + ["reversed order.CSV", "narrow.csv", "header only.csv", "notes.txt", "lost.csv"]
+    return [
+        {
+            "delivery_id": i,
+            "sender": dice.choice(["a", "A", "a/b"]),
+            "drop_path": dice.choice(["x.csv", "b/x.csv", "X.CSV", "x.txt"]),
+            "file_name": dice.choice([*names, *PREDICTION_FILES]),
+            "delivered_at": MONDAY + datetime.timedelta(days=dice.randrange(-1, 9)),
+        }
+        for i in range(120)
+    ]
+
+
+def run_log(dice: random.Random) -> list[dict]:
+    values = ["1", "-2.5", "3e-2", "4E+1", "7", None, "", "NaN", "1,5", " 1", "+1", ".5", "5.", "1e999", "1\n"]
+    return [
+        {
+            "entry_id": i,
+            "run_id": f"run {dice.randrange(20)}",
+            "job_name": dice.choice(["tuning", "training"]),
+            "kind": dice.choice(["param", "metric", "tag"]),
+            "name": dice.choice(["auc", "AUC"]),
+            "value": dice.choice(values),
+            "logged_at": MONDAY + datetime.timedelta(hours=20 * dice.randrange(9)),
+        }
+        for i in range(300)
+    ]
+
+
 def tables() -> dict[str, list[dict]]:
     dice = random.Random(11)
     areas = [0.7, 0.7, 0.6, None, NAN]
@@ -291,6 +321,8 @@ def tables() -> dict[str, list[dict]]:
                 [("Area", "old"), (" AREA ", None), ("churn", " left\t"), (None, "lost"), ("x_lor", "?"), ("lor", "")]
             )
         ],
+        "file_deliveries": file_deliveries(dice),
+        "run_log": run_log(dice),
     }
 
 

@@ -74,7 +74,7 @@ def stop_before_commit(output: str = "", after: int = 0) -> Iterator[None]:
 
 
 def write_files(folder: Path, contents: Mapping[str, Sequence[str]], line_end: str = "\n") -> str:
-    folder.mkdir(parents=True, exist_ok=True)
     for name, lines in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
     return str(folder)

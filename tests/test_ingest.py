@@ -7,6 +7,7 @@ from churnkeel.queries import deliveries, deliveries_sql
 from churnkeel.sources import prediction_files
 from churnkeel.sources.dictionary import read_dictionary
 from churnkeel.sources.lines import read_lines
+from churnkeel.sources.store import FolderTable
 from churnkeel.sources.tables import load, read_customers
 from tests import awkward
 from tests.support import assert_same_rows, run_sql, stop_before_commit, write_files
@@ -61,13 +62,34 @@ def test_scored_files_without_labels_or_scores_are_reported(spark, tmp_path, out
 def test_batches_are_read_by_suffix(spark, tmp_path):
     contents = {"ok.CSV": ["Rev_Mean;churn;note", "1,5;1;x"], "bad.csv": ["churn", "1", "yes"], "batch.xlsx": ["?"]}
     folder = write_files(tmp_path, contents)
-    assert read_customers(spark, f"{folder}/ok.CSV").first().asDict() == {"rev_mean": 1.5, "churn": 1}
+    assert read_customers(spark, f"{folder}/ok.CSV").first().asDict() == {"rev_mean": 1.5, "churn": 1, "note": "x"}
     with pytest.raises(ValueError, match="line 3: churn is no bigint"):
         read_customers(spark, f"{folder}/bad.csv")
     with pytest.raises(ValueError, match="unsupported format"):
         read_customers(spark, f"{folder}/batch.xlsx")
 
 
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path, output):
+    contents = {"day=1/x.csv": ["customer_id;eqpdays", "1;100"], "day 2/a+b/x.csv": ["eqpdays;customer_id", "200;2"]}
+    loaded = ingest.ingest_customers(spark, write_files(tmp_path / "in put", contents), output)
+    expected = [("day=1/x.csv", 2, 1, 100), ("day 2/a+b/x.csv", 2, 2, 200)]
+    assert_same_rows(loaded.select("file_name", "line_no", "customer_id", "eqpdays"), expected)
+
+
+def test_undeclared_columns_are_typed_by_inference(spark, tmp_path, output):
+    lines = ["rev_mean;Months;share;Status;months;a.b", "1; 7 ;1;NA;x;", "2;8;0,5; on "]
+    folder = write_files(tmp_path / "in", {"clean.csv": lines, "long.csv": [*lines, "1;2;3;4;5;6;7"]})
+    rows = read_customers(spark, f"{folder}/clean.csv")
+    kinds = {"months": "bigint", "share": "double", "status_4": "string", "months_5": "string", "a.b": "double"}
+    assert dict(rows.dtypes) == {"rev_mean": "double", **kinds}
+    assert_same_rows(rows, [(1.0, 7, 1.0, None, "x", None), (2.0, 8, 0.5, " on ", None, None)])
+
+    inferred = ingest.read_inferred(spark, f"{folder}/long.csv", output).drop("file_name", "line_no")
+    assert dict(inferred.dtypes) == {"rev_mean": "bigint", **kinds} and inferred.count() == 2
+    set_aside = FolderTable(spark, f"{output}/reports/overlong_lines", key="file_name", prefix="file").read()
+    assert_same_rows(set_aside.select("file_name", "line_no"), [("long.csv", 4)])
+
+
 def test_a_repeatable_sample_stands_in_for_an_absent_batch(spark, data_dir):
     batch, dataset = deliveries.stand_in_batch(spark, data_dir), load(spark, data_dir, "subscribers")
     assert batch.count() == min(500, dataset.count())

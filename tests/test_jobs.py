@@ -2,17 +2,20 @@
 
 import datetime
 import json
+import math
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from churnkeel.jobs import datasets, monitoring, quality, retraining, scoring
+from churnkeel.jobs.decisions import retrain_requests
 from churnkeel.jobs.ingest import customer_table
 from churnkeel.jobs.logs import RunLog, ScoringRunLog, SegmentMetricsLog
 from churnkeel.operators.metrics import METRICS
 from churnkeel.queries import quality_sql, scoring_sql
 from churnkeel.schema import MODEL_VERSIONS
+from churnkeel.settings import Policy
 from churnkeel.sources.store import Editions, FolderTable
 from churnkeel.sources.tables import table_path
 from tests import awkward
@@ -63,7 +66,7 @@ def test_the_quality_job_publishes_one_complete_set(spark, paths, output, monkey
     arguments = (spark, *paths("subscribers"), f"{output}/baseline", output, "day-1")
     with stop_before_commit("day-1"):
         quality.check_quality(*arguments)
-    result = quality.check_quality(*arguments).toPandas()
+    result = quality.check_quality(*arguments).where("role IN ('numerical', 'categorical')").toPandas()
     assert "trial fit of the preprocessing on the baseline failed" in caplog.text
 
     (report,) = Editions(spark, f"{output}/reports/quality/day-1").committed()
@@ -71,11 +74,28 @@ def test_the_quality_job_publishes_one_complete_set(spark, paths, output, monkey
     assert psi.psi.is_monotonic_decreasing
     assert set(psi.feature) == set(result.feature) == set(read_csv_folder(f"{report}/quality").feature) - {"churn"}
     assert read_csv_folder(f"{report}/categories").groupby("feature").share.sum().to_numpy() == pytest.approx(1)
+    drift = read_csv_folder(f"{report}/drift")
+    assert set(drift.feature) == set(psi.feature)
+    assert drift.drifted_share.to_numpy() == pytest.approx(drift.drifted.mean())
     logged = RunLog(spark, output).read().toPandas().set_index("name")
     assert list(logged.text[["baseline_rows", "current_rows"]]) == ["40", "201"]
     assert len(logged) == len(result) + 2
 
 
+def test_the_quality_job_takes_a_table_of_any_schema(spark, output):
+    same = ["id % 2 AS left", "string(id) AS churn"]
+    baseline = spark.range(100).selectExpr(*same, "double(id) AS value", "IF(id < 50, 'a', 'b') AS `a.b`")
+    shifted = "IF(id < 100, id + 10D, double('inf')) AS value"
+    current = spark.range(104).selectExpr(*same, shifted, "IF(id < 26, 'a', 'b') AS `a.b`")
+    result = quality.compare_tables(current, baseline, output, policy=Policy(label_column="left"))
+    columns = {row.feature: row for row in result.collect()}
+    roles = [columns[name].role for name in current.columns]
+    assert roles == ["target", "high_cardinality", "numerical", "categorical"]
+    assert (columns["churn"].n_unique, columns["churn"].psi, columns["value"].missing_count) == (104, None, 4)
+    assert columns["value"].distance == pytest.approx(10 / math.sqrt((100**2 - 1) / 12))
+    assert columns["a.b"].psi == pytest.approx(math.log(3) / 4)
+
+
 def test_the_quality_job_checks_its_inputs(spark, paths, output):
     with pytest.raises(FileNotFoundError):
         quality.check_quality(spark, f"{output}/absent.parquet", *paths("baseline"), output)
@@ -140,7 +160,7 @@ def test_a_failed_log_only_warns_and_batches_are_logged_once(spark, paths, outpu
         assert None not in entry and entry.latency_ms > 0
         assert notes["should_trigger_retrain"] == decision.should_retrain
         assert notes["metrics"].get("pr_auc") == pytest.approx(decision.pr_auc)
-    requested = retraining.retrain_requests(spark, output).read().drop("created_at")
+    requested = retrain_requests(spark, output).read().drop("created_at")
     assert_same_rows(requested, [row for row in decisions.values() if row.should_retrain])
     assert FolderTable(spark, f"{output}/reports/batch_psi", "json").read().count() == 48 * len(decisions)
 

@@ -123,11 +123,34 @@ def test_a_saved_boosted_model_scores_and_explains_like_the_fitted_one(spark, od
 
     scored = model.score_matrix(matrix.rows).toPandas()
     margins = np.log(scored.proba_churn / (1 - scored.proba_churn))
-    explained = sum(row.mean_shap for row in explain(model, output, matrix.part("test")).collect())
+    trees = saved.saved_trees(spark, output, model)
+    explained = sum(row.mean_shap for row in explain(model, trees, matrix.part("test")).collect())
     assert explained == pytest.approx(margins[scored.split == "test"].mean() - margins.mean())
     assert model.losses(matrix.rows)[-1] == pytest.approx(brute_force.log_loss(scored.churn, scored.proba_churn))
 
 
+def test_a_bad_round_does_not_end_a_fit_and_the_best_round_is_kept(spark, small):
+    matrix = SplitMatrix.of(load(spark, small, "subscribers"), MODEL_FEATURES)
+    candidate = Candidate(
+        DEPTHWISE, {"n_estimators": 40, "max_depth": 1, "learning_rate": 0.3, "colsample_bytree": 0.1}
+    )
+    arguments, valid = ([candidate], matrix.preprocessing, matrix.part("train")), matrix.part("valid")
+    losses = fit_candidates(*arguments)[0].losses(valid)
+    kept = fit_candidates(*arguments, valid=valid)[0].losses(valid)
+    assert kept == pytest.approx(losses[: losses.index(min(losses)) + 1])
+    assert any(later > earlier for earlier, later in zip(kept, kept[1:]))
+
+
+def test_a_trained_model_is_explained_on_all_of_its_test_rows(spark, small):
+    summary = training.trained_model_shap(spark, small).toPandas().sort_values("shap_rank")
+    labelled = read_pandas(small, "subscribers").query("churn in (0, 1)")
+    assert len(summary) == len(MODEL_FEATURES.measures) + labelled[list(MODEL_FEATURES.codes)].nunique().sum()
+    assert list(summary.shap_rank) == list(range(1, len(summary) + 1)) and summary.mean_abs_shap.is_monotonic_decreasing
+    assert summary.test_rows[0] == pytest.approx(len(labelled) / 5, abs=1)
+    assert summary.mean_shap.sum() == pytest.approx(summary.mean_margin[0] - summary.base_value[0], abs=1e-9)
+    assert {"eqpdays", "change_mou"} <= set(summary.name[:10])
+
+
 def shapley_summary(rows: list[dict], trees: list[dict]) -> list[tuple]:
     """Mean Shapley values straight from their definition, over all coalitions."""
     forest = [{node["node_no"]: node for node in tree["nodes"]} for tree in trees]

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from churnkeel import cli
+from churnkeel.functions.documents import json_object
+from churnkeel.functions.sql import literal
 from churnkeel.jobs import retraining, scoring, training
-from churnkeel.jobs.logs import RunLog
+from churnkeel.jobs.logs import RunLog, ScoringRunLog
 from churnkeel.models import learning, saved
 from churnkeel.models.candidates import DEPTHWISE, FAMILIES, Candidate, load_candidate, save_candidate
 from churnkeel.models.registry import read_versions
@@ -44,6 +46,7 @@ def test_tuning_stores_and_logs_its_winner(spark, small, output):
     assert tuple(summary) == FAMILIES
     assert 1 <= summary[DEPTHWISE]["trees"] <= summary[DEPTHWISE]["params"]["n_estimators"]
     assert RunLog(spark, output).read().where("name LIKE '%roc_auc'").count() == 15 + 3
+    assert RunLog(spark, output).read().where("name LIKE '%.trees' AND value >= 1").count() == 10
 
 
 def test_training_follows_the_stored_candidate_and_passes_the_gate(spark, small):
@@ -84,6 +87,16 @@ def test_an_unusable_candidate_leads_to_a_search(spark, odd, tmp_path, output):
     assert result.first()[:3] == (1, load_candidate(spark, f"{output}/candidate").name, "Staging")
 
 
+@pytest.mark.parametrize("tail", [', "saved_at": "x"', ', "_whole": true} x', " x", "]", "}", ", {}", "{}", ","])
+def test_nothing_may_follow_the_object_of_a_candidate_file(spark, tmp_path, tail):
+    # A made-up candidate file, whole and with something left over at its end.
+    whole = '{"name": "logistic_regression", "params": {"C": 1}}'
+    for name, body, usable in (("whole.json", f" {whole}\n", True), ("spoilt.json", whole + tail, False)):
+        (tmp_path / name).write_text(body)
+        assert bool(load_candidate(spark, str(tmp_path / name))) == usable
+        assert spark.sql(f"SELECT {json_object(literal(body), ['name'])} IS NOT NULL").first()[0] == usable
+
+
 def test_an_unknown_family_is_an_error(spark, odd, output):
     save_candidate(spark, f"{output}/candidate", Candidate("nearest_neighbours"))
     with pytest.raises(ValueError, match="unknown model family"):
@@ -99,7 +112,8 @@ def test_the_gate_changes_only_stages_and_only_once(spark, odd, output):
 
 def test_the_loop_serves_a_new_model_from_the_next_day_even_after_a_stop(spark, odd, output):
     tables = ("daily_batches", "subscribers", "baseline", "candidate_files", "model_versions")
-    arguments = (spark, *(table_path(odd, name) for name in tables), output, ANY_MODEL_PASSES)
+    policy = dataclasses.replace(ANY_MODEL_PASSES, retrain_cooldown_days=14)
+    arguments = (spark, *(table_path(odd, name) for name in tables), output, policy)
     with stop_before_commit("monitoring/cycle"):
         retraining.run_cycle(*arguments)
     days = retraining.run_cycle(*arguments).orderBy("batch_date").collect()
@@ -110,6 +124,21 @@ def test_the_loop_serves_a_new_model_from_the_next_day_even_after_a_stop(spark,
     published = FolderTable(spark, f"{output}/predictions").read().groupBy("batch_date", "model_version").count()
     assert_same_rows(published, [(day.batch_date, day.model_version, day.rows_processed) for day in days])
     assert retraining.run_cycle(*arguments).count() == len(days)
+    for record in (ScoringRunLog(spark, output), FolderTable(spark, f"{output}/reports/batch_psi", "json")):
+        assert {row.run_id for row in record.read().collect()} == {day.run_id for day in days}
+
+
+def test_by_default_the_loop_follows_every_call_and_scores_late_rows(spark, odd, tmp_path, output):
+    rows, batches = load(spark, odd, "daily_batches").where("batch_date < '2025-04-02'"), str(tmp_path / "batches")
+    save_candidate(spark, f"{output}/candidate", Candidate(DEPTHWISE, {"n_estimators": 2, "max_depth": 2}))
+    inputs = (
+        table_path(odd, "subscribers"), f"{output}/baseline", f"{output}/candidate", table_path(odd, "model_versions")
+    )
+    for part in ("row_id % 5 > 0", "row_id % 5 = 0"):
+        rows.where(part).write.parquet(batches, mode="append")
+        days = retraining.run_cycle(spark, batches, *inputs, output)
+    assert [day.action for day in days.collect()] == ["retrained"] * 2
+    assert_same_rows(FolderTable(spark, f"{output}/predictions").read().select("row_id"), rows.select("row_id"))
 
 
 def test_every_job_has_a_command(capsys):

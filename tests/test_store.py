@@ -63,7 +63,15 @@ def test_publishing_a_run_again_replaces_only_its_folder(spark, output):
 
     table.publish(derive(counts(spark, a=3), note="'new column'"))
     assert_same_rows(table.read(), [("a", 3, "new column"), ("b", 2, None)])
-    assert_same_rows(table.unpublished(counts(spark, a=0, c=0)), [("c", 0)])
+
+
+def test_manifests_lead_to_single_folders(spark, output):
+    table = FolderTable(spark, output)
+    for rows in (counts(spark, a=1, b=2), counts(spark, c=3)):
+        table.publish(rows, manifest=rows)
+    chosen = table.read(table.manifests({"run_id": "string"}).where("run_id = 'b'"))
+    assert_same_rows(chosen, [("b", 2)])
+    assert len(chosen.inputFiles()) == 1
 
 
 def test_every_value_survives_the_csv_round_trip(spark, output):
