@@ -22,6 +22,7 @@ COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.
 # The least and the most labelled pages that a prior may be worth.
 PRIOR_PAGES = (2.0, 200.0)
 
+_LEVELS = ("site", "domain", "suffix")
 _PARTS = literal(r"://([^/?#]*)([^?#]*)")
 URL_HOST = (
     f"translate(regexp_extract(coalesce(url, ''), {_PARTS}, 1), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
@@ -75,27 +76,29 @@ def filter_urls(
 
 def _reputation(pages: DataFrame, confidence: float, suffixes: Sequence[str]) -> DataFrame:
     """Per ``site``, the mean of its beta posterior and a one-sided lower bound in Wilson's form."""
-    sites = _with_parents(aggregate(pages, ["site"], site_n="count(bad)", site_bad="count_if(bad)"), suffixes)
-    counts = sites = store(sites)
-    for level in ("domain", "suffix"):
-        sums = aggregate(sites, [level], **{f"{level}_n": "sum(site_n)", f"{level}_bad": "sum(site_bad)"})
-        counts = attach(counts, sums, [level])
-    labelled, bad = aggregate(sites, [], n="coalesce(sum(site_n), 0)", bad="coalesce(sum(site_bad), 0)").first()
-    overall = literal((bad + 1) / (labelled + 2))
-    counts = derive(store(counts), rate=overall, pooled=overall)
-
-    # In ``rate`` a parent informs a child by its other pages only, so that no outcome is counted twice.
+    units = _with_parents(aggregate(pages, ["site"], n="double(count(bad))", bad="double(count_if(bad))"), suffixes)
+    strengths, tables = {}, []
+    # Upwards. Pages of one child are alike, so however many it has, they tell its parent little more than its prior.
+    for height, level in enumerate(_LEVELS):
+        units, parents = store(units), _LEVELS[height + 1 :]
+        strength = strengths[level] = literal(_prior_strength(units, parents))
+        weight = f"({strength} + 1) / ({strength} + greatest(n, 1))"
+        tables.append(project(units, level, *parents, **{f"of_{level}": f"struct(n, bad, {weight} AS weight)"}))
+        units = aggregate(units, parents, n=f"sum(n * {weight})", bad=f"sum(bad * {weight})")
+    overall = project(units, rate="(coalesce(bad, 0) + 1) / (coalesce(n, 0) + 2)").first().rate
+    sites = attach(attach(tables[0], tables[1], _LEVELS[1:]), tables[2], _LEVELS[2:])
+    sites = derive(sites, rate=literal(overall), variance="0D")
+
+    # Downwards. A parent informs a child by its other pages only, and hands on its own uncertainty.
     for level, child in (("suffix", "domain"), ("domain", "site"), ("site", None)):
-        strength = literal(_prior_strength(counts, level))
-        n, bad = (f"({level}_{count} - {f'{child}_{count}' if child else 0})" for count in ("n", "bad"))
-        counts = derive(
-            counts,
-            rate=f"({bad} + {strength} * rate) / ({n} + {strength})",
-            pooled=f"({level}_bad + {strength} * pooled) / ({level}_n + {strength})",
-        )
-    slack = f"({NormalDist().inv_cdf(confidence) ** 2}D / (site_n + {strength} + 1))"
-    bound = f"(rate + {slack} / 2 - sqrt({slack} * rate * (1 - rate) + {slack} * {slack} / 4)) / (1 + {slack})"
-    return project(counts, "site", bad_rate="rate", bad_rate_bound=bound)
+        n, bad = (f"(of_{level}.{x} - {f'of_{child}.{x} * of_{child}.weight' if child else 0})" for x in ("n", "bad"))
+        total = f"({n} + {strengths[level]})"
+        sites = derive(sites, rate=f"({bad} + {strengths[level]} * rate) / {total}")
+        inherited = f"pow({strengths[level]} / {total}, 2) * variance"
+        sites = derive(sites, variance=f"(rate * (1 - rate) + {total} * {inherited}) / ({total} + 1)")
+    sites = derive(sites, slack=f"{NormalDist().inv_cdf(confidence) ** 2}D * variance / (rate * (1 - rate))")
+    bound = "(rate + slack / 2 - sqrt(slack * rate * (1 - rate) + slack * slack / 4)) / (1 + slack)"
+    return project(sites, "site", bad_rate="rate", bad_rate_bound=bound)
 
 
 def _with_parents(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
@@ -110,19 +113,18 @@ def _with_parents(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     )
 
 
-def _prior_strength(counts: DataFrame, level: str) -> float:
-    """The pages that the prior of a level is worth, by the method of moments.
+def _prior_strength(units: DataFrame, parents: Sequence[str]) -> float:
+    """The pages that a parent's prior is worth, by the method of moments.
 
-    A beta-binomial rate over n pages has the variance p (1 - p) (1 + (n - 1) rho) / n, and its prior is worth
-    1 / rho - 1 pages. Units weigh alike, so a huge host does not decide alone. An only child says nothing on
-    how siblings differ and is left out.
+    For a beta distribution that is the variance of outcomes within a unit over the variance of the true rates
+    between siblings. The latter is what their observed rates vary beyond sampling noise.
     """
-    parent = {"site": "domain", "domain": "suffix"}.get(level)
-    units = counts.where(f"{level}_n < {parent}_n") if parent else counts
-    units = project(units, level, p="pooled", n=f"{level}_n", bad=f"{level}_bad").where("n > 1").distinct()
-    excess = "sum(pow(bad / n - p, 2) - p * (1 - p) / n)"
-    rho = aggregate(units, [], rho=f"try_divide({excess}, sum((1 - 1 / n) * p * (1 - p)))").first().rho
+    rates = derive(units.where("n >= 2"), rate="bad / n", within="bad * (1 - bad / n) / (n - 1)")
+    families = aggregate(
+        rates, parents, degrees="count(*) - 1", within="avg(within)", between="var_samp(rate) - avg(within / n)"
+    )
+    within, between = aggregate(families, [], within="sum(degrees * within)", between="sum(degrees * between)").first()
     least, most = PRIOR_PAGES
-    if rho is None:
+    if between is None:
         return least
-    return most if rho <= 0 else min(max(round(1 / rho - 1, 6), least), most)
+    return most if between <= 0 else min(max(round(within / between, 6), least), most)
