@@ -55,7 +55,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 50_000, trees: int = 20, depth: int = 3, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_training_rows: int = 50_000,
+    trees: int = 20,
+    depth: int = 3,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
@@ -119,7 +125,9 @@ def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
                 part = batch.filter(folds == fold)
                 matrix = featurizers[fold](part["text"])
                 bounds = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-                yield part.drop_columns("text").append_column("features", pa.ListArray.from_arrays(bounds, matrix.ravel()))
+                yield part.drop_columns("text").append_column(
+                    "features", pa.ListArray.from_arrays(bounds, matrix.ravel())
+                )
 
     schema = derive(rows.drop("text"), features="CAST(NULL AS array<double>)").schema
     return rows.mapInArrow(featurize, schema).withColumn("features", array_to_vector("features"))

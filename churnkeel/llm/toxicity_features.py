@@ -22,9 +22,11 @@ SECOND_PERSON = (
 ).split()
 STEM_LETTERS = 5
 STRONG_WEIGHT = 0.8
+# A density is that of the worst stretch of this many words, so that a long text cannot dilute its abuse.
+DENSITY_WORDS = 50
 
 _LEXICONS = ("seed", "word", "stem")
-_LEXICON_FEATURES = ("density", "strong_terms", "top_weight", "second_weight")
+_LEXICON_FEATURES = ("strong_terms", "top_weight", "second_weight", "density")
 FEATURES = (
     *(f"{lexicon}_{feature}" for lexicon in _LEXICONS for feature in _LEXICON_FEATURES),
     "second_person_rate",
@@ -44,7 +46,7 @@ ship_with_tasks(__name__)
 
 
 def plain_terms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words in lower case, without outer punctuation or disguises like ``1d10t`` and ``stuuupid``; and which had one."""
+    """Lower-cased words without outer punctuation or a disguise (``1d10t``, ``stuuupid``), and which had one."""
     terms = pc.utf8_trim(pc.utf8_lower(vocabulary), _EDGES)
     disguised = pc.match_substring_regex(terms, _DISGUISED)
     plain = [re.sub(r"(.)\1{2,}", r"\1", term.translate(_LOOKALIKES)) for term in terms.filter(disguised).to_pylist()]
@@ -85,7 +87,7 @@ class Featurizer:
         columns = []
         for weights in weighted:
             hits = places(weights > 0)
-            columns += _lexicon_features(owners[hits], weights[words.codes[hits]], counts)
+            columns += _lexicon_features(hits, owners[hits], weights[words.codes[hits]], words.bounds)
         columns += [
             rate(addressing),
             _proximity(places(abusive), places(addressing), owners, len(texts)),
@@ -101,15 +103,15 @@ class Featurizer:
         return self.weights[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()]
 
 
-def _lexicon_features(owners: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """From the text and the weight of each hit. The counts and tops keep a long text from diluting its abuse."""
-    order = np.lexsort((-weights, owners))
-    owners, weights = owners[order], weights[order]
+def _lexicon_features(hits: np.ndarray, owners: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> list:
+    """The features of one lexicon per text, from the place, the text and the weight of each hit."""
+    counts, sums = np.diff(bounds), np.concatenate([[0], np.cumsum(weights)])
+    stretches = sums[np.searchsorted(hits, np.minimum(hits + DENSITY_WORDS, bounds[owners + 1]))] - sums[:-1]
+    density, tops = np.zeros(len(counts)), np.zeros((2, len(counts)))
+    np.maximum.at(density, owners, stretches.round(6) / np.minimum(counts[owners], DENSITY_WORDS))
     ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    tops = np.zeros((2, len(counts)))
-    tops[ranks[ranks < 2], owners[ranks < 2]] = weights[ranks < 2]
-    density = np.bincount(owners, weights, len(counts)) / np.maximum(counts, 1)
-    return [density, np.bincount(owners[weights >= STRONG_WEIGHT], minlength=len(counts)), *tops]
+    tops[ranks[ranks < 2], owners[ranks < 2]] = weights[np.lexsort((-weights, owners))][ranks < 2]
+    return [np.bincount(owners[weights >= STRONG_WEIGHT], minlength=len(counts)), *tops, density]
 
 
 def _proximity(terms: np.ndarray, pronouns: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
