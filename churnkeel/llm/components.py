@@ -7,7 +7,7 @@ from churnkeel.plans.frames import aggregate, project
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Per ``node``, the smallest node that the links ``a``-``b`` lead to, as ``component``; these themselves are left out.
+    """Each ``node`` that the links ``a``-``b`` lead to a smaller one, with the smallest as its ``component``.
 
     Large-star and small-star steps alternate (Kiveris et al., 2014) until the graph is a set of stars. The
     links never grow in number, and even a long chain takes only a logarithmic number of turns.
@@ -22,7 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Small star: so do its other smaller neighbours.
         least = aggregate(lifted, ["high"], least="min(low)")
         hooked = project(
-            attach(lifted, least, ["high"]), high="IF(low = least, high, low)", low="least", moved="moved OR low > least"
+            attach(lifted, least, ["high"]),
+            high="IF(low = least, high, low)",
+            low="least",
+            moved="moved OR low > least",
         )
         edges = store(aggregate(hooked, ["high", "low"], moved="max(moved)"))
         if edges.where("moved").isEmpty():

@@ -17,6 +17,7 @@ BANDS, BAND_REGISTERS = 64, 7
 REGISTERS = BANDS * BAND_REGISTERS
 MAX_ZEROS, MANTISSA_BITS = 15, 4
 _VALUE_BITS = 32
+_VALUE_MASK = 2**_VALUE_BITS - 1
 _EMPTY = np.iinfo(np.uint64).max
 
 ship_with_tasks(__name__)
@@ -55,11 +56,12 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     while minima.max() == _EMPTY:
         hashes = _mixed(shingles + throws * 0x9E3779B97F4A7C15)
         buckets = (hashes >> _VALUE_BITS) * REGISTERS >> _VALUE_BITS
-        np.minimum.at(minima, buckets.view(np.int64).ravel(), (throws << _VALUE_BITS | hashes & 2**_VALUE_BITS - 1).ravel())
+        ranks = (throws << _VALUE_BITS) | (hashes & _VALUE_MASK)
+        np.minimum.at(minima, buckets.view(np.int64).ravel(), ranks.ravel())
         throws = throws + len(throws)
-    values = minima & 2**_VALUE_BITS - 1
+    values = minima & _VALUE_MASK
     zeros = np.minimum(_VALUE_BITS - np.frexp(values)[1], MAX_ZEROS).astype(np.uint64)
-    mantissas = values >> (_VALUE_BITS - 1 - MANTISSA_BITS - zeros) & 2**MANTISSA_BITS - 1
+    mantissas = (values >> (_VALUE_BITS - 1 - MANTISSA_BITS - zeros)) % 2**MANTISSA_BITS
     return (zeros << MANTISSA_BITS | mantissas).astype(np.uint8)
 
 
@@ -69,7 +71,8 @@ def estimate_jaccard(equal_registers: np.ndarray, sizes: np.ndarray, other_sizes
     The minima of a and of b uniform values lie within a relative distance d with probability about
     d a b / ((a + b)(a + b - 1)), and a register's relative width is 2^-mantissa / (2 ln 2) on average.
     """
-    a, b = np.maximum(sizes / REGISTERS, 1), np.maximum(other_sizes / REGISTERS, 1)
+    # The mean number of values that a bucket gets in the first throw that gives it any.
+    a, b = (size / REGISTERS / -np.expm1(-size / REGISTERS) for size in (sizes, other_sizes))
     chance = a * b / ((a + b) * (a + b - 1)) / (2**MANTISSA_BITS * 2 * math.log(2))
     return (equal_registers / REGISTERS - chance) / (1 - chance)
 

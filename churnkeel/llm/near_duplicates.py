@@ -177,7 +177,9 @@ def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
     )
     met = derive(dealt, other="explode(sequence(0, IF(settled, front, front + back) - 1))")
     needed = met.where("block != other OR unsettled > 1")
-    return project(needed, "group", "band", "block", "node", "component", low="least(block, other)", high="greatest(block, other)")
+    return project(
+        needed, "group", "band", "block", "node", "component", low="least(block, other)", high="greatest(block, other)"
+    )
 
 
 def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
