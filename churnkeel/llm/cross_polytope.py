@@ -13,7 +13,7 @@ from churnkeel.plans.tasks import ship_with_tasks
 
 _TURNS = 3
 # In fewer dimensions the Hadamard turns give too few different rotations.
-_MIN_WIDTH = 16
+_MIN_WIDTH = 32
 _WORKING_VALUES = 2**20
 
 ship_with_tasks(__name__)

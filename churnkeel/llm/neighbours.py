@@ -42,14 +42,18 @@ class NeighbourIndex:
     count: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, *, tables: int = 8, bucket_rows: int = 128, seed: int = 0) -> "NeighbourIndex":
+    def build(
+        cls, embeddings: DataFrame, *, tables: int = 8, bucket_rows: int = 128, seed: int = 0
+    ) -> "NeighbourIndex":
         """The number of buckets follows the data, so that one holds about ``bucket_rows`` vectors."""
         vectors = store(_usable(embeddings))
         count, dimensions = aggregate(vectors, [], n="count(*)", dimensions="coalesce(max(size(vector)), 1)").first()
         drawn = CrossPolytopeTables.draw(dimensions, count / bucket_rows, tables, seed)
         return cls(store(_with_buckets(vectors, drawn, dimensions, 1)), drawn, dimensions, count)
 
-    def tune(self, queries: DataFrame, k: int, *, min_recall: float = 0.96, sample_size: int = 200) -> tuple[int, float]:
+    def tune(
+        self, queries: DataFrame, k: int, *, min_recall: float = 0.96, sample_size: int = 200
+    ) -> tuple[int, float]:
         """The probes per table that find ``min_recall`` of the true ``k`` nearest, and the recall they reach.
 
         At most ``sample_size`` queries, drawn by a hash, are compared with all rows for this. The probes are never
@@ -84,7 +88,9 @@ class NeighbourIndex:
         probing = store(_with_buckets(_usable(queries), self.tables, dimensions, probes))
         asking, held = (project(side, "id", "vector", bucket="explode(buckets)") for side in (probing, self.rows))
         blocks = f"ceil(count(*) / {block_rows})"
-        cuts = store(aggregate(asking, ["bucket"], asks=blocks).join(aggregate(held, ["bucket"], holds=blocks), "bucket"))
+        cuts = store(
+            aggregate(asking, ["bucket"], asks=blocks).join(aggregate(held, ["bucket"], holds=blocks), "bucket")
+        )
 
         def cells(side: DataFrame, own: str, other: str):
             dealt = derive(attach(side, cuts, ["bucket"]), **{own: f"pmod(xxhash64(id), {own})"})
