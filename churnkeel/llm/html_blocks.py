@@ -24,7 +24,14 @@ _FURNITURE_NAMES = frozenset(
     "sidebar social sponsored".split()
 )
 # Start tags that end an open element of these kinds.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _LAYOUT_HINT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
 ship_with_tasks(__name__)

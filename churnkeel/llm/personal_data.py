@@ -55,7 +55,12 @@ KINDS = (*FORMATS, DISCOVERED)
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, *, iterations: int = 3, min_confidence: float = 0.6, min_support: int = 3
+    docs: DataFrame,
+    seeds: DataFrame | None = None,
+    *,
+    iterations: int = 3,
+    min_confidence: float = 0.6,
+    min_support: int = 3,
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``confidence`` of each find in the whole ``text``.
 
@@ -137,7 +142,9 @@ def _lexical_patterns() -> str:
     return f"array_compact({array(f"concat({before}, '<>', {after})" for before, after in sides)})"
 
 
-def _bootstrap(mentions: DataFrame, known: DataFrame, iterations: int, min_confidence: float, min_support: int) -> DataFrame:
+def _bootstrap(
+    mentions: DataFrame, known: DataFrame, iterations: int, min_confidence: float, min_support: int
+) -> DataFrame:
     """The ``value`` and ``confidence`` of the seeds and of every string that reliable patterns lead to."""
     edges = store(project(mentions, "value", pattern="explode(patterns)").distinct())
     common = aggregate(edges, ["pattern"], strings="count(*)").where(f"strings > {min_support}")

@@ -143,11 +143,15 @@ def quartiles(sketches: DataFrame) -> DataFrame:
 def _fences(sketches: DataFrame, reach: float, min_peers: int) -> DataFrame:
     """Per value of ``peers``, the array ``fences`` with each signal's ``low`` and ``high`` threshold."""
     scopes = [("peers.lang", "peers.source"), ("peers.lang", "NULL"), ("NULL", "NULL")]
-    widening = array(f"struct({i} AS width, {lang} AS lang, {source} AS source)" for i, (lang, source) in enumerate(scopes))
+    widening = array(
+        f"struct({i} AS width, {lang} AS lang, {source} AS source)" for i, (lang, source) in enumerate(scopes)
+    )
     widened = derive(sketches, scope=f"explode({widening})")
     usable = quartiles(derive(widened, peers="scope")).where(f"total >= {min_peers} OR peers.width = 2")
     offered = attach(
-        widened.select("peers", "scope", "slot").distinct(), usable.withColumnRenamed("peers", "scope"), ["scope", "slot"]
+        widened.select("peers", "scope", "slot").distinct(),
+        usable.withColumnRenamed("peers", "scope"),
+        ["scope", "slot"],
     )
     chosen = aggregate(offered, ["peers", "slot"], q1="min_by(q1, scope.width)", q3="min_by(q3, scope.width)")
     margin = f"{reach}D * greatest(q3 - q1, {literal([signal.min_spread for signal in SIGNALS.values()])}[slot])"

@@ -24,7 +24,12 @@ _BLOCKS = "array<struct<text string, slot long, subtree long, in_article boolean
 
 
 def extract_main_text(
-    pages: DataFrame, *, min_pages: int = 3, min_share: float = 0.005, sitewide_pages: int = 8, sitewide_share: float = 0.8
+    pages: DataFrame,
+    *,
+    min_pages: int = 3,
+    min_share: float = 0.005,
+    sitewide_pages: int = 8,
+    sitewide_share: float = 0.8,
 ) -> DataFrame:
     """Replace ``html`` by ``text``, the article's blocks joined by blank lines, and ``n_template_blocks``.
 
