@@ -15,7 +15,6 @@ from churnkeel.llm.quality_rules import judge_quality, measure_texts
 from churnkeel.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, SOURCE_WEIGHTS, VOCABULARY, load
 from churnkeel.llm.tokenizing import tokenize_pieces, tokenizer_file
 from churnkeel.llm.words import WORD, word_count
-from churnkeel.plans.frames import derive
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +29,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is counted anew. A text that was null or empty before stays, and so do repeated rows.
     """
     cleaned = dedup_lines(carry(docs, "doc_id", "text"), min_percent=80)
-    return restore(cleaned.where(f"size(removed_lines) = 0 OR text RLIKE {WORD}"), "text", n_chars="bigint(length(text))")
+    return restore(
+        cleaned.where(f"size(removed_lines) = 0 OR text RLIKE {WORD}"), "text", n_chars="bigint(length(text))"
+    )
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,9 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """One row per piece of every input row, with its token ``ids`` and its place in a sequence; null is empty text."""
     pieces = tokenize_pieces(docs, tokenizer_file(VOCABULARY), end_id=END_OF_DOCUMENT, capacity=SEQUENCE_TOKENS)
     placed = pack_pieces(pieces, SEQUENCE_TOKENS)
-    return placed.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids")
+    return placed.selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
