@@ -6,27 +6,33 @@ filters (Sandes et al., 2017) then rule out pairs that cannot reach the threshol
 the full sets. No filter loses a match.
 
 One earlier match is enough to remove a line, so large families of similar lines are never expanded into pairs:
-equal sets are merged, a semi-join finds the few sets with any candidate, these try the earliest line of each of
-their tokens, and only those still unmatched meet all their candidates.
+equal sets are merged, a semi-join finds the few postings with any candidate, these try the earliest line of
+their token, and only lines that are still unmatched meet all their candidates.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import literal
-from churnkeel.llm.frames import DOCUMENT_KEY, attach, carry, restore, store
+from churnkeel.llm.frames import attach, carry, restore, store
+from churnkeel.llm.words import WORD
 from churnkeel.plans.frames import aggregate, derive, project, union
 from churnkeel.plans.lineage import spread
+from churnkeel.session import session_options
 
-# Tokens are counted in this many hashed counters, so the rarity table is 8 MB for any corpus.
-RARITY_COUNTERS = 2**20
+# Tokens are counted in 2^20 hashed counters, so the rarity table is 1 MB for any corpus.
+RARITY_BITS = 20
 # A token is crowded if it is in the prefix of about this many sets. That changes its route, never the result.
 CROWDED_SETS = 2048
 MAX_CROWDED_TOKENS = 100_000
 _CROWD_SAMPLING = 64
 
-_SET = ["set_id", "size", "bits0", "bits1"]
-_LINES = "split(text, '\\n')"
+# A line's place in the corpus is two numbers: ``doc``, and ``spot``, which is its document's ``top`` plus its number.
+_DOCUMENT = {"doc": f"coalesce(bigint(doc_id), {2**63 - 1}L)", "top": "xxhash64(text) << 31"}
+_PLACE = ["doc", "spot"]
+_TOP, _LINE_NO = "spot >> 31 << 31", f"int(spot & {2**31 - 1})"
+_SIGNATURE = ["size", "bits0", "bits1"]
+
 # A split at plain spaces is three times as fast as one by a pattern, and few lines hold other white space.
 _BLANKS = "\t\x0b\x0c\r"
 _SPACED = (
@@ -34,76 +40,92 @@ _SPACED = (
     f"regexp_replace(line, {literal(f'[{_BLANKS}]')}, ' '), line)"
 )
 _WORDS = f"split(lower({_SPACED}), ' ')"
+_LINES = "split(text, '\\n')"
 
 
 def dedup_lines(docs: DataFrame, *, min_percent: int = 80, crowded_sets: int = CROWDED_SETS) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to any earlier line is ``min_percent`` or more.
 
     A line ends at ``\\n``, and its tokens are its distinct lower-cased words, compared by their hashes. Earlier
-    means in a document of a smaller ``doc_id`` (null last; equal ids by a hash of the text) or higher up in the
-    same one, whether or not that line stays. Adds ``removed_lines``, their numbers from 0.
+    means in a document of a smaller integer ``doc_id`` (null last; equal ids by a hash of the text) or higher up
+    in the same one, whether or not that line stays. Adds ``removed_lines``, their numbers from 0.
 
     Lines without a word stay, a null text stays null, and a text that loses all its lines becomes empty. Rows
     that are equal in id and text are one document, and all get its result. Lines may be of any length.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    texts = project(spread(docs.select("doc_id", "text")), "text", key=DOCUMENT_KEY)
-    lines = texts.selectExpr("key", f"posexplode({_LINES}) AS (line_no, line)")
-    signatures = store(_signatures(lines, _rarity(lines), min_percent))
-
-    firsts = aggregate(signatures, _SET, first="min(place)", n="count(*)").where("n > 1")
-    repeats = attach(signatures, firsts, _SET).where("place > first")
-    suspects = attach(signatures, _sets_with_candidates(signatures, min_percent, crowded_sets), ["set_id"], "semi")
-    suspects = store(aggregate(suspects, _SET, place="min(place)", prefix="any_value(prefix)"))
-    similar = _later_matches(suspects, store(_full_sets(texts, suspects)), min_percent)
-
-    places = union([repeats.select("place.*"), similar.select("place.*")])
-    removed = store(aggregate(places, ["key"], removed="sort_array(collect_set(line_no))"))
-    rows = attach(carry(docs, key=DOCUMENT_KEY), removed, ["key"], "left")
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
+    texts = project(spread(docs.select("doc_id", "text")), "text", **_DOCUMENT)
+    lines = derive(texts.selectExpr("doc", "top", f"posexplode({_LINES}) AS (line_no, line)"), spot="top + line_no")
+    signatures = _signatures(lines, _rarity(lines), min_percent)
+    firsts = aggregate(signatures, ["set_id", *_SIGNATURE], first="min(struct(doc, spot, prefix))")
+    sets = store(firsts.select(*_SIGNATURE, "first.*"))
+    suspects = store(_postings_with_candidates(sets, min_percent, crowded_sets))
+    similar = store(_later_matches(suspects, store(_full_sets(texts, suspects)), min_percent))
+
+    staying = _lines_by_document(sets.select(*_PLACE).join(similar.hint("shuffle_hash"), _PLACE, "anti"))
+    rows = derive(attach(carry(docs, **_DOCUMENT), staying, list(_DOCUMENT), "left"), text="row.text")
+    numbers = "sequence(0, size(lines) - 1)"
+    removed = f"filter(array_except({numbers}, coalesce(line_nos, array())), n -> lines[n] RLIKE {WORD})"
+    others = f"transform(array_except({numbers}, removed), n -> lines[n])"
     return restore(
-        derive(rows, lines="IF(removed IS NULL, NULL, split(row.text, '\\n'))"),
-        text=f"IF(removed IS NULL, row.text, concat_ws('\\n', {staying}))",
-        removed_lines="coalesce(removed, array())",
+        derive(derive(rows, lines=_LINES), removed=f"coalesce({removed}, array())"),
+        text=f"IF(size(removed) = 0, text, concat_ws('\\n', {others}))",
+        removed_lines="removed",
     )
 
 
+def _lines_by_document(places: DataFrame) -> DataFrame:
+    return aggregate(derive(places, top=_TOP), list(_DOCUMENT), line_nos=f"collect_list({_LINE_NO})")
+
+
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Add the distinct ``tokens`` of each ``line``. Behind a generator, Spark cannot split the line a second time."""
+    hashed = derive(lines, hashes=f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))")
+    return derive(hashed, tokens="explode(array(array_remove(hashes, xxhash64(''))))")
+
+
 def _rarity(lines: DataFrame) -> Column:
     """A constant array with the logarithm of each counter's count over the whole corpus, from 0 to 127.
 
     Tokens that share a counter look more frequent than they are. Any fixed order keeps the join exact.
     """
-    counters = project(project(lines, word=f"explode({_WORDS})"), id=f"xxhash64(word) & {RARITY_COUNTERS - 1}")
-    counted = lines.sparkSession.range(RARITY_COUNTERS).join(aggregate(counters, ["id"], n="count(*)"), "id", "left")
+    spark = lines.sparkSession
+    counters = project(project(lines, word=f"explode({_WORDS})"), id=f"xxhash64(word) & {2**RARITY_BITS - 1}")
+    counted = aggregate(counters, ["id"], n="count(*)")
+    every = spark.range(2**RARITY_BITS).join(counted.hint("shuffle_hash"), "id", "left")
     entries = "sort_array(collect_list(id << 8 | bigint(2 * log2(coalesce(n, 1)))))"
-    table = aggregate(counted, [], levels=f"to_json(transform({entries}, entry -> entry & 255))").first()
-    return F.from_json(F.lit(table.levels), "array<bigint>")
+    with session_options(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BITS)}):
+        return store(aggregate(every, [], levels=f"transform({entries}, entry -> tinyint(entry & 127))")).scalar()
 
 
 def _signatures(lines: DataFrame, rarity: Column, min_percent: int) -> DataFrame:
-    """Per line with a word: its ``place``, the identity and bitmap of its set, and its ``prefix`` of rarest tokens."""
-
-    def rank(word: Column) -> Column:
-        level = F.coalesce(rarity[F.xxhash64(word).bitwiseAND(RARITY_COUNTERS - 1)], F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
-
-    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.expr(_WORDS), ""), rank)))
-    # Behind a generator, the filter cannot make Spark split the line a second time.
-    sets = lines.select(F.struct("key", "line_no").alias("place"), tokens.alias("sorted"))
-    sets = sets.selectExpr("place", "inline(array(struct(sorted AS tokens, size(sorted) AS size)))").where("size > 0")
+    """Per line with a word: its place, the identity, size and bitmap of its set, and its ``prefix`` of rare tokens."""
+    # ``levels`` is named once only, so that Spark folds the constant in and does not copy it into the rows.
+    ranks = f"transform(tokens, t -> coalesce(levels[t & {2**RARITY_BITS - 1}] * {2**56}L | t >>> 8, 0L))"
+    sets = _with_tokens(lines).where("size(tokens) > 0").withColumn("levels", rarity)
     # Each token flips one of 128 bits, so two bitmaps differ in no more bits than their sets do in tokens.
     flipped = derive(
-        sets,
+        project(sets, *_PLACE, size="size(tokens)", tokens=f"sort_array({ranks})"),
         either="aggregate(tokens, 0L, (bits, token) -> bits ^ (1L << hash(token)))",
         bits1="aggregate(tokens, 0L, (bits, token) -> bits ^ ((token & 1) << hash(token)))",
     )
     prefix = f"transform(slice(tokens, 1, int(size * {100 - min_percent}L div 100) + 1), token -> hash(token))"
-    return project(flipped, "place", "size", "bits1", bits0="either ^ bits1", set_id="xxhash64(tokens)", prefix=prefix)
+    return project(flipped, *_PLACE, "size", "bits1", bits0="either ^ bits1", set_id="xxhash64(tokens)", prefix=prefix)
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("*", "posexplode(prefix) AS (position, token)").drop("prefix")
+def _postings(sets: DataFrame, min_percent: int) -> DataFrame:
+    """One row per ``position`` of the prefix, with a ``token`` that also holds the size class of a match.
+
+    A match that starts at a position needs an overlap between t * size and size - position. Both lines agree on
+    that number, so its power of two can be part of the join key, and lines of unlike length never meet.
+    """
+    classes = f"sequence(int(log2(greatest(size * {min_percent}L div 100, 1) + 0.5)), int(log2(size + 0.5)))"
+    listed = derive(sets, class_no=f"explode({classes})").selectExpr(
+        "*", "posexplode(slice(prefix, 1, size - (1 << class_no) + 1)) AS (position, word)"
+    )
+    # In the order in which the join condition names them; only then do both sides of a self-join share a shuffle.
+    return listed.selectExpr("word ^ class_no AS token", *_SIGNATURE, "position", *_PLACE)
 
 
 def _may_match(min_percent: int) -> Column:
@@ -112,49 +134,51 @@ def _may_match(min_percent: int) -> Column:
     Each filter bounds the overlap, which must reach t / (1 + t) of the two sizes together.
     """
     needed, scale = f"{min_percent}L * (a.size + b.size)", f"{100 + min_percent}L"
+    differing = "bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)"
+    bitmap = f"{100 - min_percent}L * (a.size + b.size) >= {scale} * ({differing})"
     length = f"{scale} * least(a.size, b.size) >= {needed}"
     positional = f"{scale} * least(a.size - a.position, b.size - b.position) >= {needed}"
-    differing = "bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)"
-    bitmap = f"{scale} * (a.size + b.size - ({differing})) >= 2 * {needed}"
-    return F.expr(f"a.token = b.token AND {positional} AND {length} AND {bitmap}")
+    return F.expr(f"a.token = b.token AND {bitmap} AND {length} AND {positional}")
 
 
-def _sets_with_candidates(signatures: DataFrame, min_percent: int, crowded_sets: int) -> DataFrame:
-    """The ``set_id`` of every set that may be similar to another one.
+def _postings_with_candidates(sets: DataFrame, min_percent: int, crowded_sets: int) -> DataFrame:
+    """The postings that pass the filters with one of another set.
 
-    A semi-join holds all postings of a token in one task, so the sets of crowded tokens pass without it.
+    A semi-join holds all postings of a token in one task, so those of crowded tokens pass without it.
     """
-    sets = signatures.select(*_SET, "prefix").distinct()
-    counts = aggregate(_postings(sets.where(f"set_id % {_CROWD_SAMPLING} = 0")), ["token"], n="count(*)")
-    crowded = counts.where(f"n * {_CROWD_SAMPLING} >= {crowded_sets}").orderBy(F.desc("n")).limit(MAX_CROWDED_TOKENS)
-    crowded = F.broadcast(store(project(crowded, crowded="token")))
-    quiet = _postings(sets).join(crowded, F.expr("token = crowded"), "anti")
-    other = F.expr("a.set_id != b.set_id")
-    paired = quiet.alias("a").join(quiet.alias("b").hint("merge"), _may_match(min_percent) & other, "semi")
-    passed = _postings(signatures).join(crowded, F.expr("token = crowded"), "semi")
-    return store(union([paired.select("set_id"), passed.select("set_id")]).distinct())
+    sample = _postings(sets.where(f"hash(doc, spot) % {_CROWD_SAMPLING} = 0"), min_percent)
+    counts = aggregate(sample, ["token"], n="count(*)").where(f"n * {_CROWD_SAMPLING} >= {crowded_sets}")
+    crowded = F.broadcast(store(project(counts.orderBy(F.desc("n")).limit(MAX_CROWDED_TOKENS), crowded="token")))
+    quiet, passed = (
+        _postings(sets, min_percent).join(crowded, F.expr("token = crowded"), how) for how in ("anti", "semi")
+    )
+    other = F.expr("a.doc != b.doc OR a.spot != b.spot")
+    return union(
+        [quiet.alias("a").join(quiet.alias("b").hint("merge"), _may_match(min_percent) & other, "semi"), passed]
+    )
 
 
-def _full_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``tokens`` at each ``place`` of the sets. Splitting these few lines again is cheaper than keeping all."""
-    wanted = aggregate(sets.select("place.*"), ["key"], wanted="collect_list(line_no)")
-    split = project(attach(texts, wanted, ["key"]), "key", "wanted", lines=f"explode(array({_LINES}))")
-    lines = split.selectExpr("key", "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS line)))")
-    tokens = f"array_distinct(transform(array_remove({_WORDS}, ''), word -> xxhash64(word)))"
-    return project(lines, place="struct(key, line_no)", tokens=tokens).distinct()
+def _full_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``tokens`` at the places of the postings. Splitting these few lines again is cheaper than keeping all."""
+    wanted = attach(texts, _lines_by_document(postings.select(*_PLACE).distinct()), list(_DOCUMENT))
+    lines = derive(wanted, lines=f"explode(array({_LINES}))").selectExpr(
+        "doc", "inline(transform(line_nos, n -> struct(top + n AS spot, lines[n] AS line)))"
+    )
+    return _with_tokens(lines.distinct()).select(*_PLACE, "tokens")
 
 
-def _later_matches(sets: DataFrame, tokens: DataFrame, min_percent: int) -> DataFrame:
-    """The ``place`` of each set that is similar to an earlier one."""
+def _later_matches(postings: DataFrame, tokens: DataFrame, min_percent: int) -> DataFrame:
+    """The place of each set that is similar to an earlier one."""
+    earlier = F.expr("b.doc < a.doc OR (b.doc = a.doc AND b.spot < a.spot)")
+    others = project(tokens, other_doc="doc", other_spot="spot", others="tokens")
+    overlap = f"{100 + min_percent}L * size(array_intersect(tokens, others))"
 
     def matched(probes: DataFrame, index: DataFrame) -> DataFrame:
-        joined = probes.alias("a").join(index.alias("b"), _may_match(min_percent) & F.expr("b.place < a.place"))
-        pairs = project(joined, place="a.place", earlier="b.place").distinct()
-        pairs = attach(attach(pairs, tokens, ["place"]), project(tokens, earlier="place", others="tokens"), ["earlier"])
-        overlap = f"{100 + min_percent}L * size(array_intersect(tokens, others))"
-        return pairs.where(f"{overlap} >= {min_percent}L * (size(tokens) + size(others))").select("place").distinct()
-
-    postings = _postings(sets)
-    earliest = store(aggregate(postings, ["token"], first="min_by(struct(*), place)").select("first.*"))
-    settled = store(matched(postings, earliest))
-    return union([settled, matched(_postings(attach(sets, settled, ["place"], "anti")), postings)])
+        joined = probes.alias("a").join(index.alias("b"), _may_match(min_percent) & earlier)
+        pairs = project(joined, doc="a.doc", spot="a.spot", other_doc="b.doc", other_spot="b.spot").distinct()
+        pairs = attach(attach(pairs, tokens, _PLACE), others, ["other_doc", "other_spot"])
+        return pairs.where(f"{overlap} >= {min_percent}L * (size(tokens) + size(others))").select(*_PLACE).distinct()
+
+    of_earliest = {name: f"min_by({name}, doc)" for name in postings.columns if name != "token"}
+    settled = store(matched(postings, store(aggregate(postings, ["token"], **of_earliest))))
+    return union([settled, matched(postings.join(settled, _PLACE, "anti"), postings)])
