@@ -109,8 +109,8 @@ class BoostedModel:
         of_trees = getattr(valid.sparkSession._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
         first = GBTClassificationModel(of_trees(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]))
         first.set(first.labelCol, TARGET)
-        first._transfer_params_to_java()
-        return BoostedModel(self.preprocessing, _for_scoring(first))
+        _for_scoring(first)._transfer_params_to_java()
+        return BoostedModel(self.preprocessing, first)
 
 
 def fit_boosted(

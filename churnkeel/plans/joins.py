@@ -22,17 +22,20 @@ class Lookup:
     small: bool
 
     @classmethod
-    def of(cls, summary: DataFrame) -> "Lookup":
-        """Store the summary and measure it; nothing over the broadcast limit in bytes leaves the executors.
+    def stored(cls, summary: DataFrame) -> "Lookup":
+        """Store the summary and measure it, so that nothing over the limit in bytes leaves the executors."""
+        frame, size = materialize_measured(summary)
+        return cls(frame, small=size <= BROADCAST_BYTES)
 
-        Within the limits it is kept in memory as one partition, so that further steps on it need no shuffle.
-        """
-        stored, size = materialize_measured(summary)
-        if size <= BROADCAST_BYTES:
-            head = stored.coalesce(1).limit(BROADCAST_ROWS + 1).toArrow()
+    @classmethod
+    def of(cls, summary: DataFrame) -> "Lookup":
+        """Like :meth:`stored`, but a small summary is kept as one partition in memory, where steps need no shuffle."""
+        stored = cls.stored(summary)
+        if stored.small:
+            head = stored.frame.coalesce(1).limit(BROADCAST_ROWS + 1).toArrow()
             if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-                return cls(summary.sparkSession.createDataFrame(head, stored.schema).coalesce(1), small=True)
-        return cls(stored, small=False)
+                return cls(summary.sparkSession.createDataFrame(head, stored.frame.schema).coalesce(1), small=True)
+        return cls(stored.frame, small=False)
 
     def view(self, frame: DataFrame) -> "Lookup":
         """The lookup for a frame derived from this one that is no larger than it."""
