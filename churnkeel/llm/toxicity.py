@@ -1,12 +1,13 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression.
 
 The labelled texts fall into folds. A lexicon is learned from them, and the features of a training text use the
-lexicon of the *other* folds, so the trees see it perform as it will on new texts. One fold is kept from the
-trees and calibrates their output.
+lexicon of the *other* folds, so the trees see it perform as it will on new texts. Calibration likewise learns
+from the scores that trees give to a fold they have not seen.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,17 @@ from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import array, literal
 from churnkeel.llm.frames import carry, restore, store
-from churnkeel.llm.toxicity_features import Featurizer, plain_terms, stems
+from churnkeel.llm.toxicity_features import Featurizer, is_seed, plain_terms, stems
 from churnkeel.llm.words import Words, text_slices
-from churnkeel.plans.frames import aggregate, derive, project
+from churnkeel.plans.frames import aggregate, derive, project, union
 from churnkeel.plans.lineage import spread
+from churnkeel.plans.tasks import concurrently
 from churnkeel.session import parallelism
 
 FOLDS = 4
 MAX_LEXICON_TERMS = 20_000
-MIN_TERM_WEIGHT = 0.5
+MIN_TERM_WEIGHT = 0.4
+_LEAF_TEXTS = 8
 # The share of the score that is the trees' own, to rank the texts that calibration puts on one step.
 _TIE_BREAK = 0.001
 
@@ -67,7 +70,8 @@ def fit_toxicity(
 
     At most ``max_training_rows`` labels are used, drawn by a hash of the id; that bounds their broadcast and
     the passes of boosting. Null labels and ids are ignored. Copies of a text count once, as toxic if half of
-    their labels say so, and thus never leak from one fold into another.
+    their labels say so, and thus never leak from one fold into another. If a fold lacks one of the labels, the
+    calibration uses the training scores.
     """
     known = aggregate(labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)"), ["doc_id"], toxic="avg(int(toxic))")
     drawn = store(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_training_rows))
@@ -84,26 +88,36 @@ def fit_toxicity(
     # A fixed order of rows makes the sampled split points of the trees repeatable.
     rows = store(_with_features(examples, out_of_fold)).repartition(parallelism(docs.sparkSession))
     rows = store(rows.sortWithinPartitions("draw"))
-    can_hold_out = all(0 < rates.get(fold, 0) < 1 for fold in range(FOLDS))
-    for_trees, for_calibration = (rows.where("fold > 0"), rows.where("fold = 0")) if can_hold_out else (rows, rows)
-    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64, seed=seed).fit(for_trees)
-    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    return ToxicityModel(base_rate, lexicon, fitted, isotonic.fit(_with_raw_score(for_calibration, fitted)))
+    enough = all(0 < rates.get(fold, 0) < 1 for fold in range(FOLDS))
+
+    def fit_without(fold: int) -> GBTClassificationModel:
+        shape = {"maxIter": trees, "maxDepth": depth, "minInstancesPerNode": _LEAF_TEXTS if enough else 1}
+        return GBTClassifier(stepSize=0.2, maxBins=64, seed=seed, **shape).fit(rows.where(f"fold != {fold}"))
+
+    left_out = [*range(FOLDS if enough else 0), FOLDS]
+    *partial_fits, fitted = concurrently(docs.sparkSession, *(partial(fit_without, fold) for fold in left_out))
+    unseen = [_with_raw_score(rows.where(f"fold = {fold}"), fit) for fold, fit in enumerate(partial_fits)]
+    scores = store(union(unseen or [_with_raw_score(rows, fitted)]).select("raw", "label"))
+    calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(scores)
+    return ToxicityModel(base_rate, lexicon, fitted, calibration)
 
 
 def _lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon without each fold, and then one from all of them.
 
-    A term weighs the share of toxic texts among those that hold it, as if two more were clean.
+    A term weighs the share of toxic texts among those that hold it, as if two more were clean. A toxic text
+    with a seed term is explained by it, and casts no suspicion on its other words.
     """
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             terms, _ = plain_terms(words.vocabulary)
-            for forms in (terms.dictionary_encode(), stems(terms).dictionary_encode()):
+            seeded = np.bincount(words.owners, is_seed(terms)[words.codes], len(batch)) > 0
+            telling = ~seeded | (batch["label"].to_numpy() == 0)
+            for forms in (spelled.dictionary_encode() for spelled in (terms, *stems(terms))):
                 pairs = np.sort(words.owners << 32 | forms.indices.to_numpy()[words.codes])
-                pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+                pairs = pairs[(np.diff(pairs, prepend=-1) > 0) & telling[pairs >> 32]]
                 owners = batch.select(["fold", "label"]).take(pairs >> 32)
                 yield owners.append_column("term", forms.dictionary.take(pairs & 2**32 - 1))
 

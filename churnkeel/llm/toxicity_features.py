@@ -20,7 +20,7 @@ SEED_LEXICON = (
 SECOND_PERSON = (
     "you your yours yourself you're u ur du dich dir dein deine euch tu toi vous votre tú usted ustedes vosotros"
 ).split()
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
 STRONG_WEIGHT = 0.8
 # A density is that of the worst stretch of this many words, so that a long text cannot dilute its abuse.
 DENSITY_WORDS = 50
@@ -53,9 +53,13 @@ def plain_terms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(terms, disguised, pa.array(plain, terms.type)), _flags(disguised)
 
 
-def stems(terms: pa.Array) -> pa.Array:
-    """The first letters of each term and a star, which lets a lexicon cover forms that it has not seen."""
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, STEM_LETTERS), "*", "")
+def stems(terms: pa.Array) -> list[pa.Array]:
+    """Per length, the first letters of each term and a star, which lets a lexicon cover forms it has not seen."""
+    return [pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, n), "*", "") for n in STEM_LETTERS]
+
+
+def is_seed(terms: pa.Array) -> np.ndarray:
+    return _flags(pc.is_in(terms, pa.array(SEED_LEXICON)))
 
 
 def _flags(conditions: pa.Array) -> np.ndarray:
@@ -81,8 +85,8 @@ class Featurizer:
         def rate(marked: np.ndarray) -> np.ndarray:
             return np.bincount(owners[places(marked)], minlength=len(texts)) / np.maximum(counts, 1)
 
-        seed = _flags(pc.is_in(terms, pa.array(SEED_LEXICON))).astype(float)
-        weighted = [seed, np.maximum(seed, self._weigh(terms)), np.maximum(seed, self._weigh(stems(terms)))]
+        seed = is_seed(terms).astype(float)
+        weighted = [np.max([seed, *map(self._weigh, forms)], axis=0) for forms in ([], [terms], stems(terms))]
         abusive, addressing = weighted[1] >= STRONG_WEIGHT, _flags(pc.is_in(terms, pa.array(SECOND_PERSON)))
         columns = []
         for weights in weighted:
