@@ -1,14 +1,14 @@
 """Plan helpers that the corpus operators share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import quote
 from churnkeel.plans.frames import aggregate, derive, project
-from churnkeel.session import scratch_path, session_options
+from churnkeel.session import scratch_path, scratch_scope, session_options
 
 # Tells documents apart even where ids are null or repeated, and sorts them by id with null last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64(text) AS digest)"
@@ -28,18 +28,25 @@ def restore(frame: DataFrame, /, *kept: str, **results: str) -> DataFrame:
     return project(frame, **{name: f"row.{quote(name)}" for name in names} | results)
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a step to the shared folder, read it back, and let Spark release the shuffle files that led to it.
 
     A lost executor then costs a re-read, and a job needs the disk of its largest step, not of all of them.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "corpus")
+    path = path or scratch_path(spark, "corpus")
     with session_options(spark, _RELEASE_SHUFFLES):
         frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`store` what ``build`` returns, and remove the steps that it stored on the way."""
+    path = scratch_path(spark, "corpus")
+    with scratch_scope(spark):
+        return store(build(), path)
+
+
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a per-key table that grows with the corpus; null is a key like any other.
 

@@ -6,18 +6,19 @@ filters (Sandes et al., 2017) then rule out pairs that cannot reach the threshol
 the full sets. No filter loses a match.
 
 One earlier match is enough to remove a line, so large families of similar lines are never expanded into pairs:
-equal sets are merged, a semi-join finds the few postings with any candidate, these try the earliest line of
-their token, and only lines that are still unmatched meet all their candidates.
+equal sets are merged, a screening finds the few sets with any candidate, these try the earliest line of each
+of their tokens, and only lines that are still unmatched meet all their candidates.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import literal
-from churnkeel.llm.frames import attach, carry, restore, store
+from churnkeel.llm.frames import attach, carry, restore, store, store_result
+from churnkeel.llm.line_screen import screen_sets
 from churnkeel.llm.words import WORD
 from churnkeel.plans.frames import aggregate, derive, project, union
-from churnkeel.plans.lineage import spread
+from churnkeel.plans.joins import Lookup
 from churnkeel.session import session_options
 
 # Tokens are counted in 2^20 hashed counters, so the rarity table is 1 MB for any corpus.
@@ -43,7 +44,9 @@ _WORDS = f"split(lower({_SPACED}), ' ')"
 _LINES = "split(text, '\\n')"
 
 
-def dedup_lines(docs: DataFrame, *, min_percent: int = 80, crowded_sets: int = CROWDED_SETS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, *, min_percent: int = 80, vectorised: bool = False, crowded_sets: int = CROWDED_SETS
+) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to any earlier line is ``min_percent`` or more.
 
     A line ends at ``\\n``, and its tokens are its distinct lower-cased words, compared by their hashes. Earlier
@@ -52,18 +55,13 @@ def dedup_lines(docs: DataFrame, *, min_percent: int = 80, crowded_sets: int = C
 
     Lines without a word stay, a null text stays null, and a text that loses all its lines becomes empty. Rows
     that are equal in id and text are one document, and all get its result. Lines may be of any length.
+
+    By default no Python runs on the executors. ``vectorised`` moves the first screening to NumPy, which gives the
+    same result for less CPU time.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    texts = project(spread(docs.select("doc_id", "text")), "text", **_DOCUMENT)
-    lines = derive(texts.selectExpr("doc", "top", f"posexplode({_LINES}) AS (line_no, line)"), spot="top + line_no")
-    signatures = _signatures(lines, _rarity(lines), min_percent)
-    firsts = aggregate(signatures, ["set_id", *_SIGNATURE], first="min(struct(doc, spot, prefix))")
-    sets = store(firsts.select(*_SIGNATURE, "first.*"))
-    suspects = store(_postings_with_candidates(sets, min_percent, crowded_sets))
-    similar = store(_later_matches(suspects, store(_full_sets(texts, suspects)), min_percent))
-
-    staying = _lines_by_document(sets.select(*_PLACE).join(similar.hint("shuffle_hash"), _PLACE, "anti"))
+    staying = store_result(docs.sparkSession, lambda: _staying_lines(docs, min_percent, vectorised, crowded_sets))
     rows = derive(attach(carry(docs, **_DOCUMENT), staying, list(_DOCUMENT), "left"), text="row.text")
     numbers = "sequence(0, size(lines) - 1)"
     removed = f"filter(array_except({numbers}, coalesce(line_nos, array())), n -> lines[n] RLIKE {WORD})"
@@ -75,46 +73,66 @@ def dedup_lines(docs: DataFrame, *, min_percent: int = 80, crowded_sets: int = C
     )
 
 
-def _lines_by_document(places: DataFrame) -> DataFrame:
-    return aggregate(derive(places, top=_TOP), list(_DOCUMENT), line_nos=f"collect_list({_LINE_NO})")
+def _staying_lines(docs: DataFrame, min_percent: int, vectorised: bool, crowded_sets: int) -> DataFrame:
+    """Per document, the ``line_nos`` that have a word and resemble no earlier line."""
+    sets = store(_first_sets(docs))
+    rarity = _rarity(sets)
+    if vectorised:
+        passing = screen_sets(sets, *rarity.first(), min_percent, crowded_sets)
+    else:
+        passing = _screen(_with_signatures(sets, rarity, min_percent), min_percent, crowded_sets)
+    suspects = store(_with_signatures(sets.join(_ids(passing), "id"), rarity, min_percent))
+    firsts = derive(sets.join(_ids(_later_matches(suspects, min_percent)), "id", "anti"), top=_TOP)
+    return aggregate(firsts.repartition(*_DOCUMENT), list(_DOCUMENT), line_nos=f"collect_list({_LINE_NO})")
+
 
+def _ids(sets: DataFrame) -> DataFrame:
+    """The distinct ids as one side of a join: broadcast if their measured size allows, and else shuffled."""
+    ids = Lookup.stored(store(sets.select("id").distinct()))
+    return F.broadcast(ids.frame) if ids.small else ids.frame
 
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add the distinct ``tokens`` of each ``line``. Behind a generator, Spark cannot split the line a second time."""
-    hashed = derive(lines, hashes=f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))")
-    return derive(hashed, tokens="explode(array(array_remove(hashes, xxhash64(''))))")
 
+def _first_sets(docs: DataFrame) -> DataFrame:
+    """Each distinct set of ``tokens`` that is not empty, with an ``id`` and the place where it first occurs."""
+    lines = project(docs, "text", **_DOCUMENT).selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)")
+    hashes = f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))"
+    sets = project(lines, "doc", spot="top + line_no", tokens=f"sort_array(array_remove({hashes}, xxhash64('')))")
+    # The hash leads the key only to spare the aggregation from comparing arrays.
+    firsts = aggregate(derive(sets, hash="xxhash64(tokens)"), ["hash", "tokens"], first="min(struct(doc, spot))")
+    return firsts.selectExpr("monotonically_increasing_id() AS id", "first.*", "tokens").where("size(tokens) > 0")
 
-def _rarity(lines: DataFrame) -> Column:
-    """A constant array with the logarithm of each counter's count over the whole corpus, from 0 to 127.
+
+def _rarity(sets: DataFrame) -> DataFrame:
+    """One row: ``levels``, the logarithm of each counter's count over all sets, and the ``total`` of the counts.
 
     Tokens that share a counter look more frequent than they are. Any fixed order keeps the join exact.
     """
-    spark = lines.sparkSession
-    counters = project(project(lines, word=f"explode({_WORDS})"), id=f"xxhash64(word) & {2**RARITY_BITS - 1}")
+    spark = sets.sparkSession
+    counters = project(project(sets, token="explode(tokens)"), id=f"token & {2**RARITY_BITS - 1}")
     counted = aggregate(counters, ["id"], n="count(*)")
     every = spark.range(2**RARITY_BITS).join(counted.hint("shuffle_hash"), "id", "left")
     entries = "sort_array(collect_list(id << 8 | bigint(2 * log2(coalesce(n, 1)))))"
+    levels = f"transform({entries}, entry -> tinyint(entry & 127))"
     with session_options(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BITS)}):
-        return store(aggregate(every, [], levels=f"transform({entries}, entry -> tinyint(entry & 127))")).scalar()
+        return store(aggregate(every, [], levels=levels, total="coalesce(sum(n), 0)"))
 
 
-def _signatures(lines: DataFrame, rarity: Column, min_percent: int) -> DataFrame:
-    """Per line with a word: its place, the identity, size and bitmap of its set, and its ``prefix`` of rare tokens."""
+def _with_signatures(sets: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
+    """Add each set's ``size``, its bitmap and its ``prefix`` of rarest tokens."""
     # ``levels`` is named once only, so that Spark folds the constant in and does not copy it into the rows.
-    ranks = f"transform(tokens, t -> coalesce(levels[t & {2**RARITY_BITS - 1}] * {2**56}L | t >>> 8, 0L))"
-    sets = _with_tokens(lines).where("size(tokens) > 0").withColumn("levels", rarity)
+    ranks = f"transform(tokens, t -> coalesce(levels[t & {2**RARITY_BITS - 1}] * {2**32}L | t >>> 32, 0L))"
     # Each token flips one of 128 bits, so two bitmaps differ in no more bits than their sets do in tokens.
-    flipped = derive(
-        project(sets, *_PLACE, size="size(tokens)", tokens=f"sort_array({ranks})"),
+    signed = derive(
+        sets.withColumn("levels", rarity.select("levels").scalar()),
+        size="size(tokens)",
         either="aggregate(tokens, 0L, (bits, token) -> bits ^ (1L << hash(token)))",
         bits1="aggregate(tokens, 0L, (bits, token) -> bits ^ ((token & 1) << hash(token)))",
+        prefix=f"slice(sort_array({ranks}), 1, int(size(tokens) * {100 - min_percent}L div 100) + 1)",
     )
-    prefix = f"transform(slice(tokens, 1, int(size * {100 - min_percent}L div 100) + 1), token -> hash(token))"
-    return project(flipped, *_PLACE, "size", "bits1", bits0="either ^ bits1", set_id="xxhash64(tokens)", prefix=prefix)
+    return derive(signed, bits0="either ^ bits1").drop("levels", "either")
 
 
-def _postings(sets: DataFrame, min_percent: int) -> DataFrame:
+def _postings(sets: DataFrame, min_percent: int, *keep: str) -> DataFrame:
     """One row per ``position`` of the prefix, with a ``token`` that also holds the size class of a match.
 
     A match that starts at a position needs an overlap between t * size and size - position. Both lines agree on
@@ -125,7 +143,7 @@ def _postings(sets: DataFrame, min_percent: int) -> DataFrame:
         "*", "posexplode(slice(prefix, 1, size - (1 << class_no) + 1)) AS (position, word)"
     )
     # In the order in which the join condition names them; only then do both sides of a self-join share a shuffle.
-    return listed.selectExpr("word ^ class_no AS token", *_SIGNATURE, "position", *_PLACE)
+    return listed.selectExpr("hash(word, class_no) AS token", *_SIGNATURE, "position", "id", *keep)
 
 
 def _may_match(min_percent: int) -> Column:
@@ -141,44 +159,36 @@ def _may_match(min_percent: int) -> Column:
     return F.expr(f"a.token = b.token AND {bitmap} AND {length} AND {positional}")
 
 
-def _postings_with_candidates(sets: DataFrame, min_percent: int, crowded_sets: int) -> DataFrame:
-    """The postings that pass the filters with one of another set.
+def _screen(sets: DataFrame, min_percent: int, crowded_sets: int) -> DataFrame:
+    """The ``id`` of each set whose signature passes the filters with that of another.
 
-    A semi-join holds all postings of a token in one task, so those of crowded tokens pass without it.
+    A semi-join holds all postings of a token in one task, so the sets of crowded tokens pass without it.
     """
-    sample = _postings(sets.where(f"hash(doc, spot) % {_CROWD_SAMPLING} = 0"), min_percent)
+    signatures = store(sets.select("id", *_SIGNATURE, "prefix"))
+    sample = _postings(signatures.where(f"hash(id) % {_CROWD_SAMPLING} = 0"), min_percent)
     counts = aggregate(sample, ["token"], n="count(*)").where(f"n * {_CROWD_SAMPLING} >= {crowded_sets}")
     crowded = F.broadcast(store(project(counts.orderBy(F.desc("n")).limit(MAX_CROWDED_TOKENS), crowded="token")))
-    quiet, passed = (
-        _postings(sets, min_percent).join(crowded, F.expr("token = crowded"), how) for how in ("anti", "semi")
-    )
-    other = F.expr("a.doc != b.doc OR a.spot != b.spot")
-    return union(
-        [quiet.alias("a").join(quiet.alias("b").hint("merge"), _may_match(min_percent) & other, "semi"), passed]
-    )
-
-
-def _full_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``tokens`` at the places of the postings. Splitting these few lines again is cheaper than keeping all."""
-    wanted = attach(texts, _lines_by_document(postings.select(*_PLACE).distinct()), list(_DOCUMENT))
-    lines = derive(wanted, lines=f"explode(array({_LINES}))").selectExpr(
-        "doc", "inline(transform(line_nos, n -> struct(top + n AS spot, lines[n] AS line)))"
-    )
-    return _with_tokens(lines.distinct()).select(*_PLACE, "tokens")
+    postings = _postings(signatures, min_percent)
+    quiet, passed = (postings.join(crowded, F.expr("token = crowded"), how) for how in ("anti", "semi"))
+    with_other = _may_match(min_percent) & F.expr("a.id != b.id")
+    paired = quiet.alias("a").join(quiet.alias("b").hint("merge"), with_other, "semi")
+    return union([paired, passed])
 
 
-def _later_matches(postings: DataFrame, tokens: DataFrame, min_percent: int) -> DataFrame:
-    """The place of each set that is similar to an earlier one."""
+def _later_matches(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``id`` of each set that is similar to an earlier one."""
     earlier = F.expr("b.doc < a.doc OR (b.doc = a.doc AND b.spot < a.spot)")
-    others = project(tokens, other_doc="doc", other_spot="spot", others="tokens")
     overlap = f"{100 + min_percent}L * size(array_intersect(tokens, others))"
 
     def matched(probes: DataFrame, index: DataFrame) -> DataFrame:
         joined = probes.alias("a").join(index.alias("b"), _may_match(min_percent) & earlier)
-        pairs = project(joined, doc="a.doc", spot="a.spot", other_doc="b.doc", other_spot="b.spot").distinct()
-        pairs = attach(attach(pairs, tokens, _PLACE), others, ["other_doc", "other_spot"])
-        return pairs.where(f"{overlap} >= {min_percent}L * (size(tokens) + size(others))").select(*_PLACE).distinct()
+        pairs = project(joined, id="a.id", other="b.id").distinct()
+        pairs = attach(pairs, sets.select("id", "tokens"), ["id"])
+        pairs = attach(pairs, project(sets, other="id", others="tokens"), ["other"])
+        return pairs.where(f"{overlap} >= {min_percent}L * (size(tokens) + size(others))").select("id")
 
+    postings = _postings(sets, min_percent, *_PLACE)
     of_earliest = {name: f"min_by({name}, doc)" for name in postings.columns if name != "token"}
-    settled = store(matched(postings, store(aggregate(postings, ["token"], **of_earliest))))
-    return union([settled, matched(postings.join(settled, _PLACE, "anti"), postings)])
+    settled = _ids(matched(postings, store(aggregate(postings, ["token"], **of_earliest))))
+    unsettled = _postings(sets.join(settled, "id", "anti"), min_percent, *_PLACE)
+    return union([settled, matched(unsettled, postings)])

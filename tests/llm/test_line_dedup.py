@@ -1,13 +1,20 @@
 import random
+from functools import partial
 
 import pytest
 
+from churnkeel.llm import line_screen
 from churnkeel.llm.line_dedup import CROWDED_SETS, dedup_lines
 from churnkeel.llm.queries import deduplicated_lines
 from tests.llm.support import assert_clashes_survive, documents, edited, prose, with_clashes, words
 from tests.support import read_pandas
 
 
+@pytest.fixture(params=[False, True], ids=["sql", "vectorised"])
+def dedup(request):
+    return partial(dedup_lines, vectorised=request.param)
+
+
 def brute_texts(rows, min_percent: int) -> dict[int, str]:
     earlier, texts = set(), {}
     for doc_id, text in sorted(rows):
@@ -24,7 +31,7 @@ def brute_texts(rows, min_percent: int) -> dict[int, str]:
 
 
 @pytest.mark.parametrize("min_percent, crowded_sets", [(80, CROWDED_SETS), (55, CROWDED_SETS), (80, 1)])
-def test_the_filters_lose_no_match(spark, min_percent, crowded_sets):
+def test_the_filters_lose_no_match(spark, dedup, min_percent, crowded_sets):
     dice = random.Random(min_percent)
     lines = [prose(dice, dice.choice([1, 2, 4, 5, 9, 10, 20, 45, 300]), (1, 2)) for _ in range(150)]
     for _ in range(1500):
@@ -32,11 +39,18 @@ def test_the_filters_lose_no_match(spark, min_percent, crowded_sets):
         lines.append(edited(dice, model, dice.randint(0, 1 + len(model) // 9)))
     dice.shuffle(lines)
     rows = [(i * 7919 % 1000, "\n".join(lines[i::330])) for i in range(330)]
-    cleaned = dedup_lines(documents(spark, rows), min_percent=min_percent, crowded_sets=crowded_sets)
+    cleaned = dedup(documents(spark, rows), min_percent=min_percent, crowded_sets=crowded_sets)
     assert dict(cleaned.select("doc_id", "text").collect()) == brute_texts(rows, min_percent)
 
 
-def test_the_threshold_counts_and_odd_rows_are_defined(spark):
+def test_a_large_family_is_reduced_to_its_first_line_across_partitions(spark, dedup, monkeypatch):
+    monkeypatch.setattr(line_screen, "POSTINGS_PER_TASK", 1000)
+    model = prose(random.Random(2), 20)
+    docs = documents(spark, [(i, f"{model} number{i}") for i in range(5000)]).repartition(7)
+    assert [row.doc_id for row in dedup(docs).where("text != ''").collect()] == [0]
+
+
+def test_the_threshold_counts_and_odd_rows_are_defined(spark, dedup):
     long_line = prose(random.Random(1), 60_000)
     expected = [
         ((None, "p q\nnew"), "new", [0]),
@@ -49,10 +63,10 @@ def test_the_threshold_counts_and_odd_rows_are_defined(spark):
         ((6, long_line), long_line, []),
         ((7, f"{long_line} more"), "", [0]),
     ]
-    cleaned = dedup_lines(with_clashes(documents(spark, [row for row, *_ in expected]))).orderBy("doc_id").collect()
+    cleaned = dedup(with_clashes(documents(spark, [row for row, *_ in expected]))).orderBy("doc_id").collect()
     assert [(row.text, row.removed_lines) for row in cleaned] == [case[1:] for case in expected]
     assert_clashes_survive(cleaned)
-    assert dedup_lines(documents(spark, [])).isEmpty()
+    assert dedup(documents(spark, [])).isEmpty()
 
 
 def test_sample_documents_match_brute_force(spark, tiny):
