@@ -50,7 +50,7 @@ def mix_sources(
     )
     given = aggregate(project(weights, "weight", queue="struct(source)"), ["queue"], weight="double(max(weight))")
     sizes = attach(aggregate(rows, ["queue"], source_size="sum(size)"), given, ["queue"], "left")
-    sources = Lookup.of(derive(sizes, weight="greatest(nanvl(weight, 0), 0)"))
+    sources = Lookup.stored(derive(sizes, weight="greatest(nanvl(weight, 0), 0)"))
     budget = budget_share * (aggregate(sources.frame, [], total="sum(source_size)").first().total or 0)
 
     queued = _with_distinct_draws(rows.where("size > 0").select("number", "queue", "size", "draw"))

@@ -17,7 +17,7 @@ from churnkeel.functions.sql import array, literal, ratio
 from churnkeel.llm.frames import attach, carry, restore, store
 from churnkeel.llm.words import WORD, words_of
 from churnkeel.plans.frames import aggregate, derive, project
-from churnkeel.plans.joins import lookup_join
+from churnkeel.plans.joins import Lookup
 from churnkeel.plans.reshape import melt
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
@@ -107,7 +107,7 @@ def judge_quality(
     failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     rows = store(carry(measured, peers="struct(lang, source)", base_failed=failed, signals=array(_VALUES)))
     sketches = store(quantile_sketches(rows.where("NOT base_failed")))
-    fenced = lookup_join(rows, _fences(sketches, reach, min_peers), ["peers"], "left")
+    fenced = Lookup.stored(_fences(sketches, reach, min_peers)).attach(rows, ["peers"], "left")
     outside = "(name, slot) -> signals[slot] < fences[slot].low OR signals[slot] > fences[slot].high"
     judged = derive(fenced, outliers=f"filter({literal(list(SIGNALS))}, {outside})")
     return restore(judged, "base_failed", kept="NOT base_failed AND size(outliers) = 0", outliers="outliers")

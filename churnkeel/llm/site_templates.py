@@ -17,7 +17,7 @@ from churnkeel.llm.html_blocks import read_blocks
 from churnkeel.llm.url_filters import URL_HOST
 from churnkeel.llm.words import text_slices
 from churnkeel.plans.frames import aggregate, derive, project
-from churnkeel.plans.joins import lookup_join
+from churnkeel.plans.joins import Lookup
 from churnkeel.plans.lineage import spread
 
 _BLOCKS = "array<struct<text string, slot long, subtree long, in_article boolean, furniture boolean>>"
@@ -58,7 +58,8 @@ def extract_main_text(
     sitewide = f"pages >= greatest({sitewide_pages}, {sitewide_share}D * host_pages)"
     templates = placed.where(f"{sitewide} OR (NOT in_article AND 2 * recurring > slot_blocks)")
 
-    known = lookup_join(parsed, aggregate(templates, ["host"], template="collect_set(subtree)"), ["host"], "left")
+    per_host = Lookup.stored(aggregate(templates, ["host"], template="collect_set(subtree)"))
+    known = per_host.attach(parsed, ["host"], "left")
     # Behind a generator, the intersection is computed once per page and not once per block.
     matched = derive(known, template="explode(array(array_intersect(coalesce(template, array()), blocks.subtree)))")
     own = derive(matched, own="filter(blocks, block -> NOT array_contains(template, block.subtree))")

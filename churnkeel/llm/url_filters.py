@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from churnkeel.functions.sql import literal, one_of
 from churnkeel.llm.frames import attach, carry, restore, store
 from churnkeel.plans.frames import aggregate, derive, project
-from churnkeel.plans.joins import lookup_join
+from churnkeel.plans.joins import Lookup
 
 # Common public suffixes of more than one label. Pass a full list for production crawls.
 COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
@@ -57,7 +57,7 @@ def filter_urls(
     Repeated rows all count as evidence, and get the same verdict.
     """
     located = derive(carry(pages, "bad", host=URL_HOST, path=URL_PATH), site=_SITE)
-    rated = lookup_join(located, _reputation(located, confidence, suffixes), ["site"])
+    rated = Lookup.stored(_reputation(located, confidence, suffixes)).attach(located, ["site"])
     cases = [
         f"WHEN endswith(concat('.', host), {literal('.' + rule.host)}) AND startswith(path, {literal(rule.path)}) "
         f"THEN {literal([rule.host + rule.path, rule.verdict])}"
