@@ -33,6 +33,8 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _LAYOUT_HINT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# A reference to a number that is too long for Python to convert.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
 ship_with_tasks(__name__)
 
@@ -131,7 +133,7 @@ def read_blocks(html: str) -> list[Block]:
     Of an article's own header only the headline belongs to it.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     level = max((holder.article_level for _, holder, _ in reader.blocks if not holder.furniture), default=0)

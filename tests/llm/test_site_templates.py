@@ -28,6 +28,7 @@ def pages(spark, rows):
         ("<div class='has-sidebar'><main>a<form>b</form></main><aside>c</aside></div>", ["a"]),
         ("<![if x]><![bad[ y ]]><table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         pytest.param("<div>" * 50_000 + "deep", ["deep"], id="deep"),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
     ],
 )
 def test_blocks_of_untidy_markup(markup, texts):
