@@ -61,11 +61,11 @@ def _slots(layouts: list[Layout]) -> Iterator[dict[str, int]]:
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``; each sequence is filled without gaps from 0.
 
-    Pieces of equal length take their slots in the order of a hash of the row, which mixes the sources.
+    Pieces of equal length take their slots in shuffled order, which mixes the sources and scatters copies.
     Repeated rows get a slot each. A row whose length is null or not positive takes no room and gets nulls.
     A length over ``capacity`` is an error; :func:`churnkeel.llm.tokenizing.tokenize_pieces` makes none.
     """
-    rows = store(carry(pieces, length="bigint(length)", draw="xxhash64(*)"))
+    rows = store(carry(pieces, length="bigint(length)", draw="xxhash64(monotonically_increasing_id())"))
     sized = rows.where("length > 0")
     lengths = project(sized, length=f"least(length, {capacity + 1})")
     histogram = dict(aggregate(lengths, ["length"], n="count(*)").collect())
