@@ -4,9 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns they were given, whatever their names. An empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkeel.llm.frames import carry, restore, store
+from churnkeel.llm.frames import carry, restore, store_result
 from churnkeel.llm.line_dedup import dedup_lines
 from churnkeel.llm.mixing import cyclic_weights, mix_sources, mixed_copies
 from churnkeel.llm.near_duplicates import drop_near_duplicates
@@ -67,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder. Each result is written to the shared folder and read back."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
