@@ -13,6 +13,9 @@ from churnkeel.session import scratch_path, scratch_scope, session_options
 # Tells documents apart even where ids are null or repeated, and sorts them by id with null last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64(text) AS digest)"
 
+_STEP_FORMAT = {
+    "compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"
+}
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -36,7 +39,7 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = path or scratch_path(spark, "corpus")
     with session_options(spark, _RELEASE_SHUFFLES):
-        frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
+        frame.write.options(**_STEP_FORMAT).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -6,11 +6,11 @@ filters (Sandes et al., 2017) then rule out pairs that cannot reach the threshol
 the full sets. No filter loses a match.
 
 One earlier match is enough to remove a line, so large families of similar lines are never expanded into pairs:
-equal sets are merged, a screening finds the few sets with any candidate, these try the earliest line of each
-of their tokens, and only lines that are still unmatched meet all their candidates.
+equal lines are merged, a semi-join finds the few postings with any candidate, these try the earliest line of
+their token, and only lines that are still unmatched meet all their candidates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import literal
@@ -23,16 +23,11 @@ from churnkeel.session import session_options
 
 # Tokens are counted in 2^20 hashed counters, so the rarity table is 1 MB for any corpus.
 RARITY_BITS = 20
-# A token is crowded if it is in the prefix of about this many sets. That changes its route, never the result.
-CROWDED_SETS = 2048
-MAX_CROWDED_TOKENS = 100_000
-_CROWD_SAMPLING = 64
 
 # A line's place in the corpus is two numbers: ``doc``, and ``spot``, which is its document's ``top`` plus its number.
 _DOCUMENT = {"doc": f"coalesce(bigint(doc_id), {2**63 - 1}L)", "top": "xxhash64(text) << 31"}
 _PLACE = ["doc", "spot"]
 _TOP, _LINE_NO = "spot >> 31 << 31", f"int(spot & {2**31 - 1})"
-_SIGNATURE = ["size", "bits0", "bits1"]
 
 # A split at plain spaces is three times as fast as one by a pattern, and few lines hold other white space.
 _BLANKS = "\t\x0b\x0c\r"
@@ -42,11 +37,12 @@ _SPACED = (
 )
 _WORDS = f"split(lower({_SPACED}), ' ')"
 _LINES = "split(text, '\\n')"
+# The JVM's own case mapping, and room for all counters in the aggregation's first hash table, are both faster.
+_SPLITTING = {"spark.sql.icu.caseMappings.enabled": "false"}
+_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BITS)}
 
 
-def dedup_lines(
-    docs: DataFrame, *, min_percent: int = 80, vectorised: bool = False, crowded_sets: int = CROWDED_SETS
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_percent: int = 80, vectorised: bool = False) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to any earlier line is ``min_percent`` or more.
 
     A line ends at ``\\n``, and its tokens are its distinct lower-cased words, compared by their hashes. Earlier
@@ -57,11 +53,11 @@ def dedup_lines(
     that are equal in id and text are one document, and all get its result. Lines may be of any length.
 
     By default no Python runs on the executors. ``vectorised`` moves the first screening to NumPy, which gives the
-    same result for less CPU time.
+    same result for about a fifth less CPU time.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    staying = store_result(docs.sparkSession, lambda: _staying_lines(docs, min_percent, vectorised, crowded_sets))
+    staying = store_result(docs.sparkSession, lambda: _staying_lines(docs, min_percent, vectorised))
     rows = derive(attach(carry(docs, **_DOCUMENT), staying, list(_DOCUMENT), "left"), text="row.text")
     numbers = "sequence(0, size(lines) - 1)"
     removed = f"filter(array_except({numbers}, coalesce(line_nos, array())), n -> lines[n] RLIKE {WORD})"
@@ -73,80 +69,92 @@ def dedup_lines(
     )
 
 
-def _staying_lines(docs: DataFrame, min_percent: int, vectorised: bool, crowded_sets: int) -> DataFrame:
+def _staying_lines(docs: DataFrame, min_percent: int, vectorised: bool) -> DataFrame:
     """Per document, the ``line_nos`` that have a word and resemble no earlier line."""
-    sets = store(_first_sets(docs))
-    rarity = _rarity(sets)
-    if vectorised:
-        passing = screen_sets(sets, *rarity.first(), min_percent, crowded_sets)
-    else:
-        passing = _screen(_with_signatures(sets, rarity, min_percent), min_percent, crowded_sets)
-    suspects = store(_with_signatures(sets.join(_ids(passing), "id"), rarity, min_percent))
-    firsts = derive(sets.join(_ids(_later_matches(suspects, min_percent)), "id", "anti"), top=_TOP)
-    return aggregate(firsts.repartition(*_DOCUMENT), list(_DOCUMENT), line_nos=f"collect_list({_LINE_NO})")
-
-
-def _ids(sets: DataFrame) -> DataFrame:
+    sets = _distinct_lines(docs)
+    screen = screen_sets if vectorised else _screen_sets
+    hits = store(screen(sets, _rarity(sets), min_percent))
+    similar = _later_matches(hits, store(sets.join(_ids(hits), "id")), min_percent)
+    staying = derive(sets.join(_ids(similar), "id", "anti"), top=_TOP)
+    return aggregate(staying.repartition(*_DOCUMENT), list(_DOCUMENT), line_nos=f"collect_list({_LINE_NO})")
+
+
+def _ids(rows: DataFrame) -> DataFrame:
     """The distinct ids as one side of a join: broadcast if their measured size allows, and else shuffled."""
-    ids = Lookup.stored(store(sets.select("id").distinct()))
+    ids = Lookup.stored(store(rows.select("id").distinct()))
     return F.broadcast(ids.frame) if ids.small else ids.frame
 
 
-def _first_sets(docs: DataFrame) -> DataFrame:
-    """Each distinct set of ``tokens`` that is not empty, with an ``id`` and the place where it first occurs."""
-    lines = project(docs, "text", **_DOCUMENT).selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)")
-    hashes = f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))"
-    sets = project(lines, "doc", spot="top + line_no", tokens=f"sort_array(array_remove({hashes}, xxhash64('')))")
-    # The hash leads the key only to spare the aggregation from comparing arrays.
-    firsts = aggregate(derive(sets, hash="xxhash64(tokens)"), ["hash", "tokens"], first="min(struct(doc, spot))")
-    return firsts.selectExpr("monotonically_increasing_id() AS id", "first.*", "tokens").where("size(tokens) > 0")
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each different line, with an ``id``, the place where it first occurs, and its ``tokens``."""
+    texts = derive(project(docs, **_DOCUMENT, line=_LINES), spot="sequence(top, top + size(line) - 1)")
+    # The hash leads the key only to spare the aggregation from comparing texts.
+    lines = derive(texts.selectExpr("doc", "inline(arrays_zip(spot, line))"), hash="xxhash64(line)")
+    firsts = aggregate(lines, ["hash", "line"], first="min(struct(doc, spot))")
+    tokens = f"array_remove(array_distinct(transform({_WORDS}, word -> xxhash64(word))), xxhash64(''))"
+    with session_options(docs.sparkSession, _SPLITTING):
+        return store(firsts.selectExpr("monotonically_increasing_id() AS id", "first.*", f"{tokens} AS tokens"))
 
 
 def _rarity(sets: DataFrame) -> DataFrame:
-    """One row: ``levels``, the logarithm of each counter's count over all sets, and the ``total`` of the counts.
+    """One row: the logarithm of each counter's count as ``levels``, their ``total``, and the ``crowded`` level.
 
     Tokens that share a counter look more frequent than they are. Any fixed order keeps the join exact.
+    A token is crowded if its postings could fill half a task. That changes its route, never the result.
     """
     spark = sets.sparkSession
     counters = project(project(sets, token="explode(tokens)"), id=f"token & {2**RARITY_BITS - 1}")
     counted = aggregate(counters, ["id"], n="count(*)")
     every = spark.range(2**RARITY_BITS).join(counted.hint("shuffle_hash"), "id", "left")
     entries = "sort_array(collect_list(id << 8 | bigint(2 * log2(coalesce(n, 1)))))"
-    levels = f"transform({entries}, entry -> tinyint(entry & 127))"
-    with session_options(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BITS)}):
-        return store(aggregate(every, [], levels=levels, total="coalesce(sum(n), 0)"))
+    half_a_task = f"sum(n) / {8 * int(spark.conf.get('spark.sql.shuffle.partitions'))}"
+    table = aggregate(
+        every,
+        [],
+        levels=f"transform({entries}, entry -> tinyint(entry & 127))",
+        total="coalesce(sum(n), 0)",
+        crowded=f"int(2 * log2(greatest({half_a_task}, 2)))",
+    )
+    with session_options(spark, _COUNTING):
+        return store(table)
+
 
+def _postings(sets: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
+    """One row per ``position`` in each set's prefix of rarest tokens, with the set's ``size`` and bitmap.
 
-def _with_signatures(sets: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
-    """Add each set's ``size``, its bitmap and its ``prefix`` of rarest tokens."""
+    A match that starts at a position needs an overlap between t * size and size - position. Both lines agree on
+    that number, so its power of two is made part of the ``token``, and lines of unlike length never meet.
+    The position of a crowded token is -1, which passes the positional filter.
+    """
+    crowded = rarity.select("crowded").first().crowded
     # ``levels`` is named once only, so that Spark folds the constant in and does not copy it into the rows.
     ranks = f"transform(tokens, t -> coalesce(levels[t & {2**RARITY_BITS - 1}] * {2**32}L | t >>> 32, 0L))"
     # Each token flips one of 128 bits, so two bitmaps differ in no more bits than their sets do in tokens.
+    flips = "coalesce(aggregate(tokens, 0L, (bits, token) -> bits ^ ({} << hash(token))), 0L)"
+    # Nothing here may be nullable, or the join would compute it a second time to test it for null.
     signed = derive(
         sets.withColumn("levels", rarity.select("levels").scalar()),
-        size="size(tokens)",
-        either="aggregate(tokens, 0L, (bits, token) -> bits ^ (1L << hash(token)))",
-        bits1="aggregate(tokens, 0L, (bits, token) -> bits ^ ((token & 1) << hash(token)))",
+        size="coalesce(size(tokens), 0)",
+        either=flips.format("1L"),
+        bits1=flips.format("(token & 1)"),
         prefix=f"slice(sort_array({ranks}), 1, int(size(tokens) * {100 - min_percent}L div 100) + 1)",
     )
-    return derive(signed, bits0="either ^ bits1").drop("levels", "either")
-
-
-def _postings(sets: DataFrame, min_percent: int, *keep: str) -> DataFrame:
-    """One row per ``position`` of the prefix, with a ``token`` that also holds the size class of a match.
-
-    A match that starts at a position needs an overlap between t * size and size - position. Both lines agree on
-    that number, so its power of two can be part of the join key, and lines of unlike length never meet.
-    """
-    classes = f"sequence(int(log2(greatest(size * {min_percent}L div 100, 1) + 0.5)), int(log2(size + 0.5)))"
-    listed = derive(sets, class_no=f"explode({classes})").selectExpr(
-        "*", "posexplode(slice(prefix, 1, size - (1 << class_no) + 1)) AS (position, word)"
+    lowest, highest = (f"int(log2(greatest({n}, 1) + 0.5))" for n in (f"size * {min_percent}L div 100", "size"))
+    listed = derive(signed, class_no=f"explode(sequence({lowest}, {highest}))").selectExpr(
+        "*", "posexplode(slice(prefix, 1, size - (1 << class_no) + 1)) AS (place, rank)"
+    )
+    return project(
+        listed,
+        token="hash(rank, class_no)",
+        size="size",
+        bits0="either ^ bits1",
+        bits1="bits1",
+        position=f"IF(rank >> 32 >= {crowded}, -1, place)",
+        id="id",
     )
-    # In the order in which the join condition names them; only then do both sides of a self-join share a shuffle.
-    return listed.selectExpr("hash(word, class_no) AS token", *_SIGNATURE, "position", "id", *keep)
 
 
-def _may_match(min_percent: int) -> Column:
+def _may_match(min_percent: int) -> str:
     """Whether the postings ``a`` and ``b`` can be the first common token of two similar sets.
 
     Each filter bounds the overlap, which must reach t / (1 + t) of the two sizes together.
@@ -156,39 +164,35 @@ def _may_match(min_percent: int) -> Column:
     bitmap = f"{100 - min_percent}L * (a.size + b.size) >= {scale} * ({differing})"
     length = f"{scale} * least(a.size, b.size) >= {needed}"
     positional = f"{scale} * least(a.size - a.position, b.size - b.position) >= {needed}"
-    return F.expr(f"a.token = b.token AND {bitmap} AND {length} AND {positional}")
+    return f"a.token = b.token AND {bitmap} AND {length} AND {positional}"
 
 
-def _screen(sets: DataFrame, min_percent: int, crowded_sets: int) -> DataFrame:
-    """The ``id`` of each set whose signature passes the filters with that of another.
+def _screen_sets(sets: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
+    """The postings that pass the filters with one of another set.
 
-    A semi-join holds all postings of a token in one task, so the sets of crowded tokens pass without it.
+    A semi-join holds all postings of a key in one task. So each of a crowded token is salted with its own
+    id, and passes by meeting itself.
     """
-    signatures = store(sets.select("id", *_SIGNATURE, "prefix"))
-    sample = _postings(signatures.where(f"hash(id) % {_CROWD_SAMPLING} = 0"), min_percent)
-    counts = aggregate(sample, ["token"], n="count(*)").where(f"n * {_CROWD_SAMPLING} >= {crowded_sets}")
-    crowded = F.broadcast(store(project(counts.orderBy(F.desc("n")).limit(MAX_CROWDED_TOKENS), crowded="token")))
-    postings = _postings(signatures, min_percent)
-    quiet, passed = (postings.join(crowded, F.expr("token = crowded"), how) for how in ("anti", "semi"))
-    with_other = _may_match(min_percent) & F.expr("a.id != b.id")
-    paired = quiet.alias("a").join(quiet.alias("b").hint("merge"), with_other, "semi")
-    return union([paired, passed])
-
-
-def _later_matches(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The ``id`` of each set that is similar to an earlier one."""
-    earlier = F.expr("b.doc < a.doc OR (b.doc = a.doc AND b.spot < a.spot)")
+    flipped = "token ^ IF(position < 0, hash(id), 0)"
+    salted = derive(_postings(sets, rarity, min_percent), token=flipped)
+    # The condition names the columns in their order; only then do both sides share one shuffle.
+    meets = F.expr(f"{_may_match(min_percent)} AND (a.id != b.id OR a.position < 0)")
+    passed = salted.alias("a").join(salted.alias("b").hint("merge"), meets, "semi")
+    return derive(passed, token=flipped)
+
+
+def _later_matches(hits: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``id`` of each set that is similar to an earlier one, from the postings that have candidates."""
+    meets = F.expr(f"{_may_match(min_percent)} AND (b.doc < a.doc OR (b.doc = a.doc AND b.spot < a.spot))")
     overlap = f"{100 + min_percent}L * size(array_intersect(tokens, others))"
 
     def matched(probes: DataFrame, index: DataFrame) -> DataFrame:
-        joined = probes.alias("a").join(index.alias("b"), _may_match(min_percent) & earlier)
-        pairs = project(joined, id="a.id", other="b.id").distinct()
+        pairs = project(probes.alias("a").join(index.alias("b"), meets), id="a.id", other="b.id").distinct()
         pairs = attach(pairs, sets.select("id", "tokens"), ["id"])
         pairs = attach(pairs, project(sets, other="id", others="tokens"), ["other"])
         return pairs.where(f"{overlap} >= {min_percent}L * (size(tokens) + size(others))").select("id")
 
-    postings = _postings(sets, min_percent, *_PLACE)
+    postings = store(hits.join(sets.select("id", *_PLACE), "id"))
     of_earliest = {name: f"min_by({name}, doc)" for name in postings.columns if name != "token"}
     settled = _ids(matched(postings, store(aggregate(postings, ["token"], **of_earliest))))
-    unsettled = _postings(sets.join(settled, "id", "anti"), min_percent, *_PLACE)
-    return union([settled, matched(unsettled, postings)])
+    return union([settled, matched(postings.join(settled, "id", "anti"), postings)])

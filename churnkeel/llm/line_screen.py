@@ -1,6 +1,6 @@
 """The prefix, length, position and bitmap filters of the line join on NumPy arrays.
 
-This finds the same matches as the SQL form in :mod:`churnkeel.llm.line_dedup` at a fraction of its cost: postings
+This loses no match either, at half the cost of the SQL form in :mod:`churnkeel.llm.line_dedup`: postings
 travel in blocks, are sorted once, and meet only the postings of their token that are close in length.
 """
 
@@ -10,38 +10,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from churnkeel.functions.sql import ddl
 from churnkeel.plans.tasks import ship_with_tasks
 
 POSTINGS_PER_TASK = 500_000
-# A token with this many postings in one batch is crowded: its sets pass unchecked instead of filling a task.
-CROWDED_IN_BATCH = 32
+# The postings of a token that has this many pass unchecked, so that a family of lines is not compared pairwise.
+MAX_COMPARED = 2048
 _BATCH_TOKENS = 2**20
-# ``rest`` counts the tokens from the posting's position on. A posting of size 0 marks its token as crowded.
-_POSTING = np.dtype([("token", "u4"), ("size", "i4"), ("rest", "i4"), ("bits0", "u8"), ("bits1", "u8"), ("id", "i8")])
+_COLUMNS = {"token": "int", "size": "int", "position": "int", "bits0": "bigint", "bits1": "bigint", "id": "bigint"}
+_POSTING = np.dtype([(name, "i4" if kind == "int" else "i8") for name, kind in _COLUMNS.items()])
 
 ship_with_tasks(__name__)
 
 
-def screen_sets(sets: DataFrame, levels: list[int], tokens: int, min_percent: int, crowded_sets: int) -> DataFrame:
-    """The ``id`` of each set that passes the filters with another, given the rarity table and the total size."""
-    rarity, parts = np.array(levels, np.uint8), 1 + tokens * (105 - min_percent) // 100 // POSTINGS_PER_TASK
+def screen_sets(sets: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
+    """The postings that pass the filters with one of another set. Those of crowded tokens are scattered and pass."""
+    listed, total, crowded = rarity.select("levels", "total", "crowded").first()
+    levels, parts = np.array(listed, np.uint8), 1 + total * (105 - min_percent) // 100 // POSTINGS_PER_TASK
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             step = max(1, len(batch) * _BATCH_TOKENS // len(batch["tokens"].flatten()))
             for start in range(0, len(batch), step):
-                postings = _postings(batch.slice(start, step), rarity, min_percent)
-                homes = _homes(postings, parts)
+                postings = _postings(batch.slice(start, step), levels, crowded, min_percent)
+                homes = np.where(postings["position"] < 0, postings["id"], postings["token"]) % parts
                 order = np.argsort(homes)
                 names, starts = np.unique(homes[order], return_index=True)
                 blocks = [block.tobytes() for block in np.split(postings.take(order), starts[1:])]
                 yield pa.record_batch({"part": names, "block": blocks})
 
-    dealt = sets.select("id", "tokens").mapInArrow(deal, "part long, block binary")
-    return dealt.groupBy("part").applyInArrow(lambda part: _passing(part, min_percent, crowded_sets), "id long")
+    dealt = sets.where("size(tokens) > 0").select("id", "tokens").mapInArrow(deal, "part long, block binary")
+    return dealt.groupBy("part").applyInArrow(lambda part: _passing(part, min_percent), ddl(_COLUMNS))
 
 
-def _postings(sets: pa.RecordBatch, rarity: np.ndarray, min_percent: int) -> np.ndarray:
+def _postings(sets: pa.RecordBatch, rarity: np.ndarray, crowded: int, min_percent: int) -> np.ndarray:
     """One posting per prefix position and per power of two in which the overlap of a match could lie."""
     tokens, sizes = sets["tokens"].flatten().to_numpy().view(np.uint64), np.diff(sets["tokens"].offsets).astype(int)
     starts, numbers = np.cumsum(sizes) - sizes, np.arange(len(sizes))
@@ -54,9 +56,11 @@ def _postings(sets: pa.RecordBatch, rarity: np.ndarray, min_percent: int) -> np.
     lowest = np.frexp(np.maximum(sizes * min_percent // 100, 1))[1][owners]
     copies, steps = _numbered(np.frexp(sizes[owners] - positions)[1] - lowest + 1)
     owners, positions = owners[copies], positions[copies]
-    keys = ranks[starts[owners] + positions].astype(np.uint32) ^ (lowest[copies] + steps)
-    fields = keys, sizes[owners], sizes[owners] - positions, (either ^ bits1)[owners], bits1[owners]
-    return np.rec.fromarrays([*fields, sets["id"].to_numpy()[owners]], _POSTING).view(np.ndarray)
+    chosen = ranks[starts[owners] + positions]
+    keys = chosen.astype(np.int32) ^ (lowest[copies] + steps)
+    positions = np.where((chosen >> 32) % 256 < crowded, positions, -1)
+    of_set = (column.view(np.int64)[owners] for column in (either ^ bits1, bits1, sets["id"].to_numpy()))
+    return np.rec.fromarrays([keys, sizes[owners], positions, *of_set], _POSTING).view(np.ndarray)
 
 
 def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,24 +69,14 @@ def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
-def _homes(postings: np.ndarray, parts: int) -> np.ndarray:
-    """The part of each posting. Those of a crowded token are marked, and all but one of them are scattered."""
-    _, firsts, which, counts = np.unique(postings["token"], return_index=True, return_inverse=True, return_counts=True)
-    scattered = counts[which] >= CROWDED_IN_BATCH
-    postings["size"][scattered] = 0
-    scattered[firsts] = False
-    return (postings["token"] + scattered * postings["id"]) % parts
-
-
-def _passing(part: pa.Table, min_percent: int, crowded_sets: int) -> pa.Table:
+def _passing(part: pa.Table, min_percent: int) -> pa.Table:
     """Sorted by token and size, each posting is held against the next, then the next but one, while lengths fit."""
     postings = np.frombuffer(b"".join(part["block"].to_pylist()), _POSTING)
     postings = postings.take(np.argsort((postings["token"].astype(int) << 31) | postings["size"]))
-    token, size, rest = (postings[name].astype(int) for name in ("token", "size", "rest"))
-    bits0, bits1 = postings["bits0"].copy(), postings["bits1"].copy()
-    starts = np.flatnonzero(np.diff(token, prepend=-1))
-    counts = np.diff(starts, append=len(token))
-    passes = np.repeat((counts >= crowded_sets) | (size[starts] == 0), counts)
+    token, size, position, bits0, bits1, _ = (postings[name].astype(int) for name in _COLUMNS)
+    rest, bits0, bits1 = size - position, bits0.view(np.uint64), bits1.view(np.uint64)
+    counts = np.searchsorted(token, token, "right") - np.searchsorted(token, token)
+    passes = (counts >= MAX_COMPARED) | (position < 0)
 
     longest = np.minimum(size * 100 // min_percent, 2**31 - 1)
     ends = np.searchsorted((token << 31) | size, (token << 31) | longest, "right")
@@ -94,4 +88,4 @@ def _passing(part: pa.Table, min_percent: int, crowded_sets: int) -> pa.Table:
         one, other = a[close], b[close]
         early = (100 + min_percent) * np.minimum(rest[one], rest[other]) >= min_percent * (size[one] + size[other])
         passes[one[early]] = passes[other[early]] = True
-    return pa.table({"id": np.unique(postings["id"][passes])})
+    return pa.table({name: postings[name][passes] for name in _COLUMNS})

@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that resemble an earlier line of the corpus, and their numbers."""
-    cleaned = dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"), min_percent=80)
+    cleaned = dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"), min_percent=80, vectorised=True)
     return derive(cleaned, n_removed="bigint(size(removed_lines))")
 
 

@@ -4,7 +4,7 @@ from functools import partial
 import pytest
 
 from churnkeel.llm import line_screen
-from churnkeel.llm.line_dedup import CROWDED_SETS, dedup_lines
+from churnkeel.llm.line_dedup import dedup_lines
 from churnkeel.llm.queries import deduplicated_lines
 from tests.llm.support import assert_clashes_survive, documents, edited, prose, with_clashes, words
 from tests.support import read_pandas
@@ -30,16 +30,16 @@ def brute_texts(rows, min_percent: int) -> dict[int, str]:
     return texts
 
 
-@pytest.mark.parametrize("min_percent, crowded_sets", [(80, CROWDED_SETS), (55, CROWDED_SETS), (80, 1)])
-def test_the_filters_lose_no_match(spark, dedup, min_percent, crowded_sets):
+@pytest.mark.parametrize("min_percent, letters", [(80, (1, 3)), (55, (1, 2)), pytest.param(80, (1, 1), id="crowded")])
+def test_the_filters_lose_no_match(spark, dedup, min_percent, letters):
     dice = random.Random(min_percent)
-    lines = [prose(dice, dice.choice([1, 2, 4, 5, 9, 10, 20, 45, 300]), (1, 2)) for _ in range(150)]
+    lines = [prose(dice, dice.choice([1, 2, 4, 5, 9, 10, 20, 45, 300]), letters) for _ in range(150)]
     for _ in range(1500):
         model = dice.choice(lines)
         lines.append(edited(dice, model, dice.randint(0, 1 + len(model) // 9)))
     dice.shuffle(lines)
     rows = [(i * 7919 % 1000, "\n".join(lines[i::330])) for i in range(330)]
-    cleaned = dedup(documents(spark, rows), min_percent=min_percent, crowded_sets=crowded_sets)
+    cleaned = dedup(documents(spark, rows), min_percent=min_percent)
     assert dict(cleaned.select("doc_id", "text").collect()) == brute_texts(rows, min_percent)
 
 
