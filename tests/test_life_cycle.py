@@ -15,7 +15,7 @@ from churnkeel.models import learning, saved
 from churnkeel.models.candidates import DEPTHWISE, FAMILIES, Candidate, load_candidate, save_candidate
 from churnkeel.models.registry import read_versions
 from churnkeel.queries import training as queries
-from churnkeel.settings import DEFAULT_POLICY
+from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources.store import Document, Editions, FolderTable
 from churnkeel.sources.tables import load, read_table, table_path
 from tests.support import assert_same_rows, read_pandas, stop_before_commit
@@ -136,7 +136,7 @@ def test_by_default_the_loop_follows_every_call_and_scores_late_rows(spark, odd,
     )
     for part in ("row_id % 5 > 0", "row_id % 5 = 0"):
         rows.where(part).write.parquet(batches, mode="append")
-        days = retraining.run_cycle(spark, batches, *inputs, output)
+        days = retraining.run_cycle(spark, batches, *inputs, output, Policy(psi_threshold=0, min_roc_auc=0))
     assert [day.action for day in days.collect()] == ["retrained"] * 2
     assert_same_rows(FolderTable(spark, f"{output}/predictions").read().select("row_id"), rows.select("row_id"))
 
