@@ -43,6 +43,11 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def store_compact(frame: DataFrame) -> DataFrame:
+    """:func:`store` a step that is far smaller than its input, in files of a useful size instead of one per task."""
+    return store(frame.hint("rebalance"))
+
+
 def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`store` what ``build`` returns, and remove the steps that it stored on the way."""
     path = scratch_path(spark, "corpus")

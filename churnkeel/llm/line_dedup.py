@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkeel.functions.sql import literal
-from churnkeel.llm.frames import attach, carry, restore, store, store_result
+from churnkeel.llm.frames import attach, carry, restore, store, store_compact, store_result
 from churnkeel.llm.line_screen import screen_sets
 from churnkeel.llm.words import WORD
 from churnkeel.plans.frames import aggregate, derive, project, union
@@ -73,15 +73,15 @@ def _staying_lines(docs: DataFrame, min_percent: int, vectorised: bool) -> DataF
     """Per document, the ``line_nos`` that have a word and resemble no earlier line."""
     sets = _distinct_lines(docs)
     screen = screen_sets if vectorised else _screen_sets
-    hits = store(screen(sets, _rarity(sets), min_percent))
-    similar = _later_matches(hits, store(sets.join(_ids(hits), "id")), min_percent)
+    hits = store_compact(screen(sets, _rarity(sets), min_percent))
+    similar = _later_matches(hits, store_compact(sets.join(_ids(hits), "id")), min_percent)
     staying = derive(sets.join(_ids(similar), "id", "anti"), top=_TOP)
     return aggregate(staying.repartition(*_DOCUMENT), list(_DOCUMENT), line_nos=f"collect_list({_LINE_NO})")
 
 
 def _ids(rows: DataFrame) -> DataFrame:
     """The distinct ids as one side of a join: broadcast if their measured size allows, and else shuffled."""
-    ids = Lookup.stored(store(rows.select("id").distinct()))
+    ids = Lookup.stored(rows.select("id").distinct())
     return F.broadcast(ids.frame) if ids.small else ids.frame
 
 

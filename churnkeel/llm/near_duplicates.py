@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from churnkeel.llm.components import connected_components
-from churnkeel.llm.frames import DOCUMENT_KEY, attach, carry, restore, store
+from churnkeel.llm.frames import DOCUMENT_KEY, attach, carry, restore, store, store_compact
 from churnkeel.llm.hyperminhash import BAND_REGISTERS, BANDS, estimate_jaccard, lowest_estimate, shingle_sets, sketch
 from churnkeel.llm.words import Words, text_slices
 from churnkeel.plans.frames import aggregate, derive, project, union
@@ -51,13 +51,13 @@ def group_near_duplicates(
     sketched = store(_sketches(texts, shingle_words))
     sets = aggregate(sketched.where("size > 0"), ["digest", "size", "sketch"], key="min(key)")
     nodes = store(derive(sets, node="monotonically_increasing_id()"))
-    members = store(_shared_buckets(nodes))
+    members = store_compact(_shared_buckets(nodes))
     candidates = nodes.join(members.select("node").distinct(), "node")
     contents = store(_contents(attach(texts, candidates, ["key"]), shingle_words))
 
     def links_within(groups: DataFrame) -> DataFrame:
         tiles = attach(_tiles(store(groups), block_shingles), contents, ["node"]).groupBy("group", "low", "high")
-        return store(tiles.applyInArrow(lambda tile: _link_tile(tile, min_percent), "a long, b long"))
+        return store_compact(tiles.applyInArrow(lambda tile: _link_tile(tile, min_percent), "a long, b long"))
 
     anchored = store(_with_anchors(members))
     components = connected_components(links_within(_around_anchors(anchored)))
