@@ -27,13 +27,12 @@ def extract_main_text(
     pages: DataFrame,
     *,
     min_pages: int = 3,
-    min_share: float = 0.005,
     sitewide_pages: int = 8,
     sitewide_share: float = 0.8,
 ) -> DataFrame:
     """Replace ``html`` by ``text``, the article's blocks joined by blank lines, and ``n_template_blocks``.
 
-    A subtree *recurs* if it is on ``min_pages`` pages and ``min_share`` of the pages of the host of its ``url``. It is
+    A subtree *recurs* if it is on ``min_pages`` pages of the host of its ``url``, however large that host is. It is
     template if it stands in a place of the layout that mostly holds recurring subtrees, like a rotating advert,
     or if it is on ``sitewide_pages`` pages and ``sitewide_share`` of them. Only the latter holds inside a marked
     article, so a passage that many articles quote stays. What a page marks as navigation, advert or comments
@@ -50,19 +49,20 @@ def extract_main_text(
 
     hosts = aggregate(sightings.select("host", "content").distinct(), ["host"], host_pages="count(*)")
     subtrees = aggregate(sightings, ["host", "slot", "subtree", "in_article"], pages="count(*)")
-    recurring = attach(subtrees.where(f"pages >= {min_pages}"), hosts, ["host"])
-    recurring = recurring.where(f"pages >= {min_share}D * host_pages")
+    recurring = store(subtrees.where(f"pages >= {min_pages}"))
     slots = aggregate(sightings, ["host", "slot"], slot_blocks="count(*)")
-    # The share bounds a host's recurring subtrees, and so this window, by its blocks per page over min_share.
-    placed = derive(recurring.join(slots, ["host", "slot"]), recurring="sum(pages) OVER (PARTITION BY host, slot)")
+    slots = slots.join(aggregate(recurring, ["host", "slot"], recurring="sum(pages)"), ["host", "slot"])
+    placed = Lookup.stored(attach(slots, hosts, ["host"])).attach(recurring, ["host", "slot"])
     sitewide = f"pages >= greatest({sitewide_pages}, {sitewide_share}D * host_pages)"
     templates = placed.where(f"{sitewide} OR (NOT in_article AND 2 * recurring > slot_blocks)")
 
-    per_host = Lookup.stored(aggregate(templates, ["host"], template="collect_set(subtree)"))
-    known = per_host.attach(parsed, ["host"], "left")
-    # Behind a generator, the intersection is computed once per page and not once per block.
-    matched = derive(known, template="explode(array(array_intersect(coalesce(template, array()), blocks.subtree)))")
-    own = derive(matched, own="filter(blocks, block -> NOT array_contains(template, block.subtree))")
+    # A host may have any number of templates, so they meet its blocks one by one and are gathered per page.
+    keyed = derive(parsed, page="xxhash64(blocks.subtree)")
+    blocks = keyed.selectExpr("host", "page", "posexplode(blocks.subtree) AS (place, subtree)")
+    matched = Lookup.stored(templates.select("host", "subtree").distinct()).attach(blocks, ["host", "subtree"])
+    per_page = Lookup.stored(aggregate(matched, ["host", "page"], template="collect_set(place)"))
+    places = "array_except(transform(blocks, (block, place) -> place), coalesce(template, array()))"
+    own = derive(per_page.attach(keyed, ["host", "page"], "left"), own=f"transform({places}, place -> blocks[place])")
     return restore(
         own,
         text="concat_ws('\\n\\n', filter(own, block -> NOT block.furniture).text)",

@@ -7,6 +7,7 @@ import pytest
 from churnkeel.llm.html_blocks import read_blocks
 from churnkeel.llm.queries import page_texts
 from churnkeel.llm.site_templates import extract_main_text
+from churnkeel.plans import joins
 from tests.llm.support import assert_clashes_survive, prose, table, with_clashes
 from tests.support import read_pandas
 
@@ -49,6 +50,22 @@ def test_counts_alone_remove_an_unmarked_template_of_its_own_host(spark):
     assert [row.n_template_blocks for row in extracted] == [4] * 24 + [0]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_a_large_host_loses_the_menus_of_its_smallest_sections(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    # A made-up site: one section of 100 pages, 250 of three, and one whose two pages are too few to recur.
+    sections = ["large"] * 100 + list(range(250)) * 3 + ["rare"] * 2
+    rows = [
+        ("http://big.test/", f"<div class=a>Menu {section}</div><div class=b>Story {i}</div>")
+        for i, section in enumerate(sections)
+    ]
+    rows.append(("http://other.test/", rows[0][1]))
+    extracted = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    whole = ["Menu rare\n\nStory 850", "Menu rare\n\nStory 851", "Menu large\n\nStory 0"]
+    assert sum(row.n_template_blocks for row in extracted) == 850
+    assert [row.text for row in extracted] == [f"Story {i}" for i in range(850)] + whole
+
+
 def test_odd_rows_and_copies_keep_their_text(spark):
     long_page = [f"line {i}" for i in range(40_000)]
     rows = [("http://mirror.test/", "<p>same</p>")] * 20 + [(None, f"<p>no host<p>{i}") for i in range(10)]
