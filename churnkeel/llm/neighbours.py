@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from churnkeel.llm.cross_polytope import CrossPolytopeTables
 from churnkeel.llm.frames import attach, store
-from churnkeel.plans.frames import aggregate, derive, project
+from churnkeel.plans.frames import aggregate, derive, project, union
 from churnkeel.plans.tasks import ship_with_tasks
 
 BLOCK_ROWS = 512
 _SCORED = "query_id long, vec_id long, score double"
+_WIDENING = 4
 _WORKING_VALUES = 2**21
 
 ship_with_tasks(__name__)
@@ -60,16 +61,10 @@ class NeighbourIndex:
         fewer than hold twice ``k`` rows on average, so that an index of a few rows returns them all.
         """
         sample = _usable(queries).orderBy(F.xxhash64("id", "vector")).limit(sample_size).toArrow()
-        dimensions = self.dimensions
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_pairs(sample, pa.table(batch), k, dimensions).to_batches()
-
-        truth = _top(self.rows.select("id", "vector").mapInArrow(compare, _SCORED), k)
+        truth = _top(self._compare_with_all(sample, k), k)
         homes = self.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
         homes = aggregate(homes, ["query_id", "vec_id"], buckets="min(buckets)").collect()
-        ids, vectors = sample["id"].to_pylist(), _matrix(sample, dimensions)
+        ids, vectors = sample["id"].to_pylist(), _matrix(sample, self.dimensions)
         probes = math.ceil(self.tables.buckets * 2 * k / max(self.count, 2 * k))
         while True:
             visited = {query: set(buckets.flat) for query, buckets in zip(ids, self.tables.probe(vectors, probes))}
@@ -83,9 +78,39 @@ class NeighbourIndex:
 
         A query never finds its own id, and ties go to the smaller id. A crowded bucket is cut into blocks of
         ``block_rows`` vectors and of as many queries, and every block of the one meets every block of the other.
+
+        A query gets fewer than ``k`` rows only if there are fewer other ids. Those that find too few are probed
+        ever more widely, and are compared with all rows as soon as they fit into one block.
         """
+        short, complete = store(_usable(queries)), []
+        found = store(_top(self._compare_in_buckets(short, k, probes, block_rows), k))
+        while True:
+            full = found.where(f"rank = {k}").select("query_id")
+            short = store(short.join(full, F.col("id") == F.col("query_id"), "anti"))
+            if not (lacking := short.count()):
+                return union([*complete, found])
+            complete.append(found.join(full, "query_id", "semi"))
+            if lacking <= block_rows:
+                return union([*complete, _top(_once(self._compare_with_all(short.toArrow(), k)), k)])
+            probes *= _WIDENING
+            found = store(_top(_once(self._compare_in_buckets(short, k, probes, block_rows)), k))
+            if probes >= self.tables.buckets:
+                return union([*complete, found])
+
+    def _compare_with_all(self, block: pa.Table, k: int) -> DataFrame:
+        """The best scores of one block of queries in each batch of the rows, without a shuffle."""
         dimensions = self.dimensions
-        probing = store(_with_buckets(_usable(queries), self.tables, dimensions, probes))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _best_pairs(block, pa.table(batch), k, dimensions).to_batches()
+
+        return self.rows.select("id", "vector").mapInArrow(compare, _SCORED)
+
+    def _compare_in_buckets(self, queries: DataFrame, k: int, probes: int, block_rows: int) -> DataFrame:
+        """The best scores of each query in each cell of the buckets that it visits."""
+        dimensions = self.dimensions
+        probing = store(_with_buckets(queries, self.tables, dimensions, probes))
         asking, held = (project(side, "id", "vector", bucket="explode(buckets)") for side in (probing, self.rows))
         blocks = f"ceil(count(*) / {block_rows})"
         cuts = store(
@@ -97,7 +122,7 @@ class NeighbourIndex:
             return derive(dealt, **{other: f"explode(sequence(0L, {other} - 1))"}).groupBy("bucket", "asks", "holds")
 
         met = cells(asking, "asks", "holds").cogroup(cells(held, "holds", "asks"))
-        return _top(met.applyInArrow(lambda left, right: _best_pairs(left, right, k, dimensions), _SCORED), k)
+        return met.applyInArrow(lambda left, right: _best_pairs(left, right, k, dimensions), _SCORED)
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int, *, min_recall: float = 0.96) -> DataFrame:
@@ -133,13 +158,14 @@ def _with_buckets(vectors: DataFrame, tables: CrossPolytopeTables, dimensions: i
 
 
 def _best_pairs(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> pa.Table:
-    """Each query's ``k`` best among the rows.
+    """Each query's ``k`` best among the rows, and one more for each repeat of an id, so that ``k`` ids remain.
 
     A matrix product rounds differently from place to place, so it only makes a shortlist. The scores are then
     summed in the order of the components, which gives a pair the same score in every cell and keeps ties exact.
     """
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     asked, held = _matrix(queries, dimensions), _matrix(rows, dimensions)
+    k += len(ids) - len(np.unique(ids))
     other = query_ids[:, None] != ids
     rough = np.where(other, asked @ held.T, -np.inf)
     slack = 1e-12 * np.abs(asked).sum(axis=1, keepdims=True) * np.abs(held).max(initial=0)
@@ -154,9 +180,12 @@ def _best_pairs(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> p
     return pa.table({"query_id": query_ids[left[best]], "vec_id": ids[right[best]], "score": scores[best]})
 
 
+def _once(scored: DataFrame) -> DataFrame:
+    return aggregate(scored, ["query_id", "vec_id"], score="max(score)")
+
+
 def _top(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` best vectors per query. Spark applies the limit before the shuffle too, so a window stays small."""
     order = "OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     leading = derive(scored, place=f"dense_rank() {order}").where(f"place <= {k}")
-    once = aggregate(leading, ["query_id", "vec_id"], score="max(score)")
-    return project(once, "query_id", rank=f"row_number() {order}", vec_id="vec_id", score="score")
+    return project(_once(leading), "query_id", rank=f"row_number() {order}", vec_id="vec_id", score="score")

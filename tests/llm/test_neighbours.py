@@ -53,6 +53,24 @@ def test_a_crowded_bucket_is_split_and_ties_go_to_the_smaller_id(spark):
     assert [(row.query_id, row.vec_id) for row in found.orderBy("query_id", "rank").collect()] == expected
 
 
+@pytest.mark.parametrize("block_rows", [512, 8], ids=["compared with all", "probed more widely"])
+def test_isolated_queries_get_all_their_rows(spark, block_rows):
+    dice = np.random.default_rng(3)
+    vectors = (dice.normal(size=24) + 0.01 * dice.normal(size=(240, 24))).astype(np.float32)
+    vectors[20::20] = dice.normal(size=(11, 24))
+    rows = embeddings(spark, enumerate(vectors))
+    index = NeighbourIndex.build(rows, tables=2)
+    found = index.search(rows.where("vec_id % 20 = 0"), 20, 1, block_rows=block_rows).collect()
+    assert sorted(row[:2] for row in found) == [(query, rank) for query in range(0, 240, 20) for rank in range(1, 21)]
+    assert recall(found, vectors, 20) >= 0.9
+
+
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    rows = embeddings(spark, [(0, [1.0]), (1, [9.0]), (1, [8.0]), (1, [7.0]), (2, [3.0]), (3, [2.0])])
+    found = NeighbourIndex.build(rows, tables=1).search(rows.where("vec_id = 0"), 2, 1).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 9.0), (0, 2, 2, 3.0)]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None])]
     unusable += [(9, [np.nan, 1.0]), (10, [-np.inf]), (None, [1.0])]
