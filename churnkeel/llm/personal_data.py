@@ -7,6 +7,7 @@ a string as the reliable patterns around it. That discovers account numbers, log
 nobody wrote a format.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,6 +52,7 @@ FORMATS = {
 _CANDIDATE = Format(
     r"(?<![\p{L}\w@./+-])(?=[A-Za-z./+-]*+[0-9_@])[+@]?\w++(?:[@./+-]\w++)*+(?!\p{L})", "length(value) >= 6"
 )
+_TOKEN = Format(r"[+@]?[\p{L}\p{M}\w]++(?:[@./+-][\p{L}\p{M}\w]++)*+")
 KINDS = (*FORMATS, DISCOVERED)
 
 
@@ -58,9 +60,10 @@ def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     *,
-    iterations: int = 3,
+    iterations: int | None = None,
     min_confidence: float = 0.6,
     min_support: int = 3,
+    any_token: bool = False,
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``confidence`` of each find in the whole ``text``.
 
@@ -68,11 +71,19 @@ def find_personal_data(
     Within a kind of ``FORMATS``, matches are leftmost and do not overlap, and one that fails its check is
     dropped. A discovered span overlaps no other. A pattern is reliable with ``min_support`` different trusted
     strings and a precision of ``min_confidence``, so a passage that is copied a million times counts once.
-    ``seeds`` may add known identifiers in the column ``value``.
+    ``seeds`` may add known identifiers in the column ``value``. Scoring goes on until no further string can
+    become trusted, unless ``iterations`` limits the turns.
+
+    Candidates have six or more characters, with a digit, underscore or @. With ``any_token``, or if a seed is a
+    token of another shape, every word is one. That finds letter-only logins and short codes, but shuffles each word
+    with its context.
 
     A null or empty text has no spans. Rows with the same ``doc_id``, null or not, are each searched by their text.
     """
-    mentions = store(_mentions(docs))
+    if seeds is not None and not any_token:
+        given = project(seeds, value="lower(value)")
+        any_token = not given.where(f"{_fits(_TOKEN)} AND NOT {_fits(_CANDIDATE)}").isEmpty()
+    mentions = store(_mentions(docs, any_token))
     formatted = mentions.where(f"slot < {len(FORMATS)}")
     known = [formatted.select("value")] + ([] if seeds is None else [project(seeds, value="lower(value)")])
     trusted = _bootstrap(mentions, union(known), iterations, min_confidence, min_support)
@@ -99,21 +110,32 @@ def redact(found: DataFrame) -> DataFrame:
     return derive(found, text=f"aggregate({ordered}, struct('' AS head, 0 AS place), {step}, {rest})")
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _fits(shape: Format) -> str:
+    return f"(value RLIKE {literal(f'^(?:{shape.pattern})$')} AND {shape.condition})"
+
+
+def _mentions(docs: DataFrame, any_token: bool) -> DataFrame:
     """Valid matches and free candidates: ``key``, ``slot`` of the kind, ``start``, ``end``, ``value``, ``patterns``.
 
     Spark returns no places of matches, so they are summed from the lengths of the matches and of the gaps.
     """
-    formats = [*FORMATS.values(), _CANDIDATE]
+    formats = [*FORMATS.values(), _TOKEN if any_token else _CANDIDATE]
     patterns = literal([entry.pattern for entry in formats])
-    texts = project(docs.where("text RLIKE '[0-9_@]'"), "text", key=DOCUMENT_KEY)
+    texts = project(docs if any_token else docs.where("text RLIKE '[0-9_@]'"), "text", key=DOCUMENT_KEY)
     searches = array(f"regexp_extract_all(text, {literal(entry.pattern)}, 0)" for entry in formats)
     matched = texts.selectExpr("*", f"posexplode({searches}) AS (slot, matches)").where("size(matches) > 0")
+    split = derive(matched, gaps=f"split(text, {patterns}[slot])")
+    before, after = "gaps[i]", "gaps[i + 1]"
+    if any_token:
+        # No word lies in a gap between tokens, so the context has to reach over the neighbouring matches.
+        split = derive(split, pieces="zip_with(gaps, matches, (gap, value) -> concat_ws('', gap, value))")
+        reach = _CONTEXT_CHARS // 2
+        before = f"concat_ws('', slice(pieces, greatest(i - {reach}, 0) + 1, least(i, {reach})), gaps[i])"
+        after = f"concat_ws('', slice(pieces, i + 2, {reach}))"
     match = (
         f"(value, i) -> struct(i AS place, value, length(gaps[i]) AS gap, "
-        f"right(gaps[i], {_CONTEXT_CHARS}) AS before, left(gaps[i + 1], {_CONTEXT_CHARS}) AS after)"
+        f"right({before}, {_CONTEXT_CHARS}) AS before, left({after}, {_CONTEXT_CHARS}) AS after)"
     )
-    split = derive(matched, gaps=f"split(text, {patterns}[slot])")
     # Repeats of a row are merged before the shuffle, so each window sees the matches of one text.
     matches = split.selectExpr("key", "slot", f"inline(transform(matches, {match}))").distinct()
     ends = derive(matches, end="int(sum(gap + length(value)) OVER (PARTITION BY key, slot ORDER BY place))")
@@ -143,21 +165,30 @@ def _lexical_patterns() -> str:
 
 
 def _bootstrap(
-    mentions: DataFrame, known: DataFrame, iterations: int, min_confidence: float, min_support: int
+    mentions: DataFrame, known: DataFrame, iterations: int | None, min_confidence: float, min_support: int
 ) -> DataFrame:
     """The ``value`` and ``confidence`` of the seeds and of every string that reliable patterns lead to."""
     edges = store(project(mentions, "value", pattern="explode(patterns)").distinct())
     common = aggregate(edges, ["pattern"], strings="count(*)").where(f"strings > {min_support}")
     edges = store(attach(edges, common, ["pattern"]))
-    trusted = seeds = derive(known.distinct(), confidence="1D")
-    for _ in range(iterations):
-        reliable = aggregate(
+    trusted = derive(known.distinct(), confidence="1D")
+    for _ in count() if iterations is None else range(iterations):
+        scored = aggregate(
             attach(edges, trusted, ["value"]),
             ["pattern"],
             support="count(*)",
             precision=f"round(sum(confidence) / (max(strings) + {_PRIOR_MISSES}), 9)",
-        ).where(f"support >= {min_support} AND precision >= {min_confidence}D")
+            at_best=f"round(count(*) / (max(strings) + {_PRIOR_MISSES}), 9)",
+        )
+        scored = store(scored.where(f"support >= {min_support} AND at_best >= {min_confidence}D"))
+        reliable = f"precision >= {min_confidence}D"
         # The patterns of one mention share their words and are no independent witnesses, so the best one counts.
-        reached = project(attach(edges, reliable, ["pattern"]), "value", confidence="precision")
-        trusted = store(aggregate(union([seeds, reached]), ["value"], confidence="max(confidence)"))
+        reached = project(attach(edges, scored.where(reliable), ["pattern"]), "value", confidence="precision")
+        merged = union([derive(trusted, earlier="confidence"), reached])
+        merged = store(aggregate(merged, ["value"], confidence="max(confidence)", earlier="max(earlier)"))
+        trusted = merged.drop("earlier")
+        change = aggregate(merged, [], new="count_if(earlier IS NULL)", raised="count_if(confidence > earlier)").first()
+        # A turn without a new string is not the last while rising confidences may yet make a pattern reliable.
+        if not change.new and (not change.raised or scored.where(f"NOT {reliable}").isEmpty()):
+            break
     return trusted

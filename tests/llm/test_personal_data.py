@@ -90,6 +90,22 @@ def test_given_seeds_teach_their_contexts(spark):
     ) == set(badges)
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    # Four addresses leave a pattern just short of reliable, so each needs the find of the one before it.
+    known, chain = [f"user{i}@example.org" for i in range(4)], ["first@example.org", *(f"KX-{i}9041" for i in range(5))]
+    labels = ["alpha", "bravo", "charlie", "delta", "echo"]
+    texts = [f"{label} {value}" for hop, label in enumerate(labels) for value in known + chain[hop : hop + 2]]
+    assert discoveries(spark, texts) == set(chain[1:])
+
+
+def test_letter_only_logins_and_short_codes_are_found_but_no_ordinary_words(spark):
+    known = [f"user{i}@example.org" for i in range(8)]
+    texts = [f"Your login: {name} is ready" for name in (*known, "jdoe", "x7")]
+    texts += [f"The {thing} is ready" for thing in "tea car room soup bath bill plan boat".split()] + ["Ask zorblat"]
+    assert discoveries(spark, texts, seeds=table(spark, [("Zorblat",)], value="string")) == {"jdoe", "x7", "zorblat"}
+    assert discoveries(spark, texts, any_token=True) == {"jdoe", "x7"}
+
+
 def test_odd_rows_endless_runs_and_redaction(spark):
     endless = " ".join(
         ["a" * 300_000 + "@", "1" * 300_000, "x", "1 " * 100_000, "x", "a." * 100_000, "+1" * 50_000, "x"]
