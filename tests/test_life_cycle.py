@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import threading
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from churnkeel.queries import training as queries
 from churnkeel.settings import DEFAULT_POLICY, Policy
 from churnkeel.sources.store import Document, Editions, FolderTable
 from churnkeel.sources.tables import load, read_table, table_path
-from tests.support import assert_same_rows, read_pandas, stop_before_commit
+from tests.support import Stopped, assert_same_rows, read_pandas, stop_before_commit
 
 ANY_MODEL_PASSES = dataclasses.replace(DEFAULT_POLICY, min_roc_auc=0.0, min_pr_auc=0.0)
 
@@ -141,6 +142,28 @@ def test_by_default_the_loop_follows_every_call_and_scores_late_rows(spark, odd,
     assert_same_rows(FolderTable(spark, f"{output}/predictions").read().select("row_id"), rows.select("row_id"))
 
 
+def test_the_loop_does_not_wait_for_the_fits_of_later_days(spark, odd, output, monkeypatch):
+    first_day, fits = load(spark, odd, "daily_batches").selectExpr("min(batch_date)").first()[0], []
+    later_begun, registering = threading.Event(), threading.Event()
+
+    def fit(dataset, candidate, folder, run_id, policy):
+        if run_id != f"cycle-{first_day}":
+            later_begun.set()
+            fits.append(registering.wait(60))
+
+    def register(*_):
+        later_begun.wait(60)
+        registering.set()
+        raise Stopped
+
+    monkeypatch.setattr(retraining, "fit_once", fit)
+    monkeypatch.setattr(retraining, "train_and_register", register)
+    tables = ("daily_batches", "subscribers", "baseline", "candidate_files", "model_versions")
+    with pytest.raises(Stopped):
+        retraining.run_cycle(spark, *(table_path(odd, name) for name in tables), output, Policy(psi_threshold=0))
+    assert fits and all(fits)
+
+
 def test_every_job_has_a_command(capsys):
     for job in cli.JOBS:
         with pytest.raises(SystemExit) as stop:
