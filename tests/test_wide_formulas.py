@@ -29,3 +29,7 @@ def method_limit_while_storing(column, query, spark, data_dir, monkeypatch) -> i
 
 def test_the_matrix_of_all_labelled_rows_is_compiled_and_stored(spark, odd, monkeypatch):
     assert method_limit_while_storing(MATRIX, training.trained_feature_importance, spark, odd, monkeypatch) <= 8000
+
+
+def test_the_matrix_of_the_training_job_is_compiled(spark, odd, monkeypatch):
+    assert method_limit_while_storing(MATRIX, training.model_training_job, spark, odd, monkeypatch) <= 8000
