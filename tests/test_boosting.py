@@ -71,3 +71,17 @@ def test_a_matrix_of_one_kind_can_be_fitted(spark, steps, part):
     (model,) = fit_boosted(steps, rows, [Boosting(2, max_depth=1)], seed=1, valid=rows)
     assert sum(model.importances()) == pytest.approx(len(steps.codes))
     assert model.score_matrix(rows).where("proba_churn BETWEEN 0.4 AND 0.8").count() == 4000
+
+
+def test_a_task_holds_a_bounded_number_of_narrow_rows_however_few_splits_there_are(spark, monkeypatch):
+    loads, grow = [], boosting._grow
+
+    def weigh_and_grow(session, blocks, growths):
+        loads.extend(blocks.glom().map(lambda own: sum(part.nbytes for block in own for part in block[:3])).collect())
+        return grow(session, blocks, growths)
+
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 1024)
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 1024)
+    monkeypatch.setattr(boosting, "_grow", weigh_and_grow)
+    fit_boosted(STEPS, made_up_matrix(spark, 20 * 1024), [Boosting(1, max_depth=1)], seed=1)
+    assert loads == [1024 * (len(STEPS.features.names) + 5)] * 20
