@@ -15,7 +15,7 @@ from churnkeel.models.linear import LinearModel
 from churnkeel.models.registry import Version
 from churnkeel.operators.metrics import summarize
 from churnkeel.plans.frames import aggregate, derive, project, union
-from churnkeel.plans.lineage import materialize, spread
+from churnkeel.plans.lineage import materialize, materialize_wide, spread
 from churnkeel.plans.reshape import melt
 from churnkeel.schema import SCORE, TARGET
 
@@ -32,7 +32,7 @@ def backtest(dataset: DataFrame, versions: Sequence[Version]) -> DataFrame:
         for version in versions
         if not isinstance(version.model, LinearModel)
     ]
-    return summarize(materialize(union(scored)), ["model_version"])
+    return summarize(materialize_wide(union(scored)), ["model_version"])
 
 
 def _score_linear_versions(rows: DataFrame, versions: Sequence[Version]) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from churnkeel.models.preprocessing import MATRIX
-from churnkeel.queries import training
+from churnkeel.queries import scoring, training
 from tests.support import Stopped
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -33,3 +33,7 @@ def test_the_matrix_of_all_labelled_rows_is_compiled_and_stored(spark, odd, monk
 
 def test_the_matrix_of_the_training_job_is_compiled(spark, odd, monkeypatch):
     assert method_limit_while_storing(MATRIX, training.model_training_job, spark, odd, monkeypatch) <= 8000
+
+
+def test_the_scores_of_a_backtest_are_compiled(spark, odd, monkeypatch):
+    assert method_limit_while_storing("model_version", scoring.model_version_backtest, spark, odd, monkeypatch) <= 8000
