@@ -16,7 +16,7 @@ from churnkeel.models.preprocessing import MATRIX, Preprocessing, fit_preprocess
 from churnkeel.operators.metrics import METRICS, evaluate
 from churnkeel.operators.sampling import stratified_split
 from churnkeel.plans.frames import project
-from churnkeel.plans.lineage import materialize, spread
+from churnkeel.plans.lineage import materialize, materialize_wide, spread
 from churnkeel.plans.reshape import melt
 from churnkeel.plans.tasks import concurrently
 from churnkeel.schema import ID, SCORE, TARGET, Features
@@ -63,7 +63,7 @@ class SplitMatrix:
         split = stratified_split(dataset, policy)
         train = split.where("split = 'train'").drop("split")
         preprocessing = fit_preprocessing(train, features) if features else fit_with_roles(train)[1]
-        return cls(preprocessing, materialize(model_matrix(preprocessing, split, "split")))
+        return cls(preprocessing, materialize_wide(model_matrix(preprocessing, split, "split")))
 
     def part(self, split: str) -> DataFrame:
         return self.rows.where(f"split = '{split}'")

@@ -37,3 +37,7 @@ def test_the_matrix_of_the_training_job_is_compiled(spark, odd, monkeypatch):
 
 def test_the_scores_of_a_backtest_are_compiled(spark, odd, monkeypatch):
     assert method_limit_while_storing("model_version", scoring.model_version_backtest, spark, odd, monkeypatch) <= 8000
+
+
+def test_the_matrix_of_a_split_dataset_is_compiled(spark, odd, monkeypatch):
+    assert method_limit_while_storing(MATRIX, training.boosted_depthwise_fit, spark, odd, monkeypatch) <= 8000
