@@ -85,3 +85,10 @@ def test_a_task_holds_a_bounded_number_of_narrow_rows_however_few_splits_there_a
     monkeypatch.setattr(boosting, "_grow", weigh_and_grow)
     fit_boosted(STEPS, made_up_matrix(spark, 20 * 1024), [Boosting(1, max_depth=1)], seed=1)
     assert loads == [1024 * (len(STEPS.features.names) + 5)] * 20
+
+
+def test_a_leaf_capped_fit_keeps_its_cap_and_its_scores_on_any_partitioning(spark):
+    rows, capped = made_up_matrix(spark), Boosting(6, num_leaves=16, subsample=0.8, colsample_bytree=0.8)
+    one, other = (fit_boosted(STEPS, own, [capped], seed=1, valid=rows)[0] for own in (rows, rows.repartition(5)))
+    assert one.score_matrix(rows).collect() == other.score_matrix(rows).collect()
+    assert 8 < max((len(tree) + 1) // 2 for tree in one.trees) <= 16
