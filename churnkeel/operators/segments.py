@@ -8,12 +8,11 @@ from churnkeel.functions.bins import bin_number, cuts_in
 from churnkeel.functions.scores import LABELLED, SCORED
 from churnkeel.functions.sql import literal, quote, ratio
 from churnkeel.functions.values import present, text_form
-from churnkeel.operators.metrics import merge_rows, summarize, usable
+from churnkeel.operators.metrics import stored_levels, summarize, usable
 from churnkeel.operators.quantiles import even_shares, quantiles
 from churnkeel.operators.sketches import approx_quantiles
 from churnkeel.plans.frames import aggregate, derive, project, union
 from churnkeel.plans.joins import Lookup
-from churnkeel.plans.lineage import materialize
 from churnkeel.plans.reshape import melt
 from churnkeel.schema import ID, SCORE, TARGET
 
@@ -64,7 +63,7 @@ def by_score_quantile(predictions: DataFrame, by: Sequence[str] = (), segments:
 
     Equal scores share a segment, empty segments are kept, and a group with one score has none.
     """
-    levels = materialize(merge_rows(derive(usable(predictions, by), value=SCORE), [*by, "value"]))
+    levels = stored_levels(derive(usable(predictions, by), value=SCORE), [*by, "value"])
     edges = project(quantiles(levels, by, even_shares(segments)), *by, edges="array_distinct(quantiles)")
     return _between_edges(levels, edges.where("size(edges) > 1"), by, segments)
 
