@@ -69,6 +69,14 @@ def test_the_threshold_counts_and_odd_rows_are_defined(spark, dedup):
     assert dedup(documents(spark, [])).isEmpty()
 
 
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(1, "a b c d e\nf g"), (2, "a b c d\nh")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *_: pytest.fail("a step runs in Python"))
+    cleaned = deduplicated_lines(spark, str(tmp_path))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {1: "a b c d e\nf g", 2: "h"}
+
+
 def test_sample_documents_match_brute_force(spark, tiny):
     rows = read_pandas(tiny, "documents")
     assert dict(
