own_table_quality_job: count each column once for all reports

Symptom: The quality job counted the same columns anew for the roles, the profile, the PSI and the drift report.
Evidence: On 600,000 order lines it scanned the table 18 times, read 20,574,446 rows in 119 stages and shuffled 21 MB; the largest task held 84 MB.
Fix: One frequency table of both sides now feeds every report. Ids, and columns that a side lacks or has in another type, are still counted from the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 707 s, shuffle 1.34 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3653 -> 2110 s, shuffle 8.78 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 34.50 -> 15.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1028 -> 962 s, shuffle 1.29 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,8 +10,8 @@ from churnkeel.jobs.datasets import snapshot_baseline
 from churnkeel.jobs.logs import RunLog
 from churnkeel.jobs.outputs import checked_run_id, only_warn
 from churnkeel.models.preprocessing import fit_from_counts
-from churnkeel.operators.distances import drift_report
-from churnkeel.operators.frequencies import coverage, of_features, value_counts
+from churnkeel.operators.distances import PairedCounts, drift_report
+from churnkeel.operators.frequencies import coverage, of_features
 from churnkeel.operators.profile import Profile
 from churnkeel.operators.psi import DriftBaseline, exact_cuts
 from churnkeel.operators.roles import candidate_columns, infer_roles
@@ -78,12 +78,14 @@ def _finite(frame: DataFrame) -> DataFrame:
 
 
 def _write_reports(current: DataFrame, baseline: DataFrame, folder: str, policy: Policy) -> None:
-    """One frequency table of the baseline gives the roles, the bin edges and the trial fit."""
+    """One frequency table of both sides gives the roles, the reports and the trial fit. It leaves out the ids."""
     spark, names = current.sparkSession, {"target": policy.label_column, "id_column": policy.id_column}
-    counts = materialize(value_counts(baseline, candidate_columns(baseline, **names)))
+    paired = PairedCounts(baseline, current, [name for name in baseline.columns if name != policy.id_column])
+    counts = materialize(paired.of_baseline(candidate_columns(baseline, **names)))
     roles = infer_roles(baseline, baseline.columns, counts=counts, **names)
     features = roles.features.within(current.columns)
-    profiled = Features(features.measures, (*features.codes, policy.label_column))
+    profiled = Features(features.measures, (*features.codes, policy.label_column)).within(current.columns)
+    profile = Profile(current, profiled, counts=paired.of_current(profiled.names))
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         formats.writer(rows, "csv").save(f"{folder}/{name}")
@@ -91,7 +93,9 @@ def _write_reports(current: DataFrame, baseline: DataFrame, folder: str, policy:
 
     def report_psi() -> DataFrame:
         cuts = exact_cuts(of_features(counts, features.measures))
-        drift = DriftBaseline(baseline, features, cuts=cuts).psi(current).collect()
+        drift = (
+            DriftBaseline(baseline, features, cuts=cuts, counts=counts).psi(current, counts=profile.counts).collect()
+        )
         drift.sort(key=lambda row: (-row.psi, row.feature))
         sizes = {"baseline_rows": roles.row_count, "current_rows": drift[0].row_count if drift else current.count()}
         files.write_text(spark, f"{folder}/rows.json", json.dumps(sizes))
@@ -100,14 +104,13 @@ def _write_reports(current: DataFrame, baseline: DataFrame, folder: str, policy:
         )
 
     def report_profile() -> DataFrame:
-        profile = Profile(current, profiled)
         summary, _ = concurrently(
             spark,
             lambda: write("quality", settle(profile.summary())),
             lambda: write("categories", profile.categories()),
         )
         others = [name for name in current.columns if name not in profiled.names]
-        return union([summary, coverage(value_counts(current, others))])
+        return union([summary, coverage(paired.of_current(others))])
 
     def try_preprocessing() -> None:
         with only_warn("the trial fit of the preprocessing on the baseline"):
@@ -117,7 +120,7 @@ def _write_reports(current: DataFrame, baseline: DataFrame, folder: str, policy:
         spark,
         report_psi,
         report_profile,
-        lambda: write("drift", settle(drift_report(baseline, current, features))),
+        lambda: write("drift", settle(drift_report(baseline, current, features, paired=paired))),
         try_preprocessing,
     )
     listed = ({"feature": name, "role": roles.role.get(name)} for name in current.columns)

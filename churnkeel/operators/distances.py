@@ -1,5 +1,7 @@
 """Distances between the distributions of a baseline and of current data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from churnkeel.functions.sql import literal, ratio
@@ -14,17 +16,62 @@ DRIFT_DISTANCE = 0.1
 MIN_DEVIATION = 0.001
 
 
+class PairedCounts:
+    """The frequency tables of a baseline, of current rows and of both. ``columns`` are counted once, on creation.
+
+    Pairing would change the values of a column whose type differs between the sides. Such a column,
+    like one that a side lacks or that is not among ``columns``, is counted from the rows when asked for.
+    """
+
+    def __init__(self, baseline: DataFrame, current: DataFrame, columns: Sequence[str]):
+        self._baseline, self._current = baseline, current
+        alike = dict(set(baseline.dtypes) & set(current.dtypes))
+        self._counted = [name for name in columns if name in alike]
+        self._counts = materialize(_paired_counts(baseline, current, self._counted))
+
+    def of_baseline(self, columns: Sequence[str]) -> DataFrame:
+        """The :func:`value_counts` of the baseline."""
+        return self._of_side(self._baseline, "b", columns)
+
+    def of_current(self, columns: Sequence[str]) -> DataFrame:
+        """The :func:`value_counts` of the current rows."""
+        return self._of_side(self._current, "c", columns)
+
+    def of_both(self, columns: Sequence[str]) -> DataFrame:
+        """The materialized table with the baseline count ``b`` and the current count ``c`` of each value."""
+        stored, rest = of_features(self._counts, columns), self._uncounted(columns)
+        return union([stored, materialize(_paired_counts(self._baseline, self._current, rest))]) if rest else stored
+
+    def _of_side(self, rows: DataFrame, tally: str, columns: Sequence[str]) -> DataFrame:
+        own = project(self._counts.where(f"{tally} > 0"), "feature", "value", "text", n=tally)
+        stored, rest = of_features(own, columns), self._uncounted(columns)
+        return union([stored, value_counts(rows, rest)]) if rest else stored
+
+    def _uncounted(self, columns: Sequence[str]) -> list[str]:
+        return [name for name in columns if name not in self._counted]
+
+
 def drift_report(
-    baseline: DataFrame, current: DataFrame, features: Features, threshold: float = DRIFT_DISTANCE
+    baseline: DataFrame,
+    current: DataFrame,
+    features: Features,
+    threshold: float = DRIFT_DISTANCE,
+    *,
+    paired: PairedCounts | None = None,
 ) -> DataFrame:
     """One row per feature with both sides' sizes and gaps, a ``distance`` and the verdict ``drifted``.
 
     A measure gets the Kolmogorov-Smirnov statistic ``ks``, and as its distance the Wasserstein
     distance in baseline standard deviations. A code gets the Jensen-Shannon distance. Both are null
     if a side has no values. ``drifted_share`` is the fraction of features that drifted.
+
+    ``paired`` may pass the counts of the two frames where the caller has them already.
     """
     features = features.within(set(baseline.columns) & set(current.columns))
-    counts = materialize(_paired_counts(baseline, current, features))
+    if paired is None:
+        counts = materialize(_paired_counts(baseline, current, features.names))
+    else:
+        counts = paired.of_both(features.names)
     sides = Lookup.of(
         aggregate(
             counts,
@@ -63,12 +110,10 @@ def drift_report(
     )
 
 
-def _paired_counts(baseline: DataFrame, current: DataFrame, features: Features) -> DataFrame:
+def _paired_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One frequency table for both sides, with the baseline count ``b`` and the current count ``c``."""
-    both = union(
-        project(side, *features.names, _is_baseline=flag) for side, flag in ((baseline, "true"), (current, "false"))
-    )
-    return value_counts(both, features.names, b="count_if(_is_baseline)", c="count_if(NOT _is_baseline)")
+    both = union(project(side, *columns, _is_baseline=flag) for side, flag in ((baseline, "true"), (current, "false")))
+    return value_counts(both, columns, b="count_if(_is_baseline)", c="count_if(NOT _is_baseline)")
 
 
 def _ordered_distances(counts: DataFrame, sample_from: DataFrame) -> DataFrame:

@@ -48,16 +48,22 @@ _QUANTILES = {
 class Profile:
     """The profile of a table's features, per ``by`` group. The table is scanned once, on creation.
 
-    Rows with a null group key are left out.
+    Rows with a null group key are left out. ``counts`` may pass the frequency table of just these
+    features and groups where the caller has it already; the table is then not scanned.
     """
 
-    def __init__(self, frame: DataFrame, features: Features, by: Sequence[str] = ()):
+    def __init__(self, frame: DataFrame, features: Features, by: Sequence[str] = (), counts: DataFrame | None = None):
         self.features = features.within(frame.columns)
         self.by = list(by)
         self._keys = [*by, "feature"]
         self._types = dict(frame.dtypes)
         grouped = frame.dropna(subset=self.by) if by else frame
-        self._counts = materialize(value_counts(grouped, self.features.names, by))
+        self._counts = materialize(value_counts(grouped, self.features.names, by) if counts is None else counts)
+
+    @property
+    def counts(self) -> DataFrame:
+        """The materialized frequency table that the profile is read from."""
+        return self._counts
 
     def statistics(self) -> DataFrame:
         """One row per group and feature; the figures that only measures have are null for codes."""
