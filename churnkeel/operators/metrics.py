@@ -6,15 +6,17 @@ rows: a label of 0 or 1, a score from 0 to 1 and no null group key.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from churnkeel.functions import scores
 from churnkeel.functions.bins import bin_number
 from churnkeel.functions.sql import array, literal, one_of, partition_by, quote, ratio
-from churnkeel.plans.frames import aggregate, derive, project, union
+from churnkeel.plans import lineage
+from churnkeel.plans.frames import aggregate, derive, local_frame, project, union
 from churnkeel.plans.joins import Lookup
-from churnkeel.plans.lineage import materialize, tasks_for
+from churnkeel.plans.lineage import materialize, task_budget, tasks_for
 from churnkeel.plans.ordering import running_totals
 from churnkeel.schema import ID, SCORE, TARGET
 
@@ -27,7 +29,11 @@ BY_CUSTOMER = (f"{ID} IS NULL", ID)
 # Score histograms have a bin for each multiple of 1/_GRID, where rounded scores tie, and one between any two.
 _GRID = 5000
 _SAMPLES_PER_TASK = 20
+_MIN_SAMPLES_PER_SLICE = 4
 _SAMPLE_SEED = 1
+# Frequent keys are worth a scan of their own if one fills this share of a task, or all hold this share of the rows.
+_HOT_SHARE = 0.25
+_FREQUENT_SHARE = 0.05
 
 
 def usable(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,27 +45,66 @@ def merge_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, n="count(*)", churners=f"count_if({TARGET} = 1)")
 
 
-def stored_levels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`merge_rows`, materialized, for keys that may be nearly unique. ``rows`` is read several times.
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return derive(rows, _key=f"hash({', '.join(map(quote, keys))})")
 
-    Merging where the rows are read would hold all keys of a split in memory. So only the keys of a sample,
-    which has the frequent ones, are merged there. The other rows are first dealt to tasks of a bounded size.
+
+@dataclass(frozen=True)
+class LevelSample:
+    """The exact number of rows, and the ``key``, ``score`` and ``draws`` of the levels in a small sample of them.
+
+    It only decides how work is divided among tasks.
+    """
+
+    size: int
+    levels: list[Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LevelSample":
+        """Count and sample in one scan: all rows that are not drawn fall into one group without a key."""
+        share = _SAMPLES_PER_TASK / lineage.ROWS_PER_TASK
+        marked = derive(_keyed(rows, keys), _drawn=f"rand({_SAMPLE_SEED}) < {literal(share)}")
+        drawn = project(marked, key="IF(_drawn, _key, NULL)", score=f"IF(_drawn, double({SCORE}), NULL)")
+        groups = aggregate(drawn, ["key", "score"], draws="count(*)").collect()
+        return cls(sum(group.draws for group in groups), [group for group in groups if group.key is not None])
+
+    @property
+    def has_frequent_keys(self) -> bool:
+        draws = [level.draws for level in self.levels]
+        hot = max(draws, default=0) >= _HOT_SHARE * _SAMPLES_PER_TASK
+        return hot or sum(times for times in draws if times > 1) > _FREQUENT_SHARE * sum(draws)
+
+
+def stored_levels(rows: DataFrame, keys: Sequence[str], sample: LevelSample | None = None) -> DataFrame:
+    """:func:`merge_rows`, materialized, for keys that may be nearly unique. ``rows`` is read two or three times.
+
+    Merging where the rows are read would hold all keys of a split in memory, so rows are first dealt to tasks
+    of a bounded size. If there are frequent keys, a further scan merges the sampled keys where they are read.
+    ``sample`` may pass the sample of these rows and keys where the caller has it already.
     """
-    size = rows.count()
-    tasks = tasks_for(size)
+    sample = sample or LevelSample.of(rows, keys)
+    tasks = tasks_for(sample.size)
     if tasks <= 1:
         return materialize(merge_rows(rows, keys))
-    keyed = derive(rows, _key=f"hash({', '.join(map(quote, keys))})")
-    drawn = keyed.sample(min(1.0, _SAMPLES_PER_TASK * tasks / size), _SAMPLE_SEED).select("_key").collect()
-    sampled = one_of("_key", sorted({key for (key,) in drawn}))
-    parts = (keyed.where(sampled), keyed.where(f"{sampled} IS NOT TRUE").repartition(tasks, "_key"))
+    keyed = _keyed(rows, keys)
+    if sample.has_frequent_keys:
+        sampled = one_of("_key", sorted({level.key for level in sample.levels}))
+        parts = [keyed.where(sampled), keyed.where(f"{sampled} IS NOT TRUE").repartition(tasks, "_key")]
+    else:
+        parts = [keyed.repartition(tasks, "_key")]
     return materialize(union(merge_rows(part, ["_key", *keys]).drop("_key") for part in parts))
 
 
 def cumulative_levels(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The levels of each group with the running totals of ``n`` and ``churners``."""
-    levels = stored_levels(usable(predictions, by), [*by, SCORE])
-    return running_totals(levels, by, [HIGHEST_FIRST], ["n", "churners"])
+    rows, keys = usable(predictions, by), [*by, SCORE]
+    sample = LevelSample.of(rows, keys)
+    levels = stored_levels(rows, keys, sample)
+    if len(sample.levels) < _MIN_SAMPLES_PER_SLICE * task_budget(rows.sparkSession):
+        # So few scores would cut uneven slices, and they mean that the levels are few and cheap to sample.
+        return running_totals(levels, by, [HIGHEST_FIRST], ["n", "churners"])
+    drawn = local_frame(rows.sparkSession, ({SCORE: level.score} for level in sample.levels), {SCORE: "double"})
+    return running_totals(levels, by, [HIGHEST_FIRST], ["n", "churners"], sample_from=drawn, most_rows=sample.size)
 
 
 def summarize(

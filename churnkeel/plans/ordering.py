@@ -28,6 +28,7 @@ def running_totals(
     weights: Sequence[str],
     *,
     sample_from: DataFrame | None = None,
+    most_rows: int | None = None,
     per_slice: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``<w>_through`` (the sum up to and including the row) and ``<w>_total`` per weight ``w``.
@@ -40,13 +41,16 @@ def running_totals(
         weights: numeric columns without nulls.
         sample_from: a frame with the same sort keys that is cheaper to read than ``frame``,
             usually its input before aggregation. It only affects the balance of the slices.
+        most_rows: a bound on the rows of ``frame``, from which the numbers of slices and tasks
+            follow. With it, ``sample_from`` can be a small sample.
         per_slice: filters or adds columns to the table of slices, which has ``<w>_before``,
             ``<w>_inside`` and ``<w>_total``. Slices that it drops still count, but are neither
             shuffled nor sorted. ``frame`` is then read twice, so it should be materialized.
     """
     sample_from = frame if sample_from is None else sample_from
-    rows = sample_from.count()
-    sliced = _with_slices(frame, order, sample_from, rows)
+    candidates = sample_from.count()
+    rows = candidates if most_rows is None else most_rows
+    sliced = _with_slices(frame, order, sample_from, candidates, rows)
     cell = [*group, "_slice"]
 
     # These windows see one row per slice, so at most MAX_SLICES rows per group.
@@ -75,7 +79,9 @@ def ranked(frame: DataFrame, group: Sequence[str], order: Sequence[str], name: s
     return counted.withColumnRenamed("_row_through", name).drop("_row_total")
 
 
-def _with_slices(frame: DataFrame, order: Sequence[str], sample_from: DataFrame, rows: int) -> DataFrame:
+def _with_slices(
+    frame: DataFrame, order: Sequence[str], sample_from: DataFrame, candidates: int, rows: int
+) -> DataFrame:
     """Add ``_slice``, a number that never falls along ``order``, by binary search among sampled keys.
 
     The keys are fixed in the plan as a literal, so a task that runs again puts every row in the same
@@ -86,7 +92,7 @@ def _with_slices(frame: DataFrame, order: Sequence[str], sample_from: DataFrame,
     wanted = max(task_budget(frame.sparkSession), rows / ROWS_PER_SLICE)
     depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
     sample_size = _SAMPLES_PER_SLICE * 2**depth
-    sample = keys.sample(min(1.0, sample_size / max(rows, 1)), _SAMPLE_SEED)
+    sample = keys.sample(min(1.0, sample_size / max(candidates, 1)), _SAMPLE_SEED)
     drawn = sample.orderBy("key").limit(2 * sample_size).selectExpr("to_json(struct(key))").collect()
 
     # Level k of the search tree holds the keys in the middle of each of 2^k equal parts of the sample.

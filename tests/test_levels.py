@@ -1,8 +1,14 @@
+from unittest import mock
+
+import pytest
+
+from churnkeel.operators import metrics
 from churnkeel.operators.metrics import cumulative_levels, merge_rows, stored_levels
 from churnkeel.operators.segments import error_metrics
 from churnkeel.plans import lineage
 from churnkeel.plans.frames import aggregate, derive
-from tests.support import assert_same_rows
+from churnkeel.queries import segments, segments_sql
+from tests.support import assert_same_rows, run_sql
 
 
 def made_up_predictions(spark):
@@ -29,3 +35,39 @@ def test_sorting_takes_more_tasks_as_the_levels_grow_and_gives_the_same_metrics(
     monkeypatch.setattr(lineage, "ROWS_PER_TASK", 400)
     assert cumulative_levels(rows, ["area"]).rdd.getNumPartitions() > 10
     assert_same_rows(error_metrics(rows, ["area"]), expected)
+
+
+@pytest.mark.parametrize(
+    ("score", "scans"),
+    [("id / 12000", 2), ("IF(id % 5 = 0, 0.5D, id / 12000)", 3), ("id % 400 / 400", 3)],
+    ids=["unique scores", "one hot score", "rounded scores"],
+)
+def test_only_frequent_scores_take_a_third_scan(spark, monkeypatch, score, scans):
+    monkeypatch.setattr(lineage, "ROWS_PER_TASK", 1000)
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("id % 2 AS churn", f"{score} AS proba_churn")
+    keys, read = ["proba_churn"], spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        read.add(1)
+        yield from batches
+
+    assert_same_rows(stored_levels(rows.mapInArrow(noted, rows.schema), keys), merge_rows(rows, keys))
+    assert read.value == scans
+
+
+def test_many_levels_are_sliced_without_reading_them_for_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(lineage, "ROWS_PER_TASK", 6000 // lineage.task_budget(spark))
+    with mock.patch.object(metrics, "running_totals") as totals:
+        cumulative_levels(made_up_predictions(spark), ["area"])
+    assert totals.call_args.kwargs["sample_from"].inputFiles() == []
+    assert totals.call_args.kwargs["most_rows"] == 8000
+
+
+def test_awkward_rows_give_the_same_metrics_when_dealt_to_many_tasks(spark, odd, monkeypatch):
+    monkeypatch.setattr(lineage, "ROWS_PER_TASK", 40)
+    expected = run_sql(segments_sql.SEGMENT_ERROR_METRICS, odd)[1]
+    assert_same_rows(segments.segment_error_metrics(spark, odd), expected)
+
+
+def test_predictions_without_a_usable_row_have_no_segments(spark):
+    assert error_metrics(derive(made_up_predictions(spark), churn="churn + 2"), ["area"]).isEmpty()
